@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 # Key column of each table whose rows are copies of each other when the key repeats.
 COPY_KEYS = {
@@ -44,3 +45,21 @@ def distinct_rows(df: DataFrame, name: str | None = None, columns: Sequence[str]
 def read_distinct(spark: SparkSession, base: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Scan a table and remove exact repeated rows, pruned to ``columns``."""
     return distinct_rows(read_table(spark, base, name), name, columns)
+
+
+def read_with_position(spark: SparkSession, base: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Scan a table with ``_pos``, the row's 0-based position in the table's stored order.
+
+    The position comes from each file's row index plus the row counts of the files before
+    it (a table with one row per file), so it is the same however the scan is split and
+    needs no global sort.
+    """
+    df = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    cols = list(columns) if columns else df.columns
+    scanned = df.select(*cols, F.col("_metadata.file_path").alias("_file"),
+                        F.col("_metadata.row_index").alias("_row_index"))
+    sizes = scanned.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_file", F.coalesce(
+        F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    return (scanned.join(F.broadcast(offsets), "_file")
+                   .select(*cols, (F.col("_off") + F.col("_row_index")).alias("_pos")))
