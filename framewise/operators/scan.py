@@ -44,3 +44,51 @@ def blocked_running_sum(df: DataFrame, by, order_by, block: Column, value: Colum
 def blocked_row_number(df: DataFrame, by, order_by, block: Column, out: str) -> DataFrame:
     """Add ``out`` = 1-based position of the row within its key in ``order_by`` order."""
     return blocked_running_sum(df, by, order_by, block, F.lit(1).cast("long"), out)
+
+
+def blocked_running_sums(df: DataFrame, by, order_by, block: Column, values: dict[str, Column]) -> DataFrame:
+    """Several running sums at once (see :func:`blocked_running_sum`), one output column per entry."""
+    keys = _cols(by)
+    order = [F.col(c) if isinstance(c, str) else c for c in _cols(order_by)]
+    staged = df.withColumn("_blk", block)
+    for i, (_, v) in enumerate(values.items()):
+        staged = staged.withColumn(f"_v{i}", v)
+    w_in = Window.partitionBy(*keys, "_blk").orderBy(*order).rowsBetween(UNBOUNDED, 0)
+    local = staged
+    for i in range(len(values)):
+        local = local.withColumn(f"_l{i}", F.sum(f"_v{i}").over(w_in))
+    totals = staged.groupBy(*keys, "_blk").agg(*[F.sum(f"_v{i}").alias(f"_t{i}") for i in range(len(values))])
+    w_blk = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(UNBOUNDED, -1)
+    offsets = totals.select(*keys, "_blk", *[F.coalesce(F.sum(f"_t{i}").over(w_blk), F.lit(0)).alias(f"_o{i}")
+                                             for i in range(len(values))])
+    joined = local.join(offsets, [*keys, "_blk"], "left")
+    for i, out in enumerate(values):
+        joined = joined.withColumn(out, F.col(f"_l{i}") + F.col(f"_o{i}"))
+    drop = ["_blk"] + [f"_{p}{i}" for p in "vlo" for i in range(len(values))]
+    return joined.drop(*drop)
+
+
+def blocked_ffill(df: DataFrame, by, order_by, block: Column, columns: list[str]) -> DataFrame:
+    """Carry each column's last non-null value forward per ``by`` in ``order_by`` order.
+
+    Each (key, block) fills on its own; a small table of every block's last non-null values
+    is filled across blocks and supplies the value a block starts with.
+    """
+    keys = _cols(by)
+    order = [F.col(c) if isinstance(c, str) else c for c in _cols(order_by)]
+    staged = df.withColumn("_blk", block)
+    w_in = Window.partitionBy(*keys, "_blk").orderBy(*order).rowsBetween(UNBOUNDED, 0)
+    local = staged
+    for c in columns:
+        local = local.withColumn(f"_f_{c}", F.last(c, ignorenulls=True).over(w_in))
+    # Last non-null value of each column per block: the value with the largest order key.
+    okey = F.struct(*order)
+    lasts = staged.groupBy(*keys, "_blk").agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), okey)).alias(f"_e_{c}") for c in columns])
+    w_blk = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(UNBOUNDED, -1)
+    carry = lasts.select(*keys, "_blk", *[F.last(f"_e_{c}", ignorenulls=True).over(w_blk).alias(f"_c_{c}")
+                                          for c in columns])
+    joined = local.join(carry, [*keys, "_blk"], "left")
+    for c in columns:
+        joined = joined.withColumn(c, F.coalesce(F.col(f"_f_{c}"), F.col(f"_c_{c}")))
+    return joined.drop("_blk", *[f"_f_{c}" for c in columns], *[f"_c_{c}" for c in columns])
