@@ -1,8 +1,8 @@
 """Column functions for zone-free timestamps: epoch arithmetic, fields, flooring, durations.
 
 Calendar work stays on ``timestamp_ntz`` so that the session time zone never changes a
-result: epoch literals are parsed from text, and conversions go through
-``timestamp_diff`` / ``timestamp_add`` rather than through zoned timestamps.
+result: epoch literals are parsed from text, and epoch arithmetic is built from day
+numbers and clock fields rather than through zoned timestamps.
 """
 
 from __future__ import annotations
@@ -35,14 +35,28 @@ def ntz_literal(text: str) -> Column:
 
 
 def to_micros(col) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a zone-free timestamp (or date)."""
-    c = _c(col)
-    return F.timestamp_diff("MICROSECOND", epoch(), c.cast("timestamp_ntz"))
+    """Microseconds since 1970-01-01 00:00 of a zone-free timestamp (or date).
+
+    Built from the day number and the clock fields, which never consult the session time
+    zone, so spans across daylight-saving changes stay exact.
+    """
+    c = _c(col).cast("timestamp_ntz")
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+    secs = F.date_part(F.lit("SECOND"), c)
+    return (days * F.lit(US_PER_DAY) + F.hour(c).cast("long") * F.lit(US_PER_HOUR)
+            + F.minute(c).cast("long") * F.lit(US_PER_MINUTE) + (secs * F.lit(US_PER_SECOND)).cast("long"))
 
 
 def from_micros(us) -> Column:
-    """Zone-free timestamp from microseconds since the epoch."""
-    return F.timestamp_add("MICROSECOND", _c(us).cast("long"), epoch())
+    """Zone-free timestamp from microseconds since the epoch (built from calendar parts)."""
+    u = _c(us).cast("long")
+    days = F.floor(u / F.lit(US_PER_DAY)).cast("long")
+    rest = u - days * F.lit(US_PER_DAY)
+    d = F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int"))
+    secs = (F.pmod(rest, F.lit(US_PER_MINUTE)) / F.lit(float(US_PER_SECOND))).cast("decimal(8,6)")
+    return F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d),
+                                F.floor(rest / F.lit(US_PER_HOUR)).cast("int"),
+                                F.floor(F.pmod(rest, F.lit(US_PER_HOUR)) / F.lit(US_PER_MINUTE)).cast("int"), secs)
 
 
 def clock_micros(col) -> Column:

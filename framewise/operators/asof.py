@@ -13,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from framewise.functions.datetimes import to_micros
 from framewise.operators.windows import UNBOUNDED, UNBOUNDED_AFTER
 
 DEFAULT_BLOCK_SECONDS = 3600
 
 
 def _micros(c):
-    return F.unix_micros(F.to_timestamp(c))
+    return to_micros(c)
 
 
 def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_time: str, right_time: str,
