@@ -217,5 +217,5 @@ def fiscal_columns(date_col, weekday: int = 5, starting_month: int = 12, variati
         extra = F.when((weeks == 53) & F.lit(q >= qtr_with_extra_week), 1).otherwise(0)
         bounds.append(F.lit(total) + extra)
     quarter = (F.when(week < bounds[0], 1).when(week < bounds[1], 2).when(week < bounds[2], 3).otherwise(4))
-    return {"fiscal_year": fy.cast("int"), "fiscal_quarter": quarter.cast("int"), "year_end": end,
+    return {"fiscal_year": F.year(end).cast("int"), "fiscal_quarter": quarter.cast("int"), "year_end": end,
             "weeks_in_year": weeks}

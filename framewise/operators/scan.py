@@ -92,3 +92,27 @@ def blocked_ffill(df: DataFrame, by, order_by, block: Column, columns: list[str]
     for c in columns:
         joined = joined.withColumn(c, F.coalesce(F.col(f"_f_{c}"), F.col(f"_c_{c}")))
     return joined.drop("_blk", *[f"_f_{c}" for c in columns], *[f"_c_{c}" for c in columns])
+
+
+def global_positions(df: DataFrame, order_by: list, out: str = "position", partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the 0-based position of each row in a total order, computed without one task.
+
+    Rows are range-partitioned on the order keys and sorted within partitions; the result is
+    checkpointed (into the session's shared checkpoint folder) so that later passes see the
+    same partitions. Each row's position is its rank inside its partition plus the row counts
+    of the partitions before it (one small row per partition).
+    """
+    from framewise.session import shared_dir
+
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    staged = ranged.withColumn("_pid", F.spark_partition_id()).checkpoint()
+    local = staged.withColumn("_r", F.row_number().over(Window.partitionBy("_pid").orderBy(*keys)) - 1)
+    counts = staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(UNBOUNDED, -1)),
+                                               F.lit(0)).alias("_off"))
+    return (local.join(F.broadcast(offsets), "_pid")
+                 .withColumn(out, (F.col("_off") + F.col("_r")).cast("long")).drop("_pid", "_r", "_off"))

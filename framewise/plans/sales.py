@@ -62,3 +62,55 @@ def repeat_rows(spark: SparkSession, base: str) -> DataFrame:
     counts = read_table(spark, base, "lineitem", ["l_orderkey"]).groupBy("l_orderkey").agg(F.count(F.lit(1)).alias("n"))
     joined = orders.join(counts, orders.o_orderkey == counts.l_orderkey)
     return joined.select("o_orderkey", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("copy_no"))
+
+
+# ---------------------------------------------------------------- calendar offsets on order dates
+
+BUSINESS_DAY_OFFSET_SQL = """
+WITH o AS (SELECT o_orderkey, CAST(o_orderdate AS DATE) AS d FROM orders),
+k AS (SELECT o_orderkey, d, date_diff('day', DATE '1970-01-05', d) AS days FROM o),
+r AS (SELECT o_orderkey, d, CASE WHEN days % 7 < 5 THEN (days // 7) * 5 + days % 7 ELSE (days // 7) * 5 + 4 END + 3 AS k2 FROM k)
+SELECT o_orderkey, d AS order_day, CAST(DATE '1970-01-05' + CAST((k2 // 5) * 7 + k2 % 5 AS INTEGER) AS DATE) AS shifted_day FROM r
+"""
+
+
+def business_day_offset(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
+    """Each order date plus ``n`` weekdays, weekend dates rolled first (back for n > 0, on otherwise)."""
+    from framewise.functions.offsets import add_business_days
+
+    o = read_table(spark, base, "orders", ["o_orderkey", "o_orderdate"]).select(
+        "o_orderkey", F.to_date("o_orderdate").alias("order_day"))
+    return o.select("o_orderkey", "order_day", add_business_days("order_day", n).alias("shifted_day"))
+
+
+def anchored_offsets(spark: SparkSession, base: str, anchor: str = "M", n: int = 1) -> DataFrame:
+    """Order dates moved ``n`` anchors (week, semi-month, month, quarter or year, plain or business), with rolls."""
+    from framewise.functions.offsets import anchored_columns
+
+    o = read_table(spark, base, "orders", ["o_orderkey", "o_orderdate"]).select(
+        "o_orderkey", F.to_date("o_orderdate").alias("order_day"))
+    cols = anchored_columns("order_day", anchor, n)
+    return o.select("o_orderkey", "order_day", *[c.alias(k) for k, c in cols.items()])
+
+
+ANCHORED_OFFSETS_SQL = """
+SELECT o_orderkey, CAST(o_orderdate AS DATE) AS order_day,
+  CASE WHEN CAST(o_orderdate AS DATE) = last_day(o_orderdate) THEN last_day(CAST(o_orderdate AS DATE) + INTERVAL 1 MONTH)
+       ELSE last_day(o_orderdate) END AS shifted,
+  last_day(o_orderdate) AS roll_forward,
+  CASE WHEN CAST(o_orderdate AS DATE) = last_day(o_orderdate) THEN CAST(o_orderdate AS DATE)
+       ELSE CAST(date_trunc('month', o_orderdate) - INTERVAL 1 DAY AS DATE) END AS roll_back,
+  CAST(o_orderdate AS DATE) = last_day(o_orderdate) AS on_offset
+FROM orders
+"""
+
+
+def fiscal_52_53(spark: SparkSession, base: str, weekday: int = 5, starting_month: int = 12,
+                 variation: str = "nearest", qtr_with_extra_week: int = 4) -> DataFrame:
+    """Each order's 52/53-week fiscal year and quarter, with the year's end date and length in weeks."""
+    from framewise.functions.offsets import fiscal_columns
+
+    o = read_table(spark, base, "orders", ["o_orderkey", "o_orderdate"]).select(
+        "o_orderkey", F.to_date("o_orderdate").alias("order_day"))
+    cols = fiscal_columns("order_day", weekday, starting_month, variation, qtr_with_extra_week)
+    return o.select("o_orderkey", "order_day", *[c.alias(k) for k, c in cols.items()])
