@@ -632,3 +632,65 @@ def json_documents(spark: SparkSession, base: str, orient: str = "records") -> D
     else:
         raise ValueError(f"unknown orient {orient!r}")
     return per.select("org_air", doc.alias("doc"))
+
+
+# ---------------------------------------------------------------- zones, stored tables and round trips
+
+def zone_localize(spark: SparkSession, base: str, ambiguous: str = "earliest",
+                  nonexistent: str = "shift_forward") -> DataFrame:
+    """Scheduled local departure times attached to the origin's time zone and converted to UTC.
+
+    Wall times in a fall-back overlap are ambiguous and one in a spring-forward gap does not
+    exist; both are flagged and resolved as asked. The airport table is a fixed dimension
+    joined by broadcast after a size check.
+    """
+    from framewise.functions.zones import localize_to_utc
+
+    f = read_table(spark, base, "flights", ["flight_id", "sched_dep", "org_air"])
+    a = read_table(spark, base, "airports", ["airport_code", "time_zone"])
+    j = f.join(maybe_broadcast(a), f.org_air == a.airport_code)
+    z = localize_to_utc(j, "sched_dep", "time_zone", ambiguous, nonexistent, "sched_dep_utc")
+    return z.select("flight_id", "sched_dep", "time_zone", "sched_dep_utc", "is_ambiguous", "is_nonexistent")
+
+
+PARQUET_ROUNDTRIP_SQL = "SELECT flight_id, airline, sched_dep, arr_delay, loaded_at FROM flights"
+
+
+def parquet_roundtrip(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write flights as Parquet partitioned by airline and read them back with every type and null intact."""
+    f = read_table(spark, base, "flights", ["flight_id", "airline", "sched_dep", "arr_delay", "loaded_at"])
+    path = out_dir or new_work_dir(spark, "parquet_roundtrip")
+    f.write.mode("error").partitionBy("airline").parquet(path)
+    back = spark.read.schema(f.schema).parquet(path)
+    return back.select("flight_id", "airline", "sched_dep", "arr_delay", "loaded_at")
+
+
+def append_batches(batches: DataFrame, path: str, batch_col: str) -> None:
+    """Append batches to a stored table partitioned by ``batch_col``; a batch appended again replaces itself.
+
+    Dynamic partition overwrite rewrites only the partitions present in ``batches``, so
+    re-running a batch never duplicates its rows and other batches stay untouched.
+    """
+    (batches.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(batch_col).parquet(path))
+
+
+def flights_append_select(spark: SparkSession, base: str, origin: str | None = None, months=(6, 7, 8),
+                          out_dir: str | None = None) -> DataFrame:
+    """Append daily feed batches (by load date) to a stored table, then read back by predicate and columns.
+
+    The first load date is appended a second time to show that a repeated batch is skipped
+    rather than doubled. The read prunes to four columns and pushes the origin and month
+    filters into the scan. The default origin is the busiest one.
+    """
+    f = read_table(spark, base, "flights").withColumn("load_date", F.to_date("loaded_at"))
+    path = out_dir or new_work_dir(spark, "flights_append_select")
+    append_batches(f, path, "load_date")
+    first_day = f.agg(F.min("load_date").alias("d"))
+    append_batches(f.join(F.broadcast(first_day), f.load_date == first_day.d, "left_semi"), path, "load_date")
+    if origin is None:
+        origin = (read_table(spark, base, "flights", ["org_air"]).groupBy("org_air").count()
+                  .orderBy(F.col("count").desc(), F.col("org_air")).first()["org_air"])
+    stored = spark.read.parquet(path)
+    return (stored.where((F.col("org_air") == origin) & F.col("month").isin(*months))
+                  .select("flight_id", "sched_dep", "dest_air", "arr_delay"))

@@ -12,11 +12,15 @@ from framewise.functions.datetimes import (US_PER_DAY, US_PER_HOUR, US_PER_MINUT
                                            from_micros, iso_duration, month_name, to_micros)
 from framewise.functions.offsets import add_business_days, add_business_hours, anchor_pair, weekday_date
 from framewise.operators.windows import UNBOUNDED
-from framewise.session import maybe_broadcast
+from framewise.session import maybe_broadcast, new_work_dir
 from framewise.sources.tables import read_distinct, read_table
 
 DEDUPED = "(SELECT DISTINCT * FROM incidents)"
-CATEGORY = F.lower(F.trim(F.col("offense_category_id")))
+
+
+def _category():
+    """Offense category trimmed and lower-cased, so case and spacing variants group together."""
+    return F.lower(F.trim(F.col("offense_category_id")))
 
 
 # ---------------------------------------------------------------- selection
@@ -208,7 +212,7 @@ FROM months m CROSS JOIN cats k LEFT JOIN c ON c.month_end = m.month_end AND c.c
 def resample_grouped_bins(spark: SparkSession, base: str, sparse: bool = False) -> DataFrame:
     """Monthly incident counts crossed with category: only non-empty cells, or the full month × category grid."""
     inc = read_distinct(spark, base, "incidents", ["reported_date", "offense_category_id"])
-    counts = (inc.select(F.last_day(F.to_date("reported_date")).alias("month_end"), CATEGORY.alias("category"))
+    counts = (inc.select(F.last_day(F.to_date("reported_date")).alias("month_end"), _category().alias("category"))
                  .groupBy("month_end", "category").agg(F.count(F.lit(1)).alias("n_incidents")))
     if sparse:
         return counts
@@ -247,7 +251,7 @@ def category_cumulative_share(spark: SparkSession, base: str) -> DataFrame:
     All windows run over the (month × category) count table, which is small.
     """
     inc = read_distinct(spark, base, "incidents", ["reported_date", "offense_category_id"])
-    counts = (inc.select(F.trunc(F.to_date("reported_date"), "month").alias("month"), CATEGORY.alias("category"))
+    counts = (inc.select(F.trunc(F.to_date("reported_date"), "month").alias("month"), _category().alias("category"))
                  .groupBy("month", "category").agg(F.count(F.lit(1)).alias("_n")))
     grid = _month_category_grid(counts, "month", end_label=False)
     g = grid.join(counts, ["month", "category"], "left").withColumn("n", F.coalesce("_n", F.lit(0)).cast("long"))
@@ -277,7 +281,7 @@ def last_time_lower(spark: SparkSession, base: str, share: float = 0.8) -> DataF
     to the latest month) with ``max_by``.
     """
     inc = read_distinct(spark, base, "incidents", ["reported_date", "offense_category_id"])
-    c = (inc.select(CATEGORY.alias("category"), F.trunc(F.to_date("reported_date"), "month").alias("month"))
+    c = (inc.select(_category().alias("category"), F.trunc(F.to_date("reported_date"), "month").alias("month"))
             .groupBy("category", "month").agg(F.count(F.lit(1)).alias("n")))
     last = c.agg(F.max("month").alias("_lm"))
     cur = (c.crossJoin(F.broadcast(last)).where(F.col("month") == F.col("_lm"))
@@ -312,7 +316,7 @@ def incident_year_weekday_counts(spark: SparkSession, base: str, category: str |
     """
     inc = read_distinct(spark, base, "incidents", ["reported_date", "offense_category_id"])
     if category is not None:
-        inc = inc.where(CATEGORY == F.lit(category))
+        inc = inc.where(_category() == F.lit(category))
     r = inc.select(F.year("reported_date").alias("year"), day_name("reported_date").alias("weekday"),
                    F.dayofyear("reported_date").alias("doy"))
     per_year_day = r.groupBy("year", "doy").agg(F.count(F.lit(1)).alias("_c"))
@@ -333,7 +337,7 @@ def incident_year_weekday_counts(spark: SparkSession, base: str, category: str |
 def unstack_keys(spark: SparkSession, base: str, fill_value: int | None = None, max_columns: int = 500) -> DataFrame:
     """Counts per reported year with one column per category (sorted, '-' written as '_')."""
     inc = read_distinct(spark, base, "incidents", ["reported_date", "offense_category_id"])
-    c = inc.select(F.year("reported_date").alias("year"), CATEGORY.alias("category"))
+    c = inc.select(F.year("reported_date").alias("year"), _category().alias("category"))
     cats = [r[0] for r in c.select("category").distinct().orderBy("category").limit(max_columns + 1).collect()]
     if len(cats) > max_columns:
         raise ValueError(f"more than {max_columns} categories; too wide to unstack")
@@ -489,3 +493,43 @@ def time_spine(spark: SparkSession, base: str, start: str | None = None, end: st
     # Points increase with the id, so the surviving ids are a contiguous run; renumber from 0.
     first_id = spine.agg(F.min("ordinal").alias("_f"))
     return spine.crossJoin(F.broadcast(first_id)).select((F.col("ordinal") - F.col("_f")).alias("ordinal"), "point")
+
+
+# ---------------------------------------------------------------- JSON records
+
+JSON_RECORDS_ROUNDTRIP_SQL = """
+SELECT incident_id, offense_category_id, first_occurrence_date, last_occurrence_date, reported_date, geo_lon, geo_lat
+FROM incidents
+"""
+
+INCIDENT_JSON_SCHEMA = ("incident_id bigint, offense_category_id string, first_occurrence_date timestamp_ntz, "
+                        "last_occurrence_date timestamp_ntz, reported_date timestamp_ntz, geo_lon double, geo_lat double")
+
+
+def json_records_roundtrip(spark: SparkSession, base: str, date_format: str = "iso",
+                           out_dir: str | None = None) -> DataFrame:
+    """Write incidents as JSON lines with ISO text or epoch-millisecond times, and read them back typed.
+
+    Nulls are written as JSON null. Reading uses the declared schema, so types are never
+    inferred from the text.
+    """
+    cols = ["incident_id", "offense_category_id", "first_occurrence_date", "last_occurrence_date", "reported_date",
+            "geo_lon", "geo_lat"]
+    ts_cols = ["first_occurrence_date", "last_occurrence_date", "reported_date"]
+    inc = read_table(spark, base, "incidents", cols)
+    path = out_dir or new_work_dir(spark, "json_records")
+    fmt = "yyyy-MM-dd'T'HH:mm:ss.SSS"
+    if date_format == "iso":
+        # The writer formats zone-free times as they are; no session time zone is involved.
+        out = inc
+    elif date_format == "epoch":
+        out = inc.select(*[(F.floor(to_micros(c) / 1000)).alias(c) if c in ts_cols else F.col(c) for c in cols])
+    else:
+        raise ValueError(f"unknown date_format {date_format!r}")
+    out.write.mode("error").option("ignoreNullFields", False).option("timestampNTZFormat", fmt).json(path)
+    if date_format == "iso":
+        return (spark.read.schema(INCIDENT_JSON_SCHEMA).option("timestampNTZFormat", fmt).json(path)
+                .select(*cols))
+    raw_schema = INCIDENT_JSON_SCHEMA.replace("timestamp_ntz", "bigint")
+    raw = spark.read.schema(raw_schema).json(path)
+    return raw.select(*[from_micros(F.col(c) * 1000).alias(c) if c in ts_cols else F.col(c) for c in cols])
