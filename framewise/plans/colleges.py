@@ -222,7 +222,7 @@ def quantile_bins(spark: SparkSession, base: str, q: int = 4) -> DataFrame:
 
 
 QUANTILE_BINS_SQL = """
-WITH e AS (SELECT list_distinct(list_sort([QUANTILE_CONT(ugds, 0.0), QUANTILE_CONT(ugds, 0.25), QUANTILE_CONT(ugds, 0.5),
+WITH e AS (SELECT list_sort(list_distinct([QUANTILE_CONT(ugds, 0.0), QUANTILE_CONT(ugds, 0.25), QUANTILE_CONT(ugds, 0.5),
              QUANTILE_CONT(ugds, 0.75), QUANTILE_CONT(ugds, 1.0)])) AS e FROM colleges),
 b AS (SELECT unitid, ugds, e, LEAST(GREATEST(len(list_filter(e, lambda v: v < ugds)) - 1, 0), len(e) - 2) AS bin FROM colleges, e)
 SELECT unitid, ugds, CASE WHEN ugds IS NOT NULL THEN CAST(bin AS INTEGER) END AS bin_no,
