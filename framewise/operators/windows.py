@@ -122,37 +122,56 @@ def ewm_alpha(span: float | None = None, com: float | None = None, halflife: flo
     return float(alpha)
 
 
-def _ewm_parts(value: str, by, order_by, alpha: float, tolerance: float = 1e-17):
-    """Exponentially weighted mean with adjusted weights, missing rows counting in the distance.
-
-    ewm_t = sum_i (1-a)^i x_{t-i} / sum_i (1-a)^i over earlier non-null values. Weights below
-    ``tolerance`` relative to the newest are dropped, which bounds the frame to K rows
-    (K = log(tolerance) / log(1-a)); the dropped mass changes no double bit that matters.
-    """
-    decay = 1.0 - alpha
-    k = 1 if decay <= 0.0 else max(1, int(math.ceil(math.log(tolerance) / math.log(decay))))
-    w = ordered(by, order_by)
-    rn = F.row_number().over(w)
-    frame = w.rowsBetween(-k, 0)
-    pairs = F.collect_list(F.when(F.col(value).isNotNull(), F.struct(F.col("_ewm_rn").alias("i"), F.col(value).alias("x")))).over(frame)
-    sums = F.aggregate(
-        F.col("_ewm_pairs"),
-        F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den")),
-        lambda acc, p: F.struct(
-            (acc["num"] + F.pow(F.lit(decay), F.col("_ewm_rn") - p["i"]) * p["x"]).alias("num"),
-            (acc["den"] + F.pow(F.lit(decay), F.col("_ewm_rn") - p["i"])).alias("den"),
-        ),
-    )
-    return rn, pairs, F.when(sums["den"] > 0, sums["num"] / sums["den"])
+def _ewm_block_rows(decay: float) -> int:
+    """Rows per block so that decay**-rows stays below e**200 (no overflow, full precision)."""
+    if decay <= 0.0:
+        return 1
+    return max(1, int(200.0 / -math.log(decay)))
 
 
 def with_ewm_mean(df: DataFrame, value: str, by, order_by, alpha: float, out: str = "ewm") -> DataFrame:
-    """Add ``out``, the exponentially weighted mean of ``value`` (see :func:`ewm_mean`)."""
-    rn, pairs, result = _ewm_parts(value, by, order_by, alpha)
-    return (df.withColumn("_ewm_rn", rn)
-              .withColumn("_ewm_pairs", pairs)
-              .withColumn(out, result)
-              .drop("_ewm_rn", "_ewm_pairs"))
+    """Add ``out``, the exponentially weighted mean of ``value`` with adjusted weights.
+
+    ewm_t = sum_i d^(t-i) x_i / sum_i d^(t-i) over earlier non-null values, d = 1 - alpha,
+    where missing rows count in the distance and a missing row repeats the previous mean.
+
+    The recurrence is evaluated exactly with running sums. Each series is cut into blocks of
+    B rows (B from ``alpha``, so that d^-B cannot overflow). Inside a block the state is
+    d^r * sum_{i<=t} d^-r_i x_i, a plain running sum. The state carried into a block is
+    E_{b-1} + d^B E_{b-2} + d^2B E_{b-3}, from a small per-block table; earlier blocks weigh
+    below d^3B < e^-600 and change no bit of a double. Every row is one pass of a running
+    sum instead of a frame of hundreds of rows.
+    """
+    decay = 1.0 - alpha
+    block = _ewm_block_rows(decay)
+    keys = _cols(by)
+    d = F.lit(decay)
+    pos = F.row_number().over(ordered(by, order_by)) - 1
+    staged = (df.withColumn("_ewm_p", pos)
+                .withColumn("_ewm_b", F.floor(F.col("_ewm_p") / block))
+                .withColumn("_ewm_r", F.col("_ewm_p") - F.col("_ewm_b") * block)
+                .withColumn("_ewm_w", F.when(F.col(value).isNotNull(), F.pow(d, -F.col("_ewm_r")))))
+    w_in = Window.partitionBy(*keys, "_ewm_b").orderBy("_ewm_p").rowsBetween(UNBOUNDED, 0)
+    local = (staged.withColumn("_ewm_sn", F.sum(F.col("_ewm_w") * F.col(value)).over(w_in))
+                   .withColumn("_ewm_sd", F.sum("_ewm_w").over(w_in)))
+    ends = staged.groupBy(*keys, "_ewm_b").agg(
+        (F.coalesce(F.sum(F.col("_ewm_w") * F.col(value)), F.lit(0.0)) * F.pow(d, block - 1)).alias("_en"),
+        (F.coalesce(F.sum("_ewm_w"), F.lit(0.0)) * F.pow(d, block - 1)).alias("_ed"))
+    w_blk = Window.partitionBy(*keys).orderBy("_ewm_b")
+
+    def carried(c):
+        return sum((F.coalesce(F.lag(c, k).over(w_blk), F.lit(0.0)) * F.lit(decay ** ((k - 1) * block))
+                    for k in (1, 2, 3)), F.lit(0.0))
+
+    carry = ends.select(*keys, "_ewm_b", carried("_en").alias("_cn"), carried("_ed").alias("_cd"))
+    joined = local.join(carry, [*keys, "_ewm_b"], "left")
+    scale = F.pow(d, F.col("_ewm_r") + 1)
+    num = F.coalesce(F.col("_ewm_sn") * F.pow(d, F.col("_ewm_r")), F.lit(0.0)) + scale * F.col("_cn")
+    den = F.coalesce(F.col("_ewm_sd") * F.pow(d, F.col("_ewm_r")), F.lit(0.0)) + scale * F.col("_cd")
+    at_values = F.when(F.col(value).isNotNull() & (den > 0), num / den)
+    return (joined.withColumn("_ewm_v", at_values)
+                  .withColumn(out, F.last("_ewm_v", ignorenulls=True).over(ordered(by, "_ewm_p").rowsBetween(UNBOUNDED, 0)))
+                  .drop("_ewm_p", "_ewm_b", "_ewm_r", "_ewm_w", "_ewm_sn", "_ewm_sd", "_cn", "_cd", "_ewm_v"))
 
 
 def run_lengths(flag: str, by, order_by) -> tuple[Column, Column]:

@@ -33,9 +33,13 @@ def test_ewm_matches_pandas(spark):
     rows = []
     for key in ("a", "b"):
         for i in range(300):
-            rows.append((key, i, None if rng.random() < 0.1 else rng.gauss(100, 10)))
+            leading_gap = key == "a" and i < 3
+            rows.append((key, i, None if leading_gap or rng.random() < 0.1 else rng.gauss(100, 10)))
     df = spark.createDataFrame(rows, "k string, t int, x double")
-    for alpha in (windows.ewm_alpha(span=10), windows.ewm_alpha(com=0.5), windows.ewm_alpha(halflife=30)):
+    # Large alphas give short blocks, so the carry between blocks is exercised many times.
+    alphas = (windows.ewm_alpha(span=10), windows.ewm_alpha(com=0.5), windows.ewm_alpha(halflife=30),
+              windows.ewm_alpha(alpha=0.95), windows.ewm_alpha(alpha=1.0))
+    for alpha in alphas:
         got = windows.with_ewm_mean(df, "x", "k", "t", alpha).toPandas().sort_values(["k", "t"])
         pdf = pd.DataFrame(rows, columns=["k", "t", "x"]).sort_values(["k", "t"])
         want = pdf.groupby("k")["x"].transform(lambda s: s.ewm(alpha=alpha, adjust=True, ignore_na=False).mean())
