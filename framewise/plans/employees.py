@@ -196,3 +196,36 @@ def contingency_table(spark: SparkSession, base: str, normalize: str | None = No
     else:
         raise ValueError(f"unknown normalize {normalize!r}")
     return g.select("department", "race", "n", share.alias("share"))
+
+
+# ---------------------------------------------------------------- catalog table round trip
+
+DATABASE_ROUNDTRIP_SQL = """
+SELECT emp_id, full_name, department, base_salary, hire_date FROM employees WHERE department = 'Library'
+"""
+
+CATALOG_DATABASE = "framewise_store"
+
+
+def database_roundtrip(spark: SparkSession, base: str, department: str = "Library",
+                       out_dir: str | None = None) -> DataFrame:
+    """Write employees to a database table and read back one department through a pushed predicate.
+
+    The database is the session's own catalog: a database whose files sit under the shared
+    folder and a table registered in it, which only this Spark application's catalog knows.
+    The table is partitioned by nothing and stored as Parquet, so the read-back filter on
+    the department reaches the scan as a pushed filter and row groups are skipped by their
+    statistics. Dates stay dates, as the table keeps the frame's schema.
+    """
+    import uuid
+
+    from framewise.session import shared_dir
+
+    cols = ["emp_id", "full_name", "department", "base_salary", "hire_date"]
+    e = read_table(spark, base, "employees", cols)
+    root = out_dir or shared_dir(spark)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {CATALOG_DATABASE} "
+              f"LOCATION '{root.rstrip('/')}/{CATALOG_DATABASE}'")
+    table = f"{CATALOG_DATABASE}.employees_{uuid.uuid4().hex[:12]}"
+    e.write.mode("error").format("parquet").saveAsTable(table)
+    return spark.table(table).where(F.col("department") == F.lit(department)).select(*cols)
