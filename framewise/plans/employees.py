@@ -2,22 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from framewise.functions.strings import title as title_case
 from framewise.session import maybe_broadcast
 from framewise.sources.tables import read_table
 
 
-def title_case(col) -> Column:
-    """Title case: a letter is upper-cased after a non-letter (or at the start), lower-cased otherwise."""
-    c = F.col(col) if isinstance(col, str) else col
-    chars = F.split(F.lower(c), "")
-    titled = F.transform(chars, lambda ch, i: F.when(
-        (i == 0) | ~F.element_at(chars, F.greatest(i, F.lit(1))).rlike("^\\p{L}$"), F.upper(ch)).otherwise(ch))
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(titled, ""))
-
-
 BOX_STATS_SQL = """
 WITH e AS (SELECT department, base_salary AS x FROM employees WHERE base_salary IS NOT NULL),
 q AS (SELECT department, QUANTILE_CONT(x, 0.25) AS q1, QUANTILE_CONT(x, 0.5) AS median, QUANTILE_CONT(x, 0.75) AS q3

@@ -248,6 +248,43 @@ def text_cleanup(spark: SparkSession, base: str) -> DataFrame:
                     .alias("year_in_title"))
 
 
+def title_text_measures(spark: SparkSession, base: str) -> DataFrame:
+    """Case forms, measures, character classes, padding and tag picks of each film's text.
+
+    One row per film (repeated rows removed). The title is stripped of white space at both
+    ends, no-break spaces included, and then shown in title, swapped and capitalised case;
+    its vowels are counted, the first "the" is located (0-based, -1 if absent) and every run
+    of digits is listed. Genres give the first and last tag and the tags in descending
+    order; the director gives an initial and whether the name is letters only once spaces,
+    dots, hyphens and apostrophes are removed. Every step is a native expression over one
+    row, so the job is a single scan-and-project stage.
+    """
+    from framewise.functions import strings
+
+    m = read_distinct(spark, base, "movies", ["movie_id", "movie_title", "genres", "director_name"])
+    t = strings.strip("movie_title")
+    tags = F.split("genres", "\\|")
+    return m.select(
+        "movie_id",
+        t.alias("title"),
+        strings.title(t).alias("title_titled"),
+        strings.swapcase(t).alias("title_swapped"),
+        strings.capitalize(t).alias("title_capitalized"),
+        strings.count_matches(t, "[aeiouAEIOU]").alias("n_vowels"),
+        strings.find(F.lower(t), "the").alias("the_at"),
+        F.array_join(strings.extract_all(t, "[0-9]+"), ",").alias("digit_runs"),
+        strings.is_class(t, "upper").alias("title_is_upper"),
+        strings.is_class(t, "title").alias("title_is_title"),
+        strings.center(t, 40, ".").alias("title_centered"),
+        strings.element(tags, 0).alias("first_genre"),
+        strings.element(tags, -1).alias("last_genre"),
+        F.array_join(F.sort_array(tags, asc=False), "|").alias("genres_desc"),
+        strings.char_at("director_name", 0).alias("director_initial"),
+        strings.is_class(strings.delete_chars("director_name", " .-'"), "alpha").alias("director_is_alpha"),
+        strings.zfill(F.col("movie_id").cast("string"), 8).alias("id_text"),
+    )
+
+
 # ---------------------------------------------------------------- ranking
 
 TOP_K_ROWS_SQL = """

@@ -16,7 +16,7 @@ from framewise.functions import offsets
 from framewise.functions.zones import localize_to_utc
 from framewise.operators import scan, tables, windows
 from framewise.operators.asof import asof_join
-from framewise.plans.employees import title_case
+from framewise.functions.strings import title as title_case
 from framewise.sources.html_tables import page_cells
 
 
