@@ -114,3 +114,113 @@ def iso_duration(us_col) -> Column:
             .otherwise(F.format_string("%.6f", s_us / F.lit(float(US_PER_SECOND))))
     return F.concat(F.lit("P"), days.cast("string"), F.lit("DT"), h.cast("string"), F.lit("H"),
                     m.cast("string"), F.lit("M"), secs, F.lit("S"))
+
+
+def snap_micros(col, step_us: int, how: str = "floor") -> Column:
+    """Floor, ceil or round a timestamp to a multiple of ``step_us`` since the epoch; ties round to even."""
+    us = to_micros(col)
+    step = F.lit(step_us)
+    lo = F.floor(us / step).cast("long") * step
+    if how == "floor":
+        return from_micros(lo)
+    hi = F.when(lo == us, lo).otherwise(lo + step)
+    if how == "ceil":
+        return from_micros(hi)
+    if how != "round":
+        raise ValueError("how is floor, ceil or round")
+    rest = us - lo
+    even_lo = F.pmod(F.floor(us / step).cast("long"), F.lit(2)) == 0
+    near = (F.when(rest * 2 < step, lo).when(rest * 2 > step, lo + step)
+             .otherwise(F.when(even_lo, lo).otherwise(lo + step)))
+    return from_micros(near)
+
+
+def period_bounds(col, freq: str) -> tuple[Column, Column]:
+    """Start and end (last microsecond) of the period holding each timestamp.
+
+    ``freq`` is H (hour), D (day), W (week ending Sunday), M (month), Q (quarter) or A
+    (year). The end is the next period's start less one microsecond.
+    """
+    c = _c(col).cast("timestamp_ntz")
+    d = F.to_date(c)
+    if freq == "H":
+        start = F.date_trunc("hour", c)
+        nxt = from_micros(to_micros(start) + F.lit(US_PER_HOUR))
+    elif freq == "D":
+        start = F.to_date(c).cast("timestamp_ntz")
+        nxt = F.date_add(d, 1).cast("timestamp_ntz")
+    elif freq == "W":
+        monday = F.date_sub(d, weekday0(d))
+        start = monday.cast("timestamp_ntz")
+        nxt = F.date_add(monday, 7).cast("timestamp_ntz")
+    elif freq in ("M", "Q", "A"):
+        unit, months = {"M": ("month", 1), "Q": ("quarter", 3), "A": ("year", 12)}[freq]
+        first = F.trunc(d, unit)
+        start = first.cast("timestamp_ntz")
+        nxt = F.add_months(first, months).cast("timestamp_ntz")
+    else:
+        raise ValueError(f"unsupported period frequency: {freq}")
+    return start, from_micros(to_micros(nxt) - F.lit(1))
+
+
+def parse_timestamp(col, formats: list[str]) -> Column:
+    """Zone-free timestamp from text, trying each Spark datetime pattern in turn; null if none fits.
+
+    The text is read as a UTC instant and turned into microseconds, so the session time
+    zone cannot move a wall time that falls in one of its daylight-saving gaps.
+    """
+    c = _c(col)
+    tries = [F.try_to_timestamp(F.concat(c, F.lit(" +0000")), F.lit(fmt + " Z")) for fmt in formats]
+    return from_micros(F.unix_micros(F.coalesce(*tries)))
+
+
+def timestamp_from_epoch(col, unit: str = "s") -> Column:
+    """Zone-free timestamp from a number of s, ms or us since 1970-01-01."""
+    scale = {"s": US_PER_SECOND, "ms": 1000, "us": 1}[unit]
+    return from_micros(F.round(_c(col).cast("double") * F.lit(scale)).cast("long"))
+
+
+_UNIT_US = {"d": US_PER_DAY, "day": US_PER_DAY, "days": US_PER_DAY,
+            "h": US_PER_HOUR, "hour": US_PER_HOUR, "hours": US_PER_HOUR,
+            "m": US_PER_MINUTE, "min": US_PER_MINUTE, "minute": US_PER_MINUTE, "minutes": US_PER_MINUTE,
+            "s": US_PER_SECOND, "sec": US_PER_SECOND, "second": US_PER_SECOND, "seconds": US_PER_SECOND,
+            "ms": 1000, "us": 1}
+
+
+def parse_duration(col) -> Column:
+    """Microseconds from duration text: '3 days 04:05:06.5', '04:05:06', '-1 days', '90min', '1.5h'.
+
+    Returns null for text in neither form.
+    """
+    c = F.trim(F.lower(_c(col)))
+    clock = "^(?:(-?[0-9]+) days?)?\\s*(?:([0-9]+):([0-9]{2}):([0-9]{2}(?:\\.[0-9]+)?))?$"
+    day_part = F.coalesce(F.regexp_extract(c, clock, 1).try_cast("long"), F.lit(0))
+    h = F.coalesce(F.regexp_extract(c, clock, 2).try_cast("long"), F.lit(0))
+    m = F.coalesce(F.regexp_extract(c, clock, 3).try_cast("long"), F.lit(0))
+    s = F.coalesce(F.regexp_extract(c, clock, 4).try_cast("decimal(18,6)"), F.lit(0))
+    clock_us = (day_part * F.lit(US_PER_DAY) + h * F.lit(US_PER_HOUR) + m * F.lit(US_PER_MINUTE)
+                + (s * F.lit(US_PER_SECOND)).cast("long"))
+    unit_pat = "^(-?[0-9]+(?:\\.[0-9]+)?)\\s*(" + "|".join(sorted(_UNIT_US, key=len, reverse=True)) + ")$"
+    amount = F.regexp_extract(c, unit_pat, 1).try_cast("decimal(24,6)")
+    unit = F.regexp_extract(c, unit_pat, 2)
+    per = F.create_map(*[x for k, v in _UNIT_US.items() for x in (F.lit(k), F.lit(v))])
+    unit_us = F.round(amount * F.element_at(per, unit)).cast("long")
+    return (F.when(c.rlike(clock) & (F.length(c) > 0), clock_us)
+             .when(c.rlike(unit_pat), unit_us))
+
+
+def convert_zone(col, from_tz, to_tz) -> Column:
+    """Wall time in ``from_tz`` to the same instant's wall time in ``to_tz`` (names or columns)."""
+    src = F.lit(from_tz) if isinstance(from_tz, str) else from_tz
+    dst = F.lit(to_tz) if isinstance(to_tz, str) else to_tz
+    return F.convert_timezone(src, dst, _c(col).cast("timestamp_ntz"))
+
+
+def add_relative(col, years: int = 0, months: int = 0, days: int = 0, hours: int = 0, minutes: int = 0,
+                 seconds: float = 0) -> Column:
+    """Add calendar amounts (years and months clip to the month's last day) and then clock amounts."""
+    c = _c(col).cast("timestamp_ntz")
+    shifted_day = F.date_add(F.add_months(F.to_date(c), 12 * years + months), days)
+    clock = clock_micros(c)
+    delta = hours * US_PER_HOUR + minutes * US_PER_MINUTE + round(seconds * US_PER_SECOND)
+    return from_micros(to_micros(shifted_day) + clock + F.lit(delta))

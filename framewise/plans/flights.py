@@ -694,3 +694,57 @@ def flights_append_select(spark: SparkSession, base: str, origin: str | None = N
     stored = spark.read.parquet(path)
     return (stored.where((F.col("org_air") == origin) & F.col("month").isin(*months))
                   .select("flight_id", "sched_dep", "dest_air", "arr_delay"))
+
+
+# ---------------------------------------------------------------- clock arithmetic on legs
+
+def arrival_local_times(spark: SparkSession, base: str, step_minutes: int = 15) -> DataFrame:
+    """Each leg's arrival instant and its wall time at the destination, rounded to a step.
+
+    The scheduled departure (origin wall time) is attached to the origin's zone, moved by the
+    departure delay and the air time, and the resulting UTC instant is shown on the
+    destination's clock. That wall time is floored, ceiled and rounded (ties to even) to
+    ``step_minutes`` and placed in its week (Monday to Sunday). Cancelled or diverted legs
+    have no air time and so no arrival. Both airport lookups are broadcasts of the fixed
+    airport dimension, checked for size, so the flights are never shuffled.
+    """
+    from framewise.functions.datetimes import US_PER_MINUTE, convert_zone, from_micros, period_bounds, snap_micros
+    from framewise.functions.zones import localize_to_utc
+
+    f = read_distinct(spark, base, "flights", ["flight_id", "sched_dep", "org_air", "dest_air", "dep_delay",
+                                                  "air_time"])
+    a = maybe_broadcast(read_table(spark, base, "airports", ["airport_code", "time_zone"]))
+    j = (f.join(a.select(F.col("airport_code").alias("org_air"), F.col("time_zone").alias("org_tz")), "org_air")
+          .join(a.select(F.col("airport_code").alias("dest_air"), F.col("time_zone").alias("dest_tz")), "dest_air"))
+    z = localize_to_utc(j, "sched_dep", "org_tz", out="sched_dep_utc")
+    minutes = F.round((F.col("dep_delay") + F.col("air_time")) * F.lit(US_PER_MINUTE)).cast("long")
+    arr_utc = from_micros(to_micros("sched_dep_utc") + minutes)
+    z = z.withColumn("arr_utc", arr_utc).withColumn("arr_local", convert_zone("arr_utc", "UTC", F.col("dest_tz")))
+    step = step_minutes * US_PER_MINUTE
+    week_start, week_end = period_bounds("arr_local", "W")
+    return z.select("flight_id", "dest_air", "sched_dep_utc", "arr_utc", "arr_local",
+                    snap_micros("arr_local", step, "floor").alias("arr_floor"),
+                    snap_micros("arr_local", step, "ceil").alias("arr_ceil"),
+                    snap_micros("arr_local", step, "round").alias("arr_round"),
+                    week_start.alias("arr_week_start"), week_end.alias("arr_week_end"))
+
+
+def delay_clock_parts(spark: SparkSession, base: str, lower: float = -15.0, upper: float = 180.0) -> DataFrame:
+    """Delays split into whole hours and minutes by floor division, bounded delays, and air speed ratios.
+
+    A departure 5 minutes early is -1 hour and 55 minutes (floor division, remainder with
+    the divisor's sign). Delays are also clipped to [lower, upper] with missing delays kept
+    missing; the time made up in the air is counted in whole 5-minute steps; minutes per 100
+    miles divide by the distance with x / 0 as an infinity. One projection over the feed.
+    """
+    from framewise.functions.numbers import clip, floor_div, floor_mod, true_divide
+
+    f = read_distinct(spark, base, "flights", ["flight_id", "dep_delay", "arr_delay", "air_time", "dist"])
+    made_up = F.col("dep_delay") - F.col("arr_delay")
+    return f.select("flight_id",
+                    floor_div("dep_delay", 60).alias("dep_delay_hours"),
+                    floor_mod("dep_delay", 60).alias("dep_delay_minutes"),
+                    clip("dep_delay", lower, upper).alias("dep_delay_clipped"),
+                    clip("arr_delay", lower, "dep_delay").alias("arr_delay_capped"),
+                    floor_div(made_up, 5).alias("made_up_steps"),
+                    true_divide(F.col("air_time") * 100, "dist").alias("minutes_per_100_miles"))
