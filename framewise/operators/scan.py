@@ -116,3 +116,29 @@ def global_positions(df: DataFrame, order_by: list, out: str = "position", parti
                                                F.lit(0)).alias("_off"))
     return (local.join(F.broadcast(offsets), "_pid")
                  .withColumn(out, (F.col("_off") + F.col("_r")).cast("long")).drop("_pid", "_r", "_off"))
+
+
+def blocked_neighbour(df: DataFrame, by, order_by, value: str, block: Column, direction: str, out: str) -> DataFrame:
+    """Add ``out``: ``value`` of the previous (or next) row per ``by`` in ``order_by`` order.
+
+    Rows are ordered within each (key, block); the first row of a block takes the last
+    value of the nearest earlier block, and the last row the first value of the next one,
+    from a table with one row per non-empty block. ``value`` must be non-decreasing along
+    ``order_by`` (an ordering time), so a block's last row holds its largest value.
+    """
+    keys = _cols(by)
+    order = [F.col(c) if isinstance(c, str) else c for c in _cols(order_by)]
+    staged = df.withColumn("_blk", block)
+    w_in = Window.partitionBy(*keys, "_blk").orderBy(*order)
+    w_blk = Window.partitionBy(*keys).orderBy("_blk")
+    ends = staged.groupBy(*keys, "_blk").agg(F.min(value).alias("_first"), F.max(value).alias("_last"))
+    if direction == "previous":
+        local = staged.withColumn("_nb", F.lag(value).over(w_in))
+        edge = ends.select(*keys, "_blk", F.lag("_last").over(w_blk).alias("_edge"))
+    elif direction == "next":
+        local = staged.withColumn("_nb", F.lead(value).over(w_in))
+        edge = ends.select(*keys, "_blk", F.lead("_first").over(w_blk).alias("_edge"))
+    else:
+        raise ValueError("direction is previous or next")
+    joined = local.join(edge, [*keys, "_blk"], "left")
+    return joined.withColumn(out, F.coalesce("_nb", "_edge")).drop("_blk", "_nb", "_edge")

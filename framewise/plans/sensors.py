@@ -63,6 +63,52 @@ def series_frequency(spark: SparkSession, base: str) -> DataFrame:
                     "modal_gap_seconds", (F.col("_kmax") / F.col("n_gaps")).alias("share_modal"))
 
 
+SENSOR_OUTAGE_REPORT_SQL = """
+WITH t AS (SELECT DISTINCT sensor_id, reading_time FROM readings),
+g AS (SELECT sensor_id, LAG(reading_time) OVER (PARTITION BY sensor_id ORDER BY reading_time) AS outage_start,
+             reading_time AS outage_end FROM t),
+s AS (SELECT sensor_id, outage_start, outage_end,
+             (epoch_us(outage_end) - epoch_us(outage_start)) / 1e6 AS length_seconds
+      FROM g WHERE outage_start IS NOT NULL),
+c AS (SELECT sensor_id, CAST(ROUND(length_seconds) AS BIGINT) AS gap, COUNT(*) AS k FROM s GROUP BY 1, 2),
+m AS (SELECT sensor_id, gap AS modal_gap_seconds FROM c
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY sensor_id ORDER BY k DESC, gap) = 1)
+SELECT s.sensor_id, outage_start, outage_end, length_seconds, modal_gap_seconds,
+       CAST(ROUND(length_seconds / modal_gap_seconds) AS BIGINT) - 1 AS missed_readings
+FROM s JOIN m ON s.sensor_id = m.sensor_id
+WHERE length_seconds > 3 * modal_gap_seconds
+"""
+
+
+def sensor_outage_report(spark: SparkSession, base: str, factor: float = 3.0) -> DataFrame:
+    """Per sensor, each gap between consecutive distinct reading times longer than ``factor`` modal gaps.
+
+    The modal gap is the most frequent gap in whole seconds (the smaller one on ties). Each
+    outage reports its start (last reading before), end (first reading after), length in
+    seconds and the readings the modal cadence would have produced in between. Previous
+    times come from a scan blocked by (sensor, day), so a long series is spread over its
+    days; the per-sensor modal gaps form a small table joined after a size check.
+    """
+    from framewise.operators.scan import blocked_neighbour
+
+    t = _readings(spark, base, ("sensor_id", "reading_time")).distinct()
+    p = blocked_neighbour(t, "sensor_id", ["reading_time"], "reading_time", F.to_date("reading_time"),
+                          "previous", "outage_start")
+    gaps = (p.where(F.col("outage_start").isNotNull())
+             .select("sensor_id", "outage_start", F.col("reading_time").alias("outage_end"),
+                     ((to_micros("reading_time") - to_micros("outage_start")) / F.lit(float(US_PER_SECOND)))
+                     .alias("length_seconds")))
+    counts = gaps.groupBy("sensor_id", F.round("length_seconds").cast("long").alias("gap")).agg(
+        F.count(F.lit(1)).alias("k"))
+    modes = counts.groupBy("sensor_id").agg(
+        F.max_by("gap", F.struct(F.col("k"), -F.col("gap"))).alias("modal_gap_seconds"))
+    j = gaps.join(maybe_broadcast(modes), "sensor_id")
+    return (j.where(F.col("length_seconds") > F.lit(factor) * F.col("modal_gap_seconds"))
+             .select("sensor_id", "outage_start", "outage_end", "length_seconds", "modal_gap_seconds",
+                     (F.round(F.col("length_seconds") / F.col("modal_gap_seconds")).cast("long") - 1)
+                     .alias("missed_readings")))
+
+
 # ---------------------------------------------------------------- filling
 
 CARRY_FORWARD_FILL_SQL = f"""

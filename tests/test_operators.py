@@ -294,3 +294,21 @@ def test_compare_tables_and_upsert(spark, tmp_path):
     once = sorted(tuple(r) for r in tables.upsert(spark, path, changes, "k", "seq").collect())
     twice = sorted(tuple(r) for r in tables.upsert(spark, path, changes, "k", "seq").collect())
     assert once == twice == [(1, "a", 1.0), (2, "BB", 21.0), (3, "c", 3.0), (9, "n", 9.0)]
+
+
+def test_blocked_neighbour_matches_lag_and_lead(spark):
+    rng = random.Random(11)
+    # Made-up series: a hot key over many blocks, a key with empty blocks between rows, and one row alone.
+    rows = [("hot", t, t // 10) for t in sorted(rng.sample(range(500), 300))]
+    rows += [("sparse", t, t // 10) for t in (3, 4, 57, 58, 59, 203, 480)]
+    rows += [("single", 42, 4)]
+    df = spark.createDataFrame(rows, "k string, t int, b int")
+    prev = scan.blocked_neighbour(df, "k", ["t"], "t", F.col("b"), "previous", "p")
+    both = scan.blocked_neighbour(prev, "k", ["t"], "t", F.col("b"), "next", "n")
+    got = {(r.k, r.t): (r.p, r.n) for r in both.collect()}
+    pdf = pd.DataFrame(rows, columns=["k", "t", "b"]).sort_values(["k", "t"])
+    pdf["p"] = pdf.groupby("k")["t"].shift(1)
+    pdf["n"] = pdf.groupby("k")["t"].shift(-1)
+    for r in pdf.itertuples():
+        want = (None if pd.isna(r.p) else int(r.p), None if pd.isna(r.n) else int(r.n))
+        assert got[(r.k, r.t)] == want
