@@ -513,3 +513,63 @@ def previous_vwap(spark: SparkSession, base: str, n: int = 10, block_seconds: in
     den = F.col("_sq") - F.col("quantity") - F.coalesce("_bq", F.lit(0.0))
     return j.select("trade_id", "ticker", "trade_time", "price",
                     F.when(F.col("_rn") > 1, num / den).alias("prev_vwap"))
+
+
+# ---------------------------------------------------------------- quote spreads over time
+
+QUOTE_SPREAD_STATS_SQL = """
+WITH q AS (SELECT DISTINCT quote_id, quote_time, ticker, bid, ask FROM quotes),
+n AS (SELECT *, LEAD(quote_time) OVER (PARTITION BY ticker ORDER BY quote_time, quote_id) AS nxt,
+             date_trunc('minute', quote_time) AS m0 FROM q),
+e AS (SELECT *, CASE WHEN nxt IS NOT NULL AND CAST(nxt AS DATE) = CAST(quote_time AS DATE) THEN nxt
+                     ELSE m0 + INTERVAL 1 MINUTE END AS stop FROM n),
+p AS (SELECT ticker, quote_time, ask - bid AS spread, stop, k, m0 + k * INTERVAL 1 MINUTE AS minute
+      FROM e, LATERAL (SELECT UNNEST(range(0, GREATEST(CAST(floor((epoch_us(stop) - 1 - epoch_us(m0)) / 60000000.0)
+                                                          AS BIGINT), 0) + 1)) AS k)),
+o AS (SELECT *, LEAST(epoch_us(stop), epoch_us(minute) + 60000000)
+                - GREATEST(epoch_us(quote_time), epoch_us(minute)) AS overlap FROM p)
+SELECT ticker, minute, CAST(SUM(CASE WHEN k = 0 THEN 1 ELSE 0 END) AS INTEGER) AS n_quotes,
+       COALESCE(SUM(CASE WHEN spread IS NOT NULL THEN overlap END), 0) / 1e6 AS covered_seconds,
+       SUM(CASE WHEN spread IS NOT NULL THEN spread * overlap END)
+         / NULLIF(SUM(CASE WHEN spread IS NOT NULL THEN overlap END), 0) AS twa_spread
+FROM o GROUP BY ticker, minute
+"""
+
+
+def quote_spread_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per ticker and minute, the time-weighted average bid-ask spread of the standing quote.
+
+    Each quote stands from its time until the ticker's next quote on the same day (in time
+    and quote id order), or to the end of its minute when it is the day's last. A quote that
+    stands across minute boundaries counts in every minute it covers, so quiet minutes with
+    no new quote still get the spread in force. Quotes without an ask cover time with an
+    unknown spread, which counts in neither the weights nor ``covered_seconds``.
+    ``n_quotes`` counts the quotes that start in the minute.
+
+    The next quote time comes from a scan blocked by (ticker, minute), so a hot ticker is
+    spread over its minutes; pieces are a generator over each quote's covered minutes, and
+    the result is one map-side combined aggregate.
+    """
+    from framewise.functions.datetimes import from_micros
+    from framewise.operators.scan import blocked_neighbour
+
+    q = read_distinct(spark, base, "quotes", ["quote_id", "quote_time", "ticker", "bid", "ask"])
+    minute_us = F.lit(US_PER_MINUTE)
+    q = q.withColumn("_t", to_micros("quote_time"))
+    q = q.withColumn("_m0", F.floor(F.col("_t") / minute_us).cast("long") * minute_us)
+    nxt = blocked_neighbour(q, "ticker", ["quote_time", "quote_id"], "quote_time", F.col("_m0"), "next", "_next")
+    same_day = F.col("_next").isNotNull() & (F.to_date("_next") == F.to_date("quote_time"))
+    stop = F.when(same_day, to_micros("_next")).otherwise(F.col("_m0") + minute_us)
+    e = nxt.select("ticker", "_t", "_m0", (F.col("ask") - F.col("bid")).alias("_spread"), stop.alias("_stop"))
+    n_pieces = F.greatest(F.floor((F.col("_stop") - 1 - F.col("_m0")) / minute_us).cast("long"), F.lit(0)) + 1
+    pieces = e.select("*", F.explode(F.sequence(F.lit(0).cast("long"), n_pieces - 1)).alias("_k"))
+    pieces = pieces.withColumn("_ms", F.col("_m0") + F.col("_k") * minute_us)
+    overlap = F.least(F.col("_stop"), F.col("_ms") + minute_us) - F.greatest(F.col("_t"), F.col("_ms"))
+    known = F.col("_spread").isNotNull()
+    pieces = pieces.withColumn("_w", F.when(known, overlap))
+    agg = pieces.groupBy("ticker", "_ms").agg(
+        F.sum(F.when(F.col("_k") == 0, 1).otherwise(0)).cast("int").alias("n_quotes"),
+        F.sum("_w").alias("_cov"), F.sum(F.col("_spread") * F.col("_w")).alias("_num"))
+    return agg.select("ticker", from_micros("_ms").alias("minute"), "n_quotes",
+                      (F.coalesce(F.col("_cov"), F.lit(0)) / F.lit(1e6)).alias("covered_seconds"),
+                      F.when(F.col("_cov") > 0, F.col("_num") / F.col("_cov")).alias("twa_spread"))
