@@ -748,3 +748,43 @@ def delay_clock_parts(spark: SparkSession, base: str, lower: float = -15.0, uppe
                     clip("arr_delay", lower, "dep_delay").alias("arr_delay_capped"),
                     floor_div(made_up, 5).alias("made_up_steps"),
                     true_divide(F.col("air_time") * 100, "dist").alias("minutes_per_100_miles"))
+
+
+def delay_propagation(spark: SparkSession, base: str) -> DataFrame:
+    """Per aircraft and day, how much of each leg's departure delay comes from the previous leg.
+
+    Legs that flew (not cancelled) with a known tail number are ordered by their UTC
+    departure within (tail number, local departure day). The previous leg's arrival is its
+    UTC departure plus departure delay and air time; ``turn_minutes`` is the time from that
+    arrival to this leg's scheduled departure (negative when the aircraft arrived late).
+    The carried delay is the lateness of the aircraft, no more than this leg's own delay;
+    the rest is ``own_delay``. A day's first leg carries nothing; a leg after a diverted
+    one (no air time) has an unknown carry. Rows without a tail number are left out, as
+    they cannot be chained and would otherwise form one huge group.
+
+    Each (tail, day) holds a handful of legs, so the ordered window is small and even; the
+    airport zones are a broadcast of the fixed dimension.
+    """
+    from framewise.functions.datetimes import US_PER_MINUTE
+    from framewise.functions.zones import localize_to_utc
+
+    f = (read_distinct(spark, base, "flights", ["flight_id", "tail_number", "sched_dep", "org_air", "dep_delay",
+                                                  "air_time", "cancelled"])
+         .where(F.col("tail_number").isNotNull() & (F.col("cancelled") == 0)))
+    a = maybe_broadcast(read_table(spark, base, "airports", ["airport_code", "time_zone"]))
+    j = f.join(a.select(F.col("airport_code").alias("org_air"), F.col("time_zone").alias("org_tz")), "org_air")
+    z = localize_to_utc(j, "sched_dep", "org_tz", out="sched_dep_utc")
+    dep_us = to_micros("sched_dep_utc")
+    z = z.withColumn("_dep_us", dep_us).withColumn(
+        "_arr_us", dep_us + F.round((F.col("dep_delay") + F.col("air_time")) * F.lit(US_PER_MINUTE)).cast("long"))
+    w = Window.partitionBy("tail_number", F.to_date("sched_dep")).orderBy("_dep_us", "flight_id")
+    z = (z.withColumn("leg_no", F.row_number().over(w).cast("int"))
+          .withColumn("prev_flight_id", F.lag("flight_id").over(w))
+          .withColumn("_prev_arr", F.lag("_arr_us").over(w)))
+    turn = (F.col("_dep_us") - F.col("_prev_arr")) / F.lit(float(US_PER_MINUTE))
+    lateness = F.greatest(-F.col("turn_minutes"), F.lit(0.0))
+    carried = (F.when(F.col("prev_flight_id").isNull(), F.lit(0.0))
+                .otherwise(F.least(lateness, F.greatest(F.col("dep_delay"), F.lit(0.0)))))
+    z = z.withColumn("turn_minutes", turn).withColumn("carried_delay", carried)
+    return z.select("flight_id", "tail_number", "leg_no", "prev_flight_id", "turn_minutes", "carried_delay",
+                    (F.col("dep_delay") - F.col("carried_delay")).alias("own_delay"))

@@ -143,3 +143,30 @@ def test_arrival_local_times_match_zoneinfo(spark, sf_tiny):
         assert g["arr_week_start"] == week.start_time and g["arr_week_end"] == week.end_time.floor("us")
         checked += 1
     assert checked > 0
+
+
+def test_delay_propagation_matches_pandas(spark, sf_small):
+    got = flights.delay_propagation(spark, sf_small).toPandas().set_index("flight_id").sort_index()
+    utc = flights.zone_localize(spark, sf_small).toPandas().set_index("flight_id")["sched_dep_utc"]
+    utc = utc[~utc.index.duplicated()]  # the feed's repeated rows are identical copies
+    raw = pd.read_parquet(os.path.join(sf_small, "flights.parquet")).drop_duplicates()
+    raw = raw[raw["tail_number"].notna() & (raw["cancelled"] == 0)].set_index("flight_id")
+    raw["dep_utc"] = utc.reindex(raw.index)
+    raw["arr_utc"] = raw["dep_utc"] + pd.to_timedelta((raw["dep_delay"] + raw["air_time"]) * 60, unit="s").round("us")
+    raw["day"] = raw["sched_dep"].dt.date
+    raw = raw.reset_index().sort_values(["tail_number", "day", "dep_utc", "flight_id"])
+    grp = raw.groupby(["tail_number", "day"], sort=False)
+    raw["leg_no"] = grp.cumcount() + 1
+    raw["prev_flight_id"] = grp["flight_id"].shift(1)
+    raw["turn"] = (raw["dep_utc"] - grp["arr_utc"].shift(1)).dt.total_seconds() / 60
+    late = (-raw["turn"]).clip(lower=0)
+    raw["carried"] = np.where(raw["prev_flight_id"].isna(), 0.0,
+                              np.minimum(late, raw["dep_delay"].clip(lower=0)))
+    raw = raw.set_index("flight_id").sort_index()
+    assert list(got.index) == list(raw.index)
+    assert (got["leg_no"].to_numpy() == raw["leg_no"].to_numpy()).all()
+    assert got["prev_flight_id"].fillna(-1).astype("int64").tolist() == raw["prev_flight_id"].fillna(-1).astype("int64").tolist()
+    for col, w in (("turn_minutes", raw["turn"]), ("carried_delay", raw["carried"]),
+                   ("own_delay", raw["dep_delay"] - raw["carried"])):
+        assert np.allclose(got[col].to_numpy(float), w.to_numpy(float), equal_nan=True, rtol=1e-9, atol=1e-6), col
+    assert (got["carried_delay"] > 0).any()
