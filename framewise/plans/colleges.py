@@ -410,3 +410,45 @@ def user_aggregate(spark: SparkSession, base: str, low: float = 1000, high: floa
     c = read_table(spark, base, "colleges", ["stabbr", "relaffil", "ugds"])
     agg = share_between(float(low), float(high))
     return c.groupBy("stabbr", "relaffil").agg(agg(F.col("ugds")).alias("share_between"))
+
+
+# ---------------------------------------------------------------- row-wise statistics and types
+
+def share_row_stats(spark: SparkSession, base: str, majority: float = 0.5) -> DataFrame:
+    """Per college, statistics across its nine student-group shares, skipping missing shares.
+
+    Sum, mean, smallest and largest share, how many shares are present, whether any group
+    holds at least ``majority``, and whether every present share is below it. The sum of no
+    shares is 0 and the other statistics of none are null, so colleges without enrolment
+    data stay in the result. A single projection over the table.
+    """
+    from framewise.operators.frames import reduce_row
+
+    c = read_table(spark, base, "colleges", ["unitid", "instnm", *SHARES])
+    majority_flags = [f"_maj_{g}" for g in SHARE_GROUPS]
+    c = c.select("unitid", "instnm", *SHARES,
+                 *[F.when(F.col(s).isNotNull(), F.col(s) >= majority).alias(m) for s, m in zip(SHARES, majority_flags)])
+    return c.select("unitid", "instnm",
+                    reduce_row(SHARES, "sum").alias("share_sum"),
+                    reduce_row(SHARES, "mean").alias("share_mean"),
+                    reduce_row(SHARES, "min").alias("share_min"),
+                    reduce_row(SHARES, "max").alias("share_max"),
+                    reduce_row(SHARES, "count").alias("n_shares"),
+                    reduce_row(majority_flags, "any").alias("any_majority"),
+                    (~reduce_row(majority_flags, "any")).alias("all_below_majority"))
+
+
+def column_type_narrowing(spark: SparkSession, base: str) -> DataFrame:
+    """For each college column, its stored type and the tightest type all its values fit.
+
+    Whole-number columns stored as doubles or text narrow to the smallest integer type that
+    holds their range; numbers stored as text become double; text with any non-number
+    (such as a suppression word) stays text. One aggregate pass over the table decides
+    every column; the answer is a row per column.
+    """
+    from framewise.operators.frames import narrowest_types
+
+    c = read_table(spark, base, "colleges")
+    chosen = narrowest_types(c)
+    rows = [(i, name, dtype, chosen[name]) for i, (name, dtype) in enumerate(c.dtypes)]
+    return spark.createDataFrame(rows, "position int, column_name string, stored_type string, narrowest_type string")
