@@ -533,3 +533,70 @@ def json_records_roundtrip(spark: SparkSession, base: str, date_format: str = "i
     raw_schema = INCIDENT_JSON_SCHEMA.replace("timestamp_ntz", "bigint")
     raw = spark.read.schema(raw_schema).json(path)
     return raw.select(*[from_micros(F.col(c) * 1000).alias(c) if c in ts_cols else F.col(c) for c in cols])
+
+
+# ---------------------------------------------------------------- statistics of durations and intervals
+
+REPORT_LAG_STATS_SQL = f"""
+WITH i AS (SELECT lower(trim(offense_category_id)) AS category, reported_date,
+                  (epoch_us(reported_date) - epoch_us(first_occurrence_date)) / 1e6 AS lag_s FROM {DEDUPED})
+SELECT category, COUNT(*) AS n_incidents, AVG(lag_s) AS lag_mean_seconds,
+       QUANTILE_CONT(lag_s, 0.5) AS lag_median_seconds, QUANTILE_CONT(lag_s, 0.9) AS lag_p90_seconds,
+       MAX(lag_s) AS lag_max_seconds, MIN(reported_date) AS first_reported, MAX(reported_date) AS last_reported
+FROM i GROUP BY category
+"""
+
+
+def report_lag_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per offense category, statistics of the time from occurrence to report, and the reporting span.
+
+    Durations are reduced as microsecond counts (mean, exact interpolated median and 90th
+    percentile, maximum) and shown in seconds; timestamps reduce to their first and last
+    value. Categories are trimmed and lower-cased so spelling variants group together. The
+    quantiles hold one count per distinct lag of a category, as exact quantiles must.
+    """
+    i = read_distinct(spark, base, "incidents", ["incident_id", "offense_category_id", "first_occurrence_date",
+                                                  "reported_date"])
+    lag = ((to_micros("reported_date") - to_micros("first_occurrence_date")) / F.lit(float(US_PER_SECOND)))
+    i = i.select(_category().alias("category"), "reported_date", lag.alias("_lag"))
+    return i.groupBy("category").agg(
+        F.count(F.lit(1)).alias("n_incidents"), F.avg("_lag").alias("lag_mean_seconds"),
+        F.percentile("_lag", 0.5).alias("lag_median_seconds"), F.percentile("_lag", 0.9).alias("lag_p90_seconds"),
+        F.max("_lag").alias("lag_max_seconds"), F.min("reported_date").alias("first_reported"),
+        F.max("reported_date").alias("last_reported"))
+
+
+OCCURRENCE_INTERVAL_PROPS_SQL = f"""
+WITH i AS (SELECT incident_id, first_occurrence_date AS lo, last_occurrence_date AS hi, reported_date FROM {DEDUPED}
+           WHERE last_occurrence_date IS NOT NULL)
+SELECT incident_id, (epoch_us(hi) - epoch_us(lo)) / 1e6 AS length_seconds,
+       make_timestamp(epoch_us(lo) + CAST(floor((epoch_us(hi) - epoch_us(lo)) / 2) AS BIGINT)) AS midpoint,
+       hi < lo AS is_empty,
+       reported_date >= lo AND reported_date <= hi AS reported_inside,
+       hi < lo OR hi - lo >= INTERVAL 1 DAY AS spans_a_day
+FROM i
+"""
+
+
+def occurrence_interval_props(spark: SparkSession, base: str) -> DataFrame:
+    """Properties of each incident's occurrence interval [first, last], both ends closed.
+
+    Length in seconds, midpoint, whether it is empty (last before first, as a few records
+    have), whether the report falls inside it, and whether it lasts a day or more (or is
+    empty and so suspect). Incidents without a last occurrence have no interval and are
+    left out. A single projection over the log.
+    """
+    from framewise.functions.datetimes import from_micros as _from_micros
+    from framewise.operators.intervals import contains, interval_length_us, interval_mid_micros, is_empty
+
+    i = (read_distinct(spark, base, "incidents", ["incident_id", "first_occurrence_date", "last_occurrence_date",
+                                                   "reported_date"])
+         .where(F.col("last_occurrence_date").isNotNull()))
+    lo, hi, both = F.col("first_occurrence_date"), F.col("last_occurrence_date"), F.lit("both")
+    length = interval_length_us(lo, hi)
+    empty = is_empty(lo, hi, both)
+    return i.select("incident_id", (length / F.lit(float(US_PER_SECOND))).alias("length_seconds"),
+                    _from_micros(interval_mid_micros(lo, hi)).alias("midpoint"),
+                    empty.alias("is_empty"),
+                    contains(lo, hi, both, F.col("reported_date")).alias("reported_inside"),
+                    (empty | (length >= F.lit(US_PER_DAY))).alias("spans_a_day"))

@@ -312,3 +312,32 @@ def test_blocked_neighbour_matches_lag_and_lead(spark):
     for r in pdf.itertuples():
         want = (None if pd.isna(r.p) else int(r.p), None if pd.isna(r.n) else int(r.n))
         assert got[(r.k, r.t)] == want
+
+
+def test_interval_functions_match_pandas_intervals(spark):
+    from framewise.operators import intervals
+
+    closes = ["left", "right", "both", "neither"]
+    # Made-up integer bounds, including touching, nested, equal and reversed intervals.
+    bounds = [(0, 5), (5, 9), (2, 3), (5, 5), (-1, 0), (9, 12), (3, 2)]
+    rows = []
+    for i, (l1, r1) in enumerate(bounds):
+        for j, (l2, r2) in enumerate(bounds):
+            for c1 in closes:
+                for c2 in closes:
+                    rows.append((len(rows), l1, r1, c1, l2, r2, c2))
+    df = spark.createDataFrame(rows, "n int, l1 int, r1 int, c1 string, l2 int, r2 int, c2 string")
+    got = df.select("n", intervals.overlaps(F.col("l1"), F.col("r1"), F.col("c1"), F.col("l2"), F.col("r2"),
+                                            F.col("c2")).alias("o"),
+                    intervals.is_empty(F.col("l1"), F.col("r1"), F.col("c1")).alias("e"),
+                    intervals.contains(F.col("l1"), F.col("r1"), F.col("c1"), F.col("l2")).alias("has")).collect()
+    by_n = {r.n: r for r in got}
+    for n, l1, r1, c1, l2, r2, c2 in rows:
+        if r1 < l1 or r2 < l2:
+            assert by_n[n].e == (r1 < l1 or (r1 == l1 and c1 != "both"))
+            continue
+        a, b = pd.Interval(l1, r1, closed=c1), pd.Interval(l2, r2, closed=c2)
+        assert by_n[n].e == a.is_empty
+        assert by_n[n].has == (l2 in a)
+        if not a.is_empty and not b.is_empty:
+            assert by_n[n].o == a.overlaps(b), (a, b)
