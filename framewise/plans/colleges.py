@@ -452,3 +452,31 @@ def column_type_narrowing(spark: SparkSession, base: str) -> DataFrame:
     chosen = narrowest_types(c)
     rows = [(i, name, dtype, chosen[name]) for i, (name, dtype) in enumerate(c.dtypes)]
     return spark.createDataFrame(rows, "position int, column_name string, stored_type string, narrowest_type string")
+
+
+def andrews_curves(spark: SparkSession, base: str, samples: int = 200, class_column: str = "stabbr") -> DataFrame:
+    """Mean Andrews curve of the nine student-group shares per class, on ``samples`` points of [-pi, pi].
+
+    A college's curve is f(t) = x1/sqrt(2) + x2 sin t + x3 cos t + x4 sin 2t + x5 cos 2t + ...
+    Since f is linear in the shares, the mean of a class's curves is the curve of its mean
+    shares: one grouped average (map-side combined), then each class's row is expanded into
+    the sample points by a generator. Colleges missing any share are left out, as their
+    curve is undefined.
+    """
+    c = read_table(spark, base, "colleges", [class_column, *SHARES])
+    c = c.where(F.col(class_column).isNotNull())
+    for s in SHARES:
+        c = c.where(F.col(s).isNotNull())
+    means = c.groupBy(class_column).agg(F.count(F.lit(1)).alias("n_colleges"),
+                                        *[F.avg(s).alias(s) for s in SHARES])
+    step = 2 * math.pi / (samples - 1)
+    pts = means.select(class_column, "n_colleges", *SHARES,
+                       F.explode(F.sequence(F.lit(0), F.lit(samples - 1))).alias("sample"))
+    t = F.lit(-math.pi) + F.col("sample") * F.lit(step)
+    curve = F.col(SHARES[0]) / F.lit(math.sqrt(2.0))
+    for k, pair in enumerate(range(1, len(SHARES), 2), start=1):
+        curve = curve + F.col(SHARES[pair]) * F.sin(t * k)
+        if pair + 1 < len(SHARES):
+            curve = curve + F.col(SHARES[pair + 1]) * F.cos(t * k)
+    return pts.select(class_column, F.col("sample").cast("int").alias("sample"), t.alias("t"),
+                      curve.alias("mean_curve"), "n_colleges")

@@ -123,3 +123,20 @@ def test_column_choice_and_sparse_columns_match_pandas(spark):
     assert frames.drop_sparse_columns(df).columns == pdf.dropna(axis=1).columns.tolist()
     assert frames.drop_sparse_columns(df, how="all").columns == pdf.dropna(axis=1, how="all").columns.tolist()
     assert frames.drop_sparse_columns(df, thresh=3).columns == pdf.dropna(axis=1, thresh=3).columns.tolist()
+
+
+def test_andrews_curves_match_per_college_curves(spark, sf_tiny):
+    got = colleges.andrews_curves(spark, sf_tiny, samples=50).toPandas()
+    raw = pd.read_parquet(os.path.join(sf_tiny, "colleges.parquet"))
+    raw = raw.dropna(subset=["stabbr", *colleges.SHARES])
+    t = np.linspace(-np.pi, np.pi, 50)
+    x = raw[colleges.SHARES].to_numpy(float)
+    # Each college's own curve, evaluated point by point, then averaged per region.
+    curves = x[:, [0]] / np.sqrt(2.0)
+    for k, col in enumerate(range(1, x.shape[1], 2), start=1):
+        curves = curves + x[:, [col]] * np.sin(k * t) + x[:, [col + 1]] * np.cos(k * t)
+    per_region = pd.DataFrame(curves).groupby(raw["stabbr"].to_numpy()).mean()
+    assert sorted(got["stabbr"].unique()) == sorted(per_region.index)
+    for r in got.itertuples():
+        assert math.isclose(r.t, t[r.sample], abs_tol=1e-12)
+        assert math.isclose(r.mean_curve, per_region.loc[r.stabbr, r.sample], rel_tol=1e-9, abs_tol=1e-12)
