@@ -10,13 +10,17 @@ it it is ambiguous (fall back) or nonexistent (spring forward).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framewise.functions.datetimes import US_PER_DAY, US_PER_MINUTE, from_micros, to_micros
-from framewise.session import maybe_broadcast
 
-SEARCH_DAYS = 5  # the transition search spans two days before to three days after the date
+# The transition search spans from one day before the date to two days after it, in minutes,
+# and halves that span until one minute is left.
+SEARCH_MINUTES = 3 * 24 * 60
+SEARCH_STEPS = math.ceil(math.log2(SEARCH_MINUTES))
 
 
 def _offset_at(utc_us, tz):
@@ -36,12 +40,29 @@ def localize_to_utc(df: DataFrame, wall: str, tz: str, ambiguous: str = "earlies
     day_us = to_micros("_d")
     days = (days.withColumn("_o1", _offset_at(day_us - F.lit(US_PER_DAY), F.col("_tz")))
                 .withColumn("_o2", _offset_at(day_us + F.lit(2 * US_PER_DAY), F.col("_tz"))))
-    start = day_us - F.lit(2 * US_PER_DAY)
-    steps = F.sequence(F.lit(0), F.lit(SEARCH_DAYS * 24 * 60))
-    instants = F.transform(steps, lambda k: start + k.cast("long") * F.lit(US_PER_MINUTE))
-    first_new = F.element_at(F.filter(instants, lambda t: _offset_at(t, F.col("_tz")) == F.col("_o2")), 1)
+    # The offset is o1 one day before the date and o2 two days after it, and changes at most
+    # once in between, at a whole minute. A binary search over those 3 * 1440 minutes keeps
+    # the last minute still at o1 (lo) and the first at o2 (hi): 13 zone look-ups per
+    # (zone, date) instead of one per minute.
+    # The search state carries the window start, the zone and the new offset, so that the
+    # step function refers only to its own arguments and never to columns of the row.
+    start = day_us - F.lit(US_PER_DAY)
+    init = F.struct(F.lit(0).alias("lo"), F.lit(SEARCH_MINUTES).alias("hi"), start.alias("s"),
+                    F.col("_tz").alias("z"), F.col("_o2").alias("o2"))
+
+    def halve(acc, _):
+        mid = F.floor((acc["lo"] + acc["hi"]) / 2).cast("int")
+        at_new = _offset_at(acc["s"] + mid.cast("long") * F.lit(US_PER_MINUTE), acc["z"]) == acc["o2"]
+        return F.struct(F.when(at_new, acc["lo"]).otherwise(mid).alias("lo"),
+                        F.when(at_new, mid).otherwise(acc["hi"]).alias("hi"),
+                        acc["s"].alias("s"), acc["z"].alias("z"), acc["o2"].alias("o2"))
+
+    found = F.aggregate(F.sequence(F.lit(1), F.lit(SEARCH_STEPS)), init, halve)
+    first_new = start + found["hi"].cast("long") * F.lit(US_PER_MINUTE)
     days = days.withColumn("_T", F.when(F.col("_o1") != F.col("_o2"), first_new))
-    j = staged.join(maybe_broadcast(days), (staged[tz] == days["_tz"]) & (staged["_d"] == days["_d"]), "left") \
+    # The day table comes out of the distinct's shuffle, so adaptive execution knows its size
+    # at run time and broadcasts it when it is small; no separate counting job is needed.
+    j = staged.join(days, (staged[tz] == days["_tz"]) & (staged["_d"] == days["_d"]), "left") \
         .drop(days["_d"]).drop("_tz")
     w, o1, o2, t = F.col("_w"), F.col("_o1"), F.col("_o2"), F.col("_T")
     u1, u2 = w - o1, w - o2
