@@ -213,7 +213,10 @@ def quantile_bins(spark: SparkSession, base: str, q: int = 4) -> DataFrame:
     edges = c.agg(F.array_distinct(F.percentile("ugds", probs)).alias("_e"))
     j = c.crossJoin(F.broadcast(edges))
     x = F.col("ugds")
-    below = F.size(F.filter("_e", lambda e: e < x))
+    # Count the edges below x; x travels in the fold's state so the step reads only its arguments.
+    below = F.aggregate("_e", F.struct(x.alias("x"), F.lit(0).alias("n")),
+                        lambda acc, e: F.struct(acc["x"].alias("x"),
+                                                (acc["n"] + F.when(e < acc["x"], 1).otherwise(0)).alias("n")))["n"]
     b = F.greatest(below - 1, F.lit(0))
     b = F.least(b, F.size("_e") - 2)
     return j.select("unitid", "ugds", F.when(x.isNotNull(), b).cast("int").alias("bin_no"),

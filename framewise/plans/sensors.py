@@ -345,7 +345,10 @@ def rolling_mean_abs_dev(spark: SparkSession, base: str, n: int = 10) -> DataFra
     staged = r.withColumn("_vals", vals).withColumn("_full", full)
     mean = F.aggregate("_vals", F.lit(0.0), lambda a, x: a + x) / F.size("_vals")
     staged = staged.withColumn("_m", mean)
-    mad = F.aggregate("_vals", F.lit(0.0), lambda a, x: a + F.abs(x - F.col("_m"))) / F.size("_vals")
+    # The frame mean travels in the fold's state so the step reads only its arguments.
+    dev = F.aggregate("_vals", F.struct(F.col("_m").alias("m"), F.lit(0.0).alias("s")),
+                      lambda acc, x: F.struct(acc["m"].alias("m"), (acc["s"] + F.abs(x - acc["m"])).alias("s")))
+    mad = dev["s"] / F.size("_vals")
     return staged.select("reading_id", "sensor_id", F.when(F.col("_full"), mad).alias("mad"))
 
 

@@ -140,3 +140,17 @@ def test_andrews_curves_match_per_college_curves(spark, sf_tiny):
     for r in got.itertuples():
         assert math.isclose(r.t, t[r.sample], abs_tol=1e-12)
         assert math.isclose(r.mean_curve, per_region.loc[r.stabbr, r.sample], rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_rolling_mean_abs_dev_matches_pandas_rolling_apply(spark, sf_tiny):
+    from framewise.plans import sensors
+
+    got = sensors.rolling_mean_abs_dev(spark, sf_tiny, n=5).toPandas().set_index("reading_id").sort_index()
+    raw = pd.read_parquet(os.path.join(sf_tiny, "readings.parquet")).drop_duplicates()
+    raw = raw.sort_values(["sensor_id", "reading_time", "reading_id"])
+    want = raw.groupby("sensor_id")["reading_value"].transform(
+        lambda s: s.rolling(5, min_periods=5).apply(lambda v: np.mean(np.abs(v - v.mean())), raw=True))
+    want = pd.Series(want.to_numpy(), index=raw["reading_id"]).sort_index()
+    assert list(got.index) == list(want.index)
+    assert np.allclose(got["mad"].to_numpy(float), want.to_numpy(float), equal_nan=True, rtol=1e-9, atol=1e-12)
+    assert got["mad"].notna().sum() > 0
