@@ -28,8 +28,9 @@ def title(col) -> Column:
     """Upper-case a letter at the start or after a non-letter; lower-case every other letter."""
     c = _c(col)
     chars = F.split(F.lower(c), "")
-    titled = F.transform(chars, lambda ch, i: F.when(
-        (i == 0) | ~F.element_at(chars, F.greatest(i, F.lit(1))).rlike("^\\p{L}$"), F.upper(ch)).otherwise(ch))
+    # Each character beside the one before it (a space before the first).
+    before = F.concat(F.array(F.lit(" ")), F.slice(chars, 1, F.greatest(F.size(chars) - 1, F.lit(0))))
+    titled = F.zip_with(chars, before, lambda ch, prev: F.when(~prev.rlike("^\\p{L}$"), F.upper(ch)).otherwise(ch))
     return _null_safe(c, F.array_join(titled, ""))
 
 
