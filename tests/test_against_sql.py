@@ -26,3 +26,9 @@ def _pairs():
 @pytest.mark.parametrize("job,sql", _pairs())
 def test_job_matches_sql(spark, sf_small, job, sql):
     assert_same(job(spark, sf_small), sql, sf_small)
+
+
+@pytest.mark.parametrize("job,sql", _pairs())
+def test_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
+    # The odd tables concentrate nulls, repeated rows and repeated keys.
+    assert_same(job(spark, odd_dir), sql, odd_dir)
