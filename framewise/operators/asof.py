@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from framewise.functions.datetimes import to_micros
-from framewise.operators.windows import UNBOUNDED, UNBOUNDED_AFTER
+from framewise.operators.windows import UNBOUNDED
 
 DEFAULT_BLOCK_SECONDS = 3600
 
@@ -67,8 +67,10 @@ def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_time: str,
         u = u.withColumn("_mb", F.last("_r", ignorenulls=True).over(wb))
         out_cols.append("_mb")
     if want_fwd:
-        wf = part.orderBy(F.col(lt), left_key_f, F.col("_ro").desc()).rowsBetween(0, UNBOUNDED_AFTER)
-        u = u.withColumn("_mf", F.first("_r", ignorenulls=True).over(wf))
+        # The first right row at or after each row, as the last one over the reversed order: a
+        # running frame in one pass instead of a frame to the end of the block for every row.
+        wf = part.orderBy(F.col(lt).desc(), left_key_f.desc(), F.col("_ro").asc()).rowsBetween(UNBOUNDED, 0)
+        u = u.withColumn("_mf", F.last("_r", ignorenulls=True).over(wf))
         out_cols.append("_mf")
     scanned = u.where(F.col("_is_left")).select(*by, "_blk", lt, "_l", *out_cols)
 
@@ -88,7 +90,8 @@ def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_time: str,
         grid = grid.withColumn("_cb", F.last("_eb", ignorenulls=True).over(wk.rowsBetween(UNBOUNDED, -1)))
         carry_cols.append("_cb")
     if want_fwd:
-        grid = grid.withColumn("_cf", F.first("_ef", ignorenulls=True).over(wk.rowsBetween(1, UNBOUNDED_AFTER)))
+        wk_back = Window.partitionBy(*by).orderBy(F.col("_blk").desc())
+        grid = grid.withColumn("_cf", F.last("_ef", ignorenulls=True).over(wk_back.rowsBetween(UNBOUNDED, -1)))
         carry_cols.append("_cf")
     grid = grid.select(*by, "_blk", *carry_cols)
     joined = scanned.join(grid, [*by, "_blk"], "left")

@@ -35,6 +35,17 @@ def ordered(by, order_by, descending: bool = False):
     return Window.partitionBy(*_cols(by)).orderBy(*keys)
 
 
+def reversed_order(by, order_by):
+    """Window spec over ``by`` in exactly the reverse of :func:`ordered`'s order.
+
+    A frame "from this row to the end" is re-evaluated for every row by Spark, which is
+    quadratic in the series length; over the reversed order the same rows form a running
+    frame "from the start to this row", evaluated in one pass.
+    """
+    keys = [F.col(c) if isinstance(c, str) else c for c in _cols(order_by)]
+    return Window.partitionBy(*_cols(by)).orderBy(*[k.desc_nulls_first() for k in keys])
+
+
 def as_missing(col: str | Column) -> Column:
     """Treat float NaN as missing: NaN becomes null."""
     c = F.col(col) if isinstance(col, str) else col
@@ -88,8 +99,8 @@ def fill_directional(value: str | Column, by, order_by, direction: str = "forwar
         frame = w.rowsBetween(UNBOUNDED if limit is None else -limit, 0)
         return F.last(x, ignorenulls=True).over(frame)
     if direction == "backward":
-        frame = w.rowsBetween(0, UNBOUNDED_AFTER if limit is None else limit)
-        return F.first(x, ignorenulls=True).over(frame)
+        frame = reversed_order(by, order_by).rowsBetween(UNBOUNDED if limit is None else -limit, 0)
+        return F.last(x, ignorenulls=True).over(frame)
     raise ValueError(f"unknown direction {direction!r}")
 
 

@@ -422,7 +422,9 @@ def upsample_grid(spark: SparkSession, base: str, fill: str | None = None) -> Da
         if fill == "ffill":
             carried = F.last("close", ignorenulls=True).over(w.rowsBetween(UNBOUNDED, -1))
         else:
-            carried = F.first("close", ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing))
+            # The next stored close: a running frame over the reversed order, not a frame to the end.
+            back = Window.partitionBy("ticker").orderBy(F.col("price_date").desc())
+            carried = F.last("close", ignorenulls=True).over(back.rowsBetween(UNBOUNDED, -1))
         j = j.withColumn("close", F.when(F.col("is_new"), carried).otherwise(F.col("close")))
     return j.select("ticker", "price_date", "close", "is_new")
 

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from framewise.functions.datetimes import US_PER_HOUR, US_PER_SECOND, floor_micros, from_micros, to_micros
-from framewise.operators.windows import (UNBOUNDED, UNBOUNDED_AFTER, as_missing, fill_directional, ordered,
+from framewise.operators.windows import (UNBOUNDED, as_missing, fill_directional, ordered,
+                                         reversed_order,
                                          rolling_weighted_mean, weighted_window)
 from framewise.operators.windows import group_first_last as first_last_per_group
 from framewise.session import maybe_broadcast
@@ -140,7 +141,8 @@ def _neighbours(r: DataFrame) -> DataFrame:
                             F.col("_i").alias("i")))
     return (r.withColumn("_i", F.row_number().over(w))
              .withColumn("_prev", F.last(valid, ignorenulls=True).over(w.rowsBetween(UNBOUNDED, 0)))
-             .withColumn("_next", F.first(valid, ignorenulls=True).over(w.rowsBetween(0, UNBOUNDED_AFTER))))
+             .withColumn("_next", F.last(valid, ignorenulls=True).over(
+                 reversed_order("sensor_id", ORDER).rowsBetween(UNBOUNDED, 0))))
 
 
 TIME_INTERPOLATE_SQL = f"""

@@ -341,3 +341,17 @@ def test_interval_functions_match_pandas_intervals(spark):
         assert by_n[n].has == (l2 in a)
         if not a.is_empty and not b.is_empty:
             assert by_n[n].o == a.overlaps(b), (a, b)
+
+
+def test_fill_directional_matches_pandas_on_random_series(spark):
+    rng = random.Random(5)
+    # Made-up series with long missing runs, including at both ends.
+    rows = [(k, t, None if rng.random() < 0.6 else float(t)) for k in ("a", "b", "c") for t in range(120)]
+    df = spark.createDataFrame(rows, "k string, t int, x double")
+    pdf = pd.DataFrame(rows, columns=["k", "t", "x"]).sort_values(["k", "t"])
+    for direction, limit in (("backward", None), ("backward", 2), ("forward", None), ("forward", 3)):
+        got = (df.select("k", "t", windows.fill_directional("x", "k", "t", direction, limit).alias("f"))
+                 .toPandas().sort_values(["k", "t"]))
+        g = pdf.groupby("k")["x"]
+        want = g.bfill(limit=limit) if direction == "backward" else g.ffill(limit=limit)
+        assert np.allclose(got["f"].to_numpy(float), want.to_numpy(float), equal_nan=True), (direction, limit)
