@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from framewise.operators import stats
 from framewise.operators.scan import global_positions
+from framewise.operators.windows import UNBOUNDED
 from framewise.session import maybe_broadcast, new_work_dir
 from framewise.sources.tables import read_distinct, read_table
 
@@ -358,32 +359,40 @@ FROM (SELECT DISTINCT * FROM movies)
 
 def value_ranks(spark: SparkSession, base: str, method: str = "average", ascending: bool = False,
                 pct: bool = False) -> DataFrame:
-    """Rank imdb score within release year with a tie rule; null scores get a null rank."""
+    """Rank imdb score within release year with a tie rule; null scores get a null rank.
+
+    Ranks come from a small table with one row per (year, score) and its count, a
+    map-side combined aggregate: a running count over a year's distinct scores gives the
+    lowest rank of each score, and max, average, dense and percentage ranks follow from it.
+    No task sorts a whole year. Only the 'first' rule orders rows, within ties (one task
+    per (year, score)). The count table is joined back null-safely, as a year may be missing.
+    """
     m = read_distinct(spark, base, "movies", ["movie_id", "title_year", "imdb_score"])
     x = F.col("imdb_score")
-    o = x.asc_nulls_last() if ascending else x.desc_nulls_last()
-    w = Window.partitionBy("title_year").orderBy(o)
-    ties = F.count(F.lit(1)).over(Window.partitionBy("title_year", "imdb_score"))
+    o = F.col("imdb_score").asc() if ascending else F.col("imdb_score").desc()
+    counts = m.where(x.isNotNull()).groupBy("title_year", "imdb_score").agg(F.count(F.lit(1)).alias("_k"))
+    by_year = Window.partitionBy("title_year")
+    running = Window.partitionBy("title_year").orderBy(o)
+    counts = counts.select(
+        F.col("title_year").alias("_y"), F.col("imdb_score").alias("_s"), "_k",
+        F.coalesce(F.sum("_k").over(running.rowsBetween(UNBOUNDED, -1)), F.lit(0)).alias("_before"),
+        F.row_number().over(running).alias("_dense"),
+        F.sum("_k").over(by_year).alias("_n"), F.count(F.lit(1)).over(by_year).alias("_nd"))
+    j = m.join(maybe_broadcast(counts), m.title_year.eqNullSafe(F.col("_y")) & (x == F.col("_s")), "left")
+    before, k = F.col("_before"), F.col("_k")
     if method == "min":
-        r = F.rank().over(w)
+        r = before + 1
     elif method == "max":
-        r = F.rank().over(w) + ties - 1
+        r = before + k
     elif method == "average":
-        r = F.rank().over(w) + (ties - 1) / 2.0
+        r = before + (k + 1) / 2.0
     elif method == "dense":
-        r = F.dense_rank().over(w)
+        r = F.col("_dense")
     elif method == "first":
-        r = F.row_number().over(Window.partitionBy("title_year").orderBy(o, F.col("movie_id").asc()))
+        r = before + F.row_number().over(Window.partitionBy("title_year", "imdb_score").orderBy("movie_id"))
     else:
         raise ValueError(f"unknown method {method!r}")
     r = F.when(x.isNotNull(), r.cast("double"))
     if pct:
-        group = Window.partitionBy("title_year")
-        m = m.withColumn("_r", r)
-        if method == "dense":
-            m = m.withColumn("_dr", F.when(x.isNotNull(), F.dense_rank().over(w)))
-            m = m.withColumn("_d", F.max("_dr").over(group))
-        else:
-            m = m.withColumn("_d", F.count(x).over(group))
-        return m.select("movie_id", "title_year", "imdb_score", (F.col("_r") / F.col("_d")).alias("rank"))
-    return m.select("movie_id", "title_year", "imdb_score", r.alias("rank"))
+        r = r / (F.col("_nd") if method == "dense" else F.col("_n"))
+    return j.select("movie_id", "title_year", "imdb_score", r.alias("rank"))

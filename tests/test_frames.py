@@ -154,3 +154,17 @@ def test_rolling_mean_abs_dev_matches_pandas_rolling_apply(spark, sf_tiny):
     assert list(got.index) == list(want.index)
     assert np.allclose(got["mad"].to_numpy(float), want.to_numpy(float), equal_nan=True, rtol=1e-9, atol=1e-12)
     assert got["mad"].notna().sum() > 0
+
+
+@pytest.mark.parametrize("method", ["average", "min", "max", "dense", "first"])
+@pytest.mark.parametrize("ascending,pct", [(False, False), (True, True)])
+def test_value_ranks_match_pandas(spark, sf_tiny, method, ascending, pct):
+    from framewise.plans import movies
+
+    got = movies.value_ranks(spark, sf_tiny, method, ascending, pct).toPandas().set_index("movie_id").sort_index()
+    raw = pd.read_parquet(os.path.join(sf_tiny, "movies.parquet"),
+                          columns=["movie_id", "title_year", "imdb_score"]).drop_duplicates().sort_values("movie_id")
+    want = raw.groupby("title_year", dropna=False)["imdb_score"].rank(method=method, ascending=ascending, pct=pct)
+    want = pd.Series(want.to_numpy(), index=raw["movie_id"]).sort_index()
+    assert list(got.index) == list(want.index)
+    assert np.allclose(got["rank"].to_numpy(float), want.to_numpy(float), equal_nan=True, rtol=1e-12)
