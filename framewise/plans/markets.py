@@ -579,9 +579,10 @@ def quote_spread_stats(spark: SparkSession, base: str) -> DataFrame:
 
 QUOTE_STALENESS_SQL = """
 WITH q AS (SELECT DISTINCT * FROM quotes),
-qt AS (SELECT ticker, quote_time, MAX(quote_id) AS mid FROM q GROUP BY ALL),
+qt AS (SELECT ticker, CAST(quote_time AS DATE) AS d, quote_time, MAX(quote_id) AS mid FROM q GROUP BY ALL),
 m AS (SELECT t.ticker, t.trade_time, qt.quote_time AS qtime
-      FROM trades t ASOF LEFT JOIN qt ON t.ticker = qt.ticker AND t.trade_time >= qt.quote_time),
+      FROM trades t ASOF LEFT JOIN qt ON t.ticker = qt.ticker AND CAST(t.trade_time AS DATE) = qt.d
+                                      AND t.trade_time >= qt.quote_time),
 s AS (SELECT ticker, date_trunc('hour', trade_time) AS hour,
              (epoch_us(trade_time) - epoch_us(qtime)) / 1000.0 AS age_ms FROM m)
 SELECT ticker, hour, COUNT(*) AS n_trades, COUNT(age_ms) AS n_matched,
@@ -594,18 +595,21 @@ FROM s GROUP BY ticker, hour
 def quote_staleness(spark: SparkSession, base: str) -> DataFrame:
     """Per ticker and hour, how old the standing quote was when each trade happened.
 
-    Each trade is matched to the latest quote of its ticker at or before it (the blocked
-    as-of join), and the quote's age at the trade is summarised per hour: trades, trades
+    Each trade is matched to the latest quote of its ticker at or before it on the same
+    trading day (the blocked as-of join, keyed by ticker and day: a quote does not stand
+    overnight), and the quote's age at the trade is summarised per hour: trades, trades
     with a quote, and the exact median, 90th percentile and maximum age in milliseconds.
-    Trades before the ticker's first quote count in ``n_trades`` only. The exact quantiles
+    Trades before the day's first quote of their ticker count in ``n_trades`` only. The exact quantiles
     keep one count per distinct age within a (ticker, hour), bounded by the session's
     milliseconds rather than by trades.
     """
     from framewise.functions.datetimes import US_PER_HOUR
 
-    trades = read_table(spark, base, "trades", ["trade_id", "trade_time", "ticker"])
-    quotes = read_distinct(spark, base, "quotes", ["quote_id", "quote_time", "ticker"])
-    m = asof_join(trades, quotes, ["ticker"], "trade_time", "quote_time", ["quote_time"], "backward",
+    trades = read_table(spark, base, "trades", ["trade_id", "trade_time", "ticker"]) \
+        .withColumn("_day", F.to_date("trade_time"))
+    quotes = read_distinct(spark, base, "quotes", ["quote_id", "quote_time", "ticker"]) \
+        .withColumn("_day", F.to_date("quote_time"))
+    m = asof_join(trades, quotes, ["ticker", "_day"], "trade_time", "quote_time", ["quote_time"], "backward",
                   right_order="quote_id", tie="last")
     age = (to_micros("trade_time") - to_micros("quote_time")) / F.lit(1000.0)
     s = m.select("ticker", floor_micros("trade_time", US_PER_HOUR).alias("hour"), age.alias("_age"))
