@@ -49,10 +49,15 @@ def series_frequency(spark: SparkSession, base: str) -> DataFrame:
 
     Gaps are differences between consecutive distinct times, rounded to whole seconds.
     """
+    from framewise.operators.scan import blocked_neighbour
+
     t = _readings(spark, base, ("sensor_id", "reading_time")).distinct()
-    w = Window.partitionBy("sensor_id").orderBy("reading_time")
-    gap = F.round((to_micros("reading_time") - to_micros(F.lag("reading_time").over(w))) / F.lit(US_PER_SECOND))
-    g = t.select("sensor_id", gap.cast("long").alias("gap")).where(F.col("gap").isNotNull())
+    # The previous distinct time comes from a scan blocked by (sensor, day), so a long series
+    # spreads over its days.
+    p = blocked_neighbour(t, "sensor_id", ["reading_time"], "reading_time", F.to_date("reading_time"),
+                          "previous", "_prev")
+    gap = F.round((to_micros("reading_time") - to_micros("_prev")) / F.lit(US_PER_SECOND))
+    g = p.select("sensor_id", gap.cast("long").alias("gap")).where(F.col("gap").isNotNull())
     c = g.groupBy("sensor_id", "gap").agg(F.count(F.lit(1)).alias("k"))
     m = c.groupBy("sensor_id").agg(
         F.max_by("gap", F.struct(F.col("k"), -F.col("gap"))).alias("modal_gap_seconds"),
