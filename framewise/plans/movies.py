@@ -236,8 +236,10 @@ MOVIE_PEOPLE_LONG_SQL = " UNION ALL ".join(
 
 def text_cleanup(spark: SparkSession, base: str) -> DataFrame:
     """Clean titles (including no-break spaces), count keyword tags, take apart names and find years in titles."""
+    from framewise.functions import strings
+
     m = read_distinct(spark, base, "movies", ["movie_id", "movie_title", "plot_keywords", "director_name"])
-    clean = F.regexp_replace("movie_title", "^[\\s\\p{Z}]+|[\\s\\p{Z}]+$", "")
+    clean = strings.strip("movie_title")
     kw = F.when(F.col("plot_keywords").isNull() | (F.col("plot_keywords") == ""), F.lit(0)).otherwise(
         F.size(F.split("plot_keywords", "\\|")))
     year_pat = "(?<![0-9])([0-9]{4})(?![0-9])"
@@ -245,8 +247,7 @@ def text_cleanup(spark: SparkSession, base: str) -> DataFrame:
     return m.select("movie_id", "title_clean", F.upper("title_clean").alias("title_upper"),
                     F.char_length("title_clean").alias("title_len"), kw.cast("int").alias("n_keywords"),
                     F.substring_index("director_name", " ", -1).alias("director_last"),
-                    F.when(F.col("title_clean").rlike(year_pat), F.regexp_extract("title_clean", year_pat, 1))
-                    .alias("year_in_title"))
+                    strings.extract_first("title_clean", year_pat, 1).alias("year_in_title"))
 
 
 def title_text_measures(spark: SparkSession, base: str) -> DataFrame:

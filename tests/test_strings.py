@@ -106,3 +106,24 @@ def test_title_text_measures_match_pandas(spark, sf_tiny):
                 assert g is None or pd.isna(g), (col, mid)
             else:
                 assert g == w, (col, mid, g, w)
+
+
+def test_text_cleanup_matches_python(spark, sf_small):
+    import re
+
+    got = movies.text_cleanup(spark, sf_small).toPandas().set_index("movie_id").sort_index()
+    raw = pd.read_parquet(os.path.join(sf_small, "movies.parquet"),
+                          columns=["movie_id", "movie_title", "plot_keywords", "director_name"]).drop_duplicates()
+    raw = raw.set_index("movie_id").sort_index()
+    assert list(got.index) == list(raw.index)
+    year = re.compile("(?<![0-9])([0-9]{4})(?![0-9])")
+    for mid, r in raw.iterrows():
+        g = got.loc[mid]
+        t = r.movie_title.strip()
+        assert g.title_clean == t and g.title_upper == t.upper() and g.title_len == len(t)
+        kw = r.plot_keywords
+        assert g.n_keywords == (0 if kw is None or kw == "" else len(kw.split("|")))
+        d = r.director_name
+        assert (g.director_last is None) if d is None else g.director_last == d.split(" ")[-1]
+        found = year.search(t)
+        assert (g.year_in_title is None) if found is None else g.year_in_title == found.group(1)
