@@ -142,3 +142,48 @@ def blocked_neighbour(df: DataFrame, by, order_by, value: str, block: Column, di
         raise ValueError("direction is previous or next")
     joined = local.join(edge, [*keys, "_blk"], "left")
     return joined.withColumn(out, F.coalesce("_nb", "_edge")).drop("_blk", "_nb", "_edge")
+
+
+def search_sorted(keys: DataFrame, probes: DataFrame, value: str, by=(), side: str = "left",
+                  out: str = "position", partitions: int | None = None) -> DataFrame:
+    """Add ``out`` to each probe row: how many key rows of its group sort before its value.
+
+    With ``side='left'`` a key equal to the probe does not count (the first position the
+    probe could take in the sorted keys); with ``side='right'`` it does. Keys with a null
+    value are ignored and a probe with a null value gets a null position.
+
+    Keys and probes are tagged, unioned and range-partitioned on (group, value, tag, row
+    id), so a hot group or a run of equal values spreads over several partitions. Each
+    partition counts keys with a running sum; a small table of key counts per (partition,
+    group) gives every partition the count of its group's keys in earlier partitions. The
+    union is checkpointed to the session's shared folder so both passes see the same rows.
+    """
+    from framewise.session import shared_dir
+
+    if side not in ("left", "right"):
+        raise ValueError("side is left or right")
+    spark = probes.sparkSession
+    shared_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by = list(_cols(by))
+    probe_tag = 0 if side == "left" else 2
+    k = keys.where(F.col(value).isNotNull()).select(
+        *by, F.col(value).alias("_v"), F.lit(1).alias("_tag"), F.lit(1).cast("long").alias("_w"))
+    p = probes.withColumn("_v", F.col(value)).withColumn("_tag", F.lit(probe_tag)) \
+        .withColumn("_w", F.lit(0).cast("long"))
+    u = p.unionByName(k, allowMissingColumns=True).withColumn("_id", F.monotonically_increasing_id())
+    order = [*by, "_v", "_tag", "_id"]
+    staged = (u.repartitionByRange(n, *order).sortWithinPartitions(*order)
+               .withColumn("_pid", F.spark_partition_id()).checkpoint())
+    w_local = Window.partitionBy("_pid", *by).orderBy("_v", "_tag", "_id").rowsBetween(UNBOUNDED, 0)
+    local = staged.withColumn("_rs", F.sum("_w").over(w_local)).where(F.col("_tag") != 1)
+    totals = staged.groupBy("_pid", *by).agg(F.sum("_w").alias("_t"))
+    w_off = Window.partitionBy(*by).orderBy("_pid").rowsBetween(UNBOUNDED, -1)
+    offsets = totals.select(F.col("_pid").alias("_opid"), *[F.col(c).alias(f"_o_{c}") for c in by],
+                            F.coalesce(F.sum("_t").over(w_off), F.lit(0)).alias("_off"))
+    cond = F.col("_pid") == F.col("_opid")
+    for c in by:
+        cond = cond & local[c].eqNullSafe(F.col(f"_o_{c}"))
+    joined = local.join(offsets, cond, "left")
+    pos = F.when(F.col("_v").isNotNull(), (F.col("_off") + F.col("_rs")).cast("long"))
+    return joined.select(*probes.columns, pos.alias(out))

@@ -618,3 +618,35 @@ def quote_staleness(spark: SparkSession, base: str) -> DataFrame:
         F.percentile("_age", 0.5).alias("age_median_ms"), F.percentile("_age", 0.9).alias("age_p90_ms"),
         F.max("_age").alias("age_max_ms"))
 
+
+TRADE_CLOSE_POSITIONS_SQL = """
+WITH c AS (SELECT ticker, close FROM daily_prices WHERE close IS NOT NULL),
+n AS (SELECT ticker, COUNT(*) AS n_closes FROM c GROUP BY ticker)
+SELECT t.trade_id, t.ticker, t.price,
+       (SELECT COUNT(*) FROM c WHERE c.ticker = t.ticker AND c.close < t.price) AS closes_below,
+       (SELECT COUNT(*) FROM c WHERE c.ticker = t.ticker AND c.close <= t.price) AS closes_at_or_below,
+       COALESCE(n.n_closes, 0) AS n_closes
+FROM trades t LEFT JOIN n ON n.ticker = t.ticker
+"""
+
+
+def trade_close_positions(spark: SparkSession, base: str) -> DataFrame:
+    """Where each trade's price sits in its ticker's history of daily closes.
+
+    ``closes_below`` is the number of the ticker's closes strictly below the price (the
+    left insertion point in the sorted closes) and ``closes_at_or_below`` the number at or
+    below it (the right one); ``n_closes`` is how many closes the ticker has. Positions come
+    from :func:`framewise.operators.scan.search_sorted`, which range-partitions the trades
+    and closes together, so neither a hot ticker nor repeated prices land in one task.
+    """
+    from framewise.operators.scan import search_sorted
+
+    trades = read_table(spark, base, "trades", ["trade_id", "ticker", "price"])
+    closes = read_table(spark, base, "daily_prices", ["ticker", "close"]).withColumnRenamed("close", "price")
+    left = search_sorted(closes, trades, "price", ["ticker"], "left", "closes_below")
+    both = search_sorted(closes, left, "price", ["ticker"], "right", "closes_at_or_below")
+    counts = closes.where(F.col("price").isNotNull()).groupBy("ticker").agg(F.count(F.lit(1)).alias("n_closes"))
+    j = both.join(maybe_broadcast(counts), "ticker", "left")
+    return j.select("trade_id", "ticker", "price", "closes_below", "closes_at_or_below",
+                    F.coalesce(F.col("n_closes"), F.lit(0)).alias("n_closes"))
+

@@ -355,3 +355,22 @@ def test_fill_directional_matches_pandas_on_random_series(spark):
         g = pdf.groupby("k")["x"]
         want = g.bfill(limit=limit) if direction == "backward" else g.ffill(limit=limit)
         assert np.allclose(got["f"].to_numpy(float), want.to_numpy(float), equal_nan=True), (direction, limit)
+
+
+def test_search_sorted_matches_numpy(spark):
+    rng = random.Random(9)
+    # Made-up keys: a hot group with long runs of equal values, a small group, and null values.
+    keys = [("hot", float(rng.randint(0, 20))) for _ in range(400)] + [("few", 1.0), ("few", 3.0), ("few", None)]
+    probes = [(i, g, None if i % 17 == 0 else float(rng.randint(-2, 22)) + rng.choice([0.0, 0.5]))
+              for i, g in enumerate(["hot"] * 150 + ["few"] * 20 + ["none"] * 5)]
+    kdf = spark.createDataFrame(keys, "g string, v double")
+    pdf = spark.createDataFrame(probes, "i int, g string, v double")
+    got = {}
+    for side in ("left", "right"):
+        for r in scan.search_sorted(kdf, pdf, "v", ["g"], side, "pos", partitions=7).collect():
+            got[(side, r.i)] = r.pos
+    for side in ("left", "right"):
+        for i, g, v in probes:
+            sorted_keys = np.sort([x for gg, x in keys if gg == g and x is not None])
+            want = None if v is None else int(np.searchsorted(sorted_keys, v, side=side))
+            assert got[(side, i)] == want, (side, i, g, v)
