@@ -635,18 +635,22 @@ def trade_close_positions(spark: SparkSession, base: str) -> DataFrame:
 
     ``closes_below`` is the number of the ticker's closes strictly below the price (the
     left insertion point in the sorted closes) and ``closes_at_or_below`` the number at or
-    below it (the right one); ``n_closes`` is how many closes the ticker has. Positions come
-    from :func:`framewise.operators.scan.search_sorted`, which range-partitions the trades
-    and closes together, so neither a hot ticker nor repeated prices land in one task.
+    below it (the right one); ``n_closes`` is how many closes the ticker has. The left
+    position comes from :func:`framewise.operators.scan.search_sorted`, which range-partitions
+    the trades and closes together, so neither a hot ticker nor repeated prices land in one
+    task; the right one adds the count of closes equal to the price.
     """
     from framewise.operators.scan import search_sorted
 
     trades = read_table(spark, base, "trades", ["trade_id", "ticker", "price"])
     closes = read_table(spark, base, "daily_prices", ["ticker", "close"]).withColumnRenamed("close", "price")
     left = search_sorted(closes, trades, "price", ["ticker"], "left", "closes_below")
-    both = search_sorted(closes, left, "price", ["ticker"], "right", "closes_at_or_below")
+    # The right insertion point adds the closes equal to the price: one aggregate and a join
+    # instead of a second range pass.
+    equal = closes.where(F.col("price").isNotNull()).groupBy("ticker", "price").agg(F.count(F.lit(1)).alias("_eq"))
     counts = closes.where(F.col("price").isNotNull()).groupBy("ticker").agg(F.count(F.lit(1)).alias("n_closes"))
-    j = both.join(maybe_broadcast(counts), "ticker", "left")
-    return j.select("trade_id", "ticker", "price", "closes_below", "closes_at_or_below",
+    j = left.join(equal, ["ticker", "price"], "left").join(maybe_broadcast(counts), "ticker", "left")
+    return j.select("trade_id", "ticker", "price", "closes_below",
+                    (F.col("closes_below") + F.coalesce(F.col("_eq"), F.lit(0))).alias("closes_at_or_below"),
                     F.coalesce(F.col("n_closes"), F.lit(0)).alias("n_closes"))
 
