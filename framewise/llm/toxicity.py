@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from framewise.llm.shingles import text_chunks
 from framewise.llm.storage import bounded_sample, stored
@@ -134,8 +135,8 @@ def descend(term_of: np.ndarray, terms: np.ndarray, at: np.ndarray, labels: np.n
     return Machine(term_of, bias, w, v)
 
 
-def scored(docs: DataFrame, machine: Machine, text_col: str = "text") -> DataFrame:
-    """``docs`` with a column ``score``, the probability that the whole text is toxic; null text counts as empty."""
+def scored(docs: DataFrame, machine: Machine, text_col: str = "text", into: str = "score") -> DataFrame:
+    """``docs`` with a new column ``into``, the probability that the whole text is toxic; null text counts as empty."""
     at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,10 +144,9 @@ def scored(docs: DataFrame, machine: Machine, text_col: str = "text") -> DataFra
             out = np.zeros(batch.num_rows)
             for first, end, data, bounds in text_chunks(batch.column(at)):
                 out[first:end] = score(machine, *own_terms(data, bounds, machine.term_of, TERMS), end - first)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out)], names=[*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out)], names=[*batch.schema.names, into])
 
-    schema = docs.drop("score").schema.add("score", "double")
-    return docs.drop("score").mapInArrow(run, schema)
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(into, DoubleType())]))
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> Machine:
