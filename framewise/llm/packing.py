@@ -27,8 +27,8 @@ END_OF_TEXT = 1
 #: What a cut costs, in tokens of padding.
 SENTENCE_CUT, CLAUSE_CUT, FORCED_CUT = 2.0, 6.0, 64.0
 #: Tokens that are planned together, and distinct words whose ids a worker remembers.
-PLANNED_TOKENS = 1 << 19
-REMEMBERED_WORDS = 1_500_000
+PLANNED_TOKENS = 1 << 18
+REMEMBERED_WORDS = 400_000
 
 _UNUSUAL_SPACE = regex.compile(r"[\x1c-\x1f]")
 _ASCII_SPACE = regex.compile(r"[\t\n\v\f\r ]+")
