@@ -161,7 +161,7 @@ def identified(docs: DataFrame, network: Network | None, text_col: str = "text")
                     continue
                 windows, text, length = in_windows(data, bounds)
                 p = reader.probabilities(windows) * length[:, None]
-                total = np.stack([np.bincount(text, p[:, i], end - first) for i in range(p.shape[1])], axis=1)
+                total = np.stack([np.bincount(text, p[:, i], end - first) for i in range(p.shape[1])], axis=1).astype(np.float64)
                 total /= np.maximum(total.sum(axis=1, keepdims=True), 1e-12)
                 names += [network.languages[i] for i in total.argmax(axis=1)]
                 scores.append(total.max(axis=1))

@@ -27,6 +27,8 @@ BUCKETS = 1 << 18
 TERMS = 4096
 FACTORS = 8
 TERM_BYTES = (5, 7, 9)
+#: Texts that must hold a term, and the chi-squared value its labels must reach (one in a thousand by chance).
+LEAST_TEXTS, LEAST_LIFT = 4, 10.83
 
 _FOLDED = np.arange(256, dtype=np.uint64)
 _FOLDED[65:91] += 32
@@ -92,7 +94,7 @@ def fit(labelled: DataFrame) -> Machine:
     lift = F.pow(F.col("toxic") - expected, 2) / (expected * (1 - both / (clean + toxic + 1)))
     best = (labelled.select("text", "label").mapInArrow(counts, "bucket long, clean long, toxic long")
             .groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-            .where(both >= 4).orderBy(lift.desc(), "bucket").limit(TERMS).collect())
+            .where((both >= LEAST_TEXTS) & (lift >= LEAST_LIFT)).orderBy(lift.desc(), "bucket").limit(TERMS).collect())
     term_of[[r.bucket for r in best]] = np.arange(len(best))
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
