@@ -43,10 +43,28 @@ def bind_text(text: str, params: Mapping[str, object]) -> tuple[str, dict]:
     return _PARAM.sub(scalar, text), args
 
 
+_NEGATION = re.compile(r"\bnot\s*(?=\()", re.IGNORECASE)
+
+
+def plain_negations(text: str) -> str:
+    """Wrap what each ``not (...)`` negates, so that a comparison with null inside it is false before it is negated."""
+    m = _NEGATION.search(text)
+    if not m:
+        return text
+    depth, end, quoted = 0, m.end(), False
+    while end < len(text):
+        quoted ^= text[end] == "'"
+        depth += 0 if quoted else {"(": 1, ")": -1}.get(text[end], 0)
+        end += 1
+        if depth == 0:
+            break
+    return f"{text[:m.start()]}NOT COALESCE({plain_negations(text[m.end():end])}, FALSE){plain_negations(text[end:])}"
+
+
 def filter_text(spark: SparkSession, df: DataFrame, condition: str, params: Mapping[str, object]) -> DataFrame:
     """Rows for which the condition is true; a comparison with null counts as false."""
     text, args = bind_text(condition, params)
-    return spark.sql(f"SELECT * FROM {{df}} WHERE COALESCE(({text}), FALSE)", args=args, df=df)
+    return spark.sql(f"SELECT * FROM {{df}} WHERE COALESCE(({plain_negations(text)}), FALSE)", args=args, df=df)
 
 
 def derive_columns(spark: SparkSession, df: DataFrame, assignments: Sequence[str],

@@ -7,7 +7,7 @@ construction (one row of statistics, a key list); none needs rows in order.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -237,3 +237,18 @@ def group_members(df: DataFrame, by: Sequence[str], key: str, long: bool = False
         sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("group_size"))
         return df.select(*by, key).join(sizes, list(by))
     return df.groupBy(*by).agg(F.sort_array(F.collect_list(key)).alias("members"))
+
+
+def map_values(column: Column, mapping: Mapping[object, object]) -> Column:
+    """The value that ``mapping`` gives for each value of a column; null for a value it lacks and for null."""
+    pairs = [F.lit(x) for pair in mapping.items() for x in pair]
+    return F.try_element_at(F.create_map(*pairs), column) if pairs else F.lit(None)
+
+
+def replace_values(column: Column, values: Mapping[object, object] | None = None, patterns: Mapping[str, str] | None = None) -> Column:
+    """A column with whole values replaced by ``values``, then parts of its text by ``patterns`` (regular expressions) in order."""
+    if values:
+        column = F.coalesce(map_values(column, values), column)
+    for pattern, text in (patterns or {}).items():
+        column = F.regexp_replace(column, pattern, text)
+    return column

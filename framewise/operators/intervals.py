@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framewise.functions.datetimes import US_PER_DAY, to_micros
-from framewise.session import maybe_broadcast
 
 
 def contains(left: Column, right: Column, closed: Column, x: Column) -> Column:
@@ -32,7 +31,7 @@ def points_in_intervals(points: DataFrame, point_col: str, intervals: DataFrame,
                              F.floor(to_micros("right") / b).cast("long"))).alias("_bkt"))
     pts = points.withColumn("_bkt", F.floor(to_micros(point_col) / b).cast("long"))
     cond = (pts["_bkt"] == iv["_bkt"]) & contains(iv["_l"], iv["_r"], iv["_c"], pts[point_col])
-    return pts.join(maybe_broadcast(iv), cond, "left").drop("_bkt", "_l", "_r", "_c")
+    return pts.join(iv, cond, "left").drop("_bkt", "_l", "_r", "_c")
 
 
 def interval_length_us(left: Column, right: Column) -> Column:

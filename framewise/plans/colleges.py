@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from framewise.operators import stats
 from framewise.operators.scan import global_positions
-from framewise.session import maybe_broadcast, new_work_dir
+from framewise.session import new_work_dir
 from framewise.sources.tables import read_table
 
 # The nine student-group share columns, in their listed order.
@@ -71,7 +71,7 @@ def college_max_deviation(spark: SparkSession, base: str) -> DataFrame:
     s = long.groupBy("stabbr", "column_name").agg(F.avg("x").alias("_m"), F.stddev_samp("x").alias("_sd"),
                                                   F.count(F.lit(1)).alias("n_values")) \
         .where((F.col("n_values") >= 2) & (F.col("_sd") > 0))
-    j = long.join(maybe_broadcast(s), ["stabbr", "column_name"])
+    j = long.join(s, ["stabbr", "column_name"])
     z = F.abs(F.col("x") - F.col("_m")) / F.col("_sd")
     return j.groupBy("stabbr", "column_name", "n_values").agg(
         F.max(z).alias("max_abs_z"), F.max_by("unitid", F.struct(z, -F.col("unitid"))).alias("unitid"))
@@ -133,7 +133,7 @@ def group_filter(spark: SparkSession, base: str, threshold: float = 0.5, min_ugd
     c = read_table(spark, base, "colleges", ["unitid", "stabbr", "ugds"])
     passing = c.groupBy("stabbr").agg(F.avg(F.when(F.col("ugds") >= min_ugds, 1.0).otherwise(0.0)).alias("_s")) \
         .where(F.col("_s") >= threshold).select("stabbr")
-    return c.join(maybe_broadcast(passing), "stabbr", "left_semi").select("unitid", "stabbr", "ugds")
+    return c.join(passing, "stabbr", "left_semi").select("unitid", "stabbr", "ugds")
 
 
 MELT_LONG_SQL = " UNION ALL ".join(
@@ -256,7 +256,7 @@ def zscore_minmax(spark: SparkSession, base: str, by: str | None = None,
         aggs += [F.avg(x).alias(f"_m_{x}"), F.stddev_samp(x).alias(f"_s_{x}"), F.min(x).alias(f"_lo_{x}"),
                  F.max(x).alias(f"_hi_{x}")]
     s = c.groupBy(*keys).agg(*aggs)
-    j = c.join(maybe_broadcast(s), keys) if keys else c.crossJoin(F.broadcast(s))
+    j = c.join(s, keys) if keys else c.crossJoin(F.broadcast(s))
     out = ["unitid"]
     for x in cols:
         out.append(F.when(F.col(f"_s_{x}") > 0, (F.col(x) - F.col(f"_m_{x}")) / F.col(f"_s_{x}")).alias(f"{x}_z"))
@@ -349,6 +349,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = "|", na_rep: str = "NA"
             v = F.col(name).cast("string")
         cols.append(F.coalesce(v, F.lit(na_rep)).alias(name))
     (df.select(*cols).write.mode("error").option("sep", sep).option("header", header)
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .option("compression", compression).csv(path))
 
 
@@ -358,7 +359,8 @@ def delimited_write(spark: SparkSession, base: str, out_dir: str | None = None)
     path = out_dir or new_work_dir(spark, "delimited_write")
     write_delimited(c, path)
     schema = ", ".join(f"`{f}` string" for f in c.columns)
-    back = (spark.read.option("sep", "|").option("header", True).option("nullValue", "\u0000")
+    back = (spark.read.option("sep", "|").option("header", True).option("nullValue", "\u0000").option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .schema(schema).csv(path))
     return back.select(*DELIMITED_COLUMNS)
 

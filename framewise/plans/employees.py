@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from framewise.functions.strings import title as title_case
-from framewise.session import maybe_broadcast
 from framewise.sources.tables import read_table
 
 
@@ -32,7 +31,7 @@ def box_stats(spark: SparkSession, base: str) -> DataFrame:
     q = e.groupBy("department").agg(
         F.percentile("base_salary", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
     q = q.select("department", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
-    j = e.join(maybe_broadcast(q), "department")
+    j = e.join(q, "department")
     lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     x = F.col("base_salary")
@@ -55,7 +54,7 @@ def group_mean_impute(spark: SparkSession, base: str) -> DataFrame:
     e = read_table(spark, base, "employees", ["emp_id", "department", "position_title", "base_salary"])
     g = e.groupBy("department", "position_title").agg(F.avg("base_salary").alias("_gm"))
     d = e.groupBy("department").agg(F.avg("base_salary").alias("_dm"))
-    j = e.join(maybe_broadcast(g), ["department", "position_title"]).join(maybe_broadcast(d), "department")
+    j = e.join(g, ["department", "position_title"]).join(d, "department")
     return j.select("emp_id", "department", "position_title", "base_salary",
                     F.coalesce("base_salary", "_gm", "_dm").alias("salary_filled"))
 
@@ -155,7 +154,7 @@ def change_from_first(spark: SparkSession, base: str) -> DataFrame:
         .where(F.col("base_salary").isNotNull()).withColumn("hire_year", F.year("hire_date"))
     f = e.groupBy("department", "hire_year").agg(
         F.min_by("base_salary", F.struct("hire_date", "emp_id")).alias("first_salary"))
-    j = e.join(maybe_broadcast(f), ["department", "hire_year"])
+    j = e.join(f, ["department", "hire_year"])
     return j.select("emp_id", "department", "hire_year", "first_salary",
                     (F.col("base_salary") - F.col("first_salary")).alias("abs_change"),
                     F.when(F.col("first_salary") != 0, F.col("base_salary") / F.col("first_salary") - 1)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from framewise.functions.datetimes import between_clock, to_micros
 from framewise.operators import stats
 from framewise.operators.scan import blocked_running_sum
-from framewise.session import maybe_broadcast, new_work_dir
+from framewise.session import new_work_dir
 from framewise.sources.tables import read_distinct, read_table, read_with_position
 
 # ---------------------------------------------------------------- daily carrier report
@@ -111,7 +111,8 @@ def delay_histogram(spark: SparkSession, base: str, bins: int = 30, cumulative:
     counts = staged.groupBy("_g", idx.alias("bin_no")).agg(F.count(F.lit(1)).alias("n"))
     groups = staged.select("_g").distinct()
     grid = groups.crossJoin(spark.range(bins).select(F.col("id").cast("int").alias("bin_no"))).crossJoin(F.broadcast(rng))
-    out = (grid.join(counts, ["_g", "bin_no"], "left")
+    counts = counts.toDF("_counted", "_bin", "n")
+    out = (grid.join(counts, F.col("_g").eqNullSafe(F.col("_counted")) & (F.col("bin_no") == F.col("_bin")), "left")
                .select(F.col("_g").alias("airline"), "bin_no",
                        (lo + F.col("bin_no").cast("double") * step).alias("lower"),
                        F.when(F.col("bin_no") == bins - 1, hi)
@@ -164,14 +165,14 @@ def outlier_rows(spark: SparkSession, base: str, rule: str = "iqr", z_limit: flo
         q = f.groupBy(*keys).agg(F.percentile("air_time", F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
         q1, q3 = F.col("_q")[0], F.col("_q")[1]
         th = q.select(*keys, (q1 - 1.5 * (q3 - q1)).alias("low_bound"), (q3 + 1.5 * (q3 - q1)).alias("high_bound"))
-        joined = f.join(maybe_broadcast(th), keys)
+        joined = f.join(th, keys)
         out = joined.where((F.col("air_time") < F.col("low_bound")) | (F.col("air_time") > F.col("high_bound")))
     elif rule == "z":
         f = f.withColumn("_bin", F.floor(F.col("dist") / F.lit(bin_miles)).cast("long"))
         th = f.groupBy("_bin").agg(F.avg("air_time").alias("_m"), F.stddev_samp("air_time").alias("_sd"))
         th = th.select("_bin", (F.col("_m") - z_limit * F.col("_sd")).alias("low_bound"),
                        (F.col("_m") + z_limit * F.col("_sd")).alias("high_bound"), "_m", "_sd")
-        joined = f.join(maybe_broadcast(th), "_bin")
+        joined = f.join(th, "_bin")
         out = joined.where((F.col("_sd") > 0) & (F.abs(F.col("air_time") - F.col("_m")) / F.col("_sd") > z_limit))
     else:
         raise ValueError(f"unknown rule {rule!r}")
@@ -217,7 +218,7 @@ def group_zscore(spark: SparkSession, base: str) -> DataFrame:
     f = read_distinct(spark, base, "flights", ["flight_id", "airline", "month", "arr_delay"])
     g = f.groupBy("airline", "month").agg(F.avg("arr_delay").alias("group_mean"),
                                           F.stddev_samp("arr_delay").alias("_sd"))
-    j = f.join(maybe_broadcast(g), ["airline", "month"])
+    j = f.join(g, ["airline", "month"])
     z = F.when((F.col("_sd") > 0) & F.col("arr_delay").isNotNull(),
                (F.col("arr_delay") - F.col("group_mean")) / F.col("_sd"))
     return j.select("flight_id", "airline", "month", "arr_delay", "group_mean", z.alias("z"))
@@ -398,10 +399,10 @@ PIVOT_TABLE_AGG_SQL = (
 )
 
 
-def transpose_summary(spark: SparkSession, base: str, max_columns: int = 1000) -> DataFrame:
+def transpose_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per-airline statistics with the axes swapped: statistics as rows, airlines as columns.
 
-    The per-airline aggregate is small; only its airline codes (capped) are read on the
+    The per-airline aggregate is small; only its airline codes are read on the
     driver to fix the column list, and the swap itself is an unpivot and a pivot.
     """
     f = read_distinct(spark, base, "flights", ["airline", "arr_delay", "cancelled"])
@@ -409,9 +410,7 @@ def transpose_summary(spark: SparkSession, base: str, max_columns: int = 1000) -
         F.count(F.lit(1)).cast("double").alias("n_flights"),
         F.avg("arr_delay").alias("mean_arr_delay"),
         F.avg(F.col("cancelled").cast("double")).alias("cancel_rate"))
-    codes = [r[0] for r in per.select("airline").orderBy("airline").limit(max_columns + 1).collect()]
-    if len(codes) > max_columns:
-        raise ValueError(f"more than {max_columns} airlines; too wide to transpose")
+    codes = [r[0] for r in per.select("airline").orderBy("airline").collect()]
     names = ["n_flights", "mean_arr_delay", "cancel_rate"]
     long = per.unpivot("airline", names, "statistic", "value")
     wide = long.groupBy("statistic").pivot("airline", codes).agg(F.first("value"))
@@ -470,8 +469,6 @@ def flight_airport_outer(spark: SparkSession, base: str, how: str = "left") -> D
     """Flights joined to their origin airport with a chosen join type; repeated rows stay."""
     f = read_table(spark, base, "flights", ["flight_id", "org_air"])
     a = read_table(spark, base, "airports", ["airport_code", "airport_name", "region_code"])
-    if how in ("inner", "left"):
-        a = maybe_broadcast(a)
     j = f.join(a, f.org_air == a.airport_code, how)
     return j.select("flight_id", "org_air", "airport_code", "airport_name", "region_code")
 
@@ -552,20 +549,21 @@ def sample_rows(spark: SparkSession, base: str, frac: float | None = 0.01, n: in
     if n is None:
         if not replace:
             return f.where(_uniform(seed, F.col("_pos")) < F.lit(frac)).select("flight_id", "org_air")
-        # Poisson(frac) copies per row by inverting the CDF on one uniform draw.
-        u = _uniform(seed, F.col("_pos"))
+        # Poisson(frac) copies per row: a sum of draws of a small mean, each by inverting the CDF.
+        draws = max(1, math.ceil(frac / 4))
         terms = []
-        p = math.exp(-frac)
-        cum = p
-        k = 0
-        while cum < 1 - 1e-15 and k < 50:
+        p = cum = math.exp(-frac / draws)
+        while p > 1e-17:
             terms.append(cum)
-            k += 1
-            p = p * frac / k
+            p = p * (frac / draws) / len(terms)
             cum += p
         count = F.lit(0)
-        for t in terms:
-            count = count + F.when(u >= F.lit(t), 1).otherwise(0)
+        for i in range(draws):
+            u = _uniform(seed + i, F.col("_pos"))
+            copies = F.when(u < terms[0], 0)
+            for k, t in enumerate(terms[1:], 1):
+                copies = copies.when(u < t, k)
+            count = count + copies.otherwise(len(terms))
         return (f.withColumn("_k", count).where(F.col("_k") > 0)
                  .select("flight_id", "org_air", F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("_c"))
                  .drop("_c"))
@@ -648,7 +646,7 @@ def zone_localize(spark: SparkSession, base: str, ambiguous: str = "earliest",
 
     f = read_table(spark, base, "flights", ["flight_id", "sched_dep", "org_air"])
     a = read_table(spark, base, "airports", ["airport_code", "time_zone"])
-    j = f.join(maybe_broadcast(a), f.org_air == a.airport_code)
+    j = f.join(a, f.org_air == a.airport_code)
     z = localize_to_utc(j, "sched_dep", "time_zone", ambiguous, nonexistent, "sched_dep_utc")
     return z.select("flight_id", "sched_dep", "time_zone", "sched_dep_utc", "is_ambiguous", "is_nonexistent")
 
@@ -713,7 +711,7 @@ def arrival_local_times(spark: SparkSession, base: str, step_minutes: int = 15)
 
     f = read_distinct(spark, base, "flights", ["flight_id", "sched_dep", "org_air", "dest_air", "dep_delay",
                                                   "air_time"])
-    a = maybe_broadcast(read_table(spark, base, "airports", ["airport_code", "time_zone"]))
+    a = read_table(spark, base, "airports", ["airport_code", "time_zone"])
     j = (f.join(a.select(F.col("airport_code").alias("org_air"), F.col("time_zone").alias("org_tz")), "org_air")
           .join(a.select(F.col("airport_code").alias("dest_air"), F.col("time_zone").alias("dest_tz")), "dest_air"))
     z = localize_to_utc(j, "sched_dep", "org_tz", out="sched_dep_utc")
@@ -753,14 +751,14 @@ def delay_clock_parts(spark: SparkSession, base: str, lower: float = -15.0, uppe
 def delay_propagation(spark: SparkSession, base: str) -> DataFrame:
     """Per aircraft and day, how much of each leg's departure delay comes from the previous leg.
 
-    Legs that flew (not cancelled) with a known tail number are ordered by their UTC
+    Legs that flew (not cancelled) are ordered by their UTC
     departure within (tail number, local departure day). The previous leg's arrival is its
     UTC departure plus departure delay and air time; ``turn_minutes`` is the time from that
     arrival to this leg's scheduled departure (negative when the aircraft arrived late).
     The carried delay is the lateness of the aircraft, no more than this leg's own delay;
     the rest is ``own_delay``. A day's first leg carries nothing; a leg after a diverted
-    one (no air time) has an unknown carry. Rows without a tail number are left out, as
-    they cannot be chained and would otherwise form one huge group.
+    one (no air time) has an unknown carry. A leg without a tail number can't be chained:
+    it keeps its row, with its place, previous leg and carry unknown.
 
     Each (tail, day) holds a handful of legs, so the ordered window is small and even; the
     airport zones are a broadcast of the fixed dimension.
@@ -770,8 +768,10 @@ def delay_propagation(spark: SparkSession, base: str) -> DataFrame:
 
     f = (read_distinct(spark, base, "flights", ["flight_id", "tail_number", "sched_dep", "org_air", "dep_delay",
                                                   "air_time", "cancelled"])
-         .where(F.col("tail_number").isNotNull() & (F.col("cancelled") == 0)))
-    a = maybe_broadcast(read_table(spark, base, "airports", ["airport_code", "time_zone"]))
+         .where(F.col("cancelled") == 0))
+    unchained = f.where(F.col("tail_number").isNull())
+    f = f.where(F.col("tail_number").isNotNull())
+    a = read_table(spark, base, "airports", ["airport_code", "time_zone"])
     j = f.join(a.select(F.col("airport_code").alias("org_air"), F.col("time_zone").alias("org_tz")), "org_air")
     z = localize_to_utc(j, "sched_dep", "org_tz", out="sched_dep_utc")
     dep_us = to_micros("sched_dep_utc")
@@ -786,5 +786,31 @@ def delay_propagation(spark: SparkSession, base: str) -> DataFrame:
     carried = (F.when(F.col("prev_flight_id").isNull(), F.lit(0.0))
                 .otherwise(F.least(lateness, F.greatest(F.col("dep_delay"), F.lit(0.0)))))
     z = z.withColumn("turn_minutes", turn).withColumn("carried_delay", carried)
-    return z.select("flight_id", "tail_number", "leg_no", "prev_flight_id", "turn_minutes", "carried_delay",
-                    (F.col("dep_delay") - F.col("carried_delay")).alias("own_delay"))
+    chained = z.select("flight_id", "tail_number", "leg_no", "prev_flight_id", "turn_minutes", "carried_delay",
+                       (F.col("dep_delay") - F.col("carried_delay")).alias("own_delay"))
+    return chained.unionByName(unchained.select("flight_id", "tail_number"), allowMissingColumns=True)
+
+
+FEED_RESTATEMENT_SQL = """
+WITH f AS (SELECT airline, CAST(DATE_TRUNC('month', sched_dep) AS DATE) AS month_start, cancelled, loaded_at,
+                  CASE WHEN NOT ISNAN(arr_delay) THEN arr_delay END AS delay,
+                  COALESCE(loaded_at < DATE_TRUNC('month', sched_dep) + INTERVAL 1 MONTH + INTERVAL 2 DAY, FALSE) AS early
+           FROM (SELECT DISTINCT * FROM flights))
+SELECT airline, month_start, COUNT(*) FILTER (early) AS n_first, COUNT(*) AS n_final,
+       AVG(CAST(cancelled = 1 AS INTEGER)) FILTER (early) AS cancelled_first, AVG(CAST(cancelled = 1 AS INTEGER)) AS cancelled_final,
+       AVG(delay) FILTER (early) AS delay_first, AVG(delay) AS delay_final, MAX(loaded_at) AS complete_at
+FROM f GROUP BY ALL
+"""
+
+
+def feed_restatement(spark: SparkSession, base: str, grace_days: int = 2) -> DataFrame:
+    """Per airline and month, its flight figures as first reported after the month's end and with all late rows."""
+    f = read_distinct(spark, base, "flights", ["flight_id", "airline", "sched_dep", "cancelled", "arr_delay", "loaded_at"])
+    month = F.trunc(F.to_date("sched_dep"), "month")
+    early = F.col("loaded_at") < F.date_add(F.add_months(month, 1), grace_days).cast("timestamp_ntz")
+    delay = F.when(~F.isnan("arr_delay"), F.col("arr_delay"))
+    cancelled = F.when(F.col("cancelled") == 1, 1.0).when(F.col("cancelled").isNotNull(), 0.0)
+    return f.groupBy("airline", month.alias("month_start")).agg(
+        F.count(F.when(early, 1)).alias("n_first"), F.count(F.lit(1)).alias("n_final"),
+        F.avg(F.when(early, cancelled)).alias("cancelled_first"), F.avg(cancelled).alias("cancelled_final"),
+        F.avg(F.when(early, delay)).alias("delay_first"), F.avg(delay).alias("delay_final"), F.max("loaded_at").alias("complete_at"))

@@ -12,7 +12,7 @@ from framewise.functions.datetimes import (US_PER_DAY, US_PER_HOUR, US_PER_MINUT
                                            from_micros, iso_duration, month_name, to_micros)
 from framewise.functions.offsets import add_business_days, add_business_hours, anchor_pair, weekday_date
 from framewise.operators.windows import UNBOUNDED
-from framewise.session import maybe_broadcast, new_work_dir
+from framewise.session import new_work_dir
 from framewise.sources.tables import read_distinct, read_table
 
 DEDUPED = "(SELECT DISTINCT * FROM incidents)"
@@ -66,7 +66,7 @@ def time_slice_select(spark: SparkSession, base: str, start: str = "2016", end:
     inc = read_table(spark, base, "incidents", ["incident_id", "reported_date", "district_id"])
     if first_days is not None:
         firsts = inc.groupBy("district_id").agg(F.min("reported_date").alias("_first"))
-        inc = inc.join(maybe_broadcast(firsts), "district_id").where(
+        inc = inc.join(firsts, "district_id").where(
             to_micros("reported_date") - to_micros("_first") <= F.lit(int(first_days * US_PER_DAY)))
     return (inc.where((F.col("reported_date") >= _ntz(lo)) & (F.col("reported_date") < _ntz(hi)))
                .select("incident_id", "reported_date", "district_id"))
@@ -334,13 +334,11 @@ def incident_year_weekday_counts(spark: SparkSession, base: str, category: str |
 
 # ---------------------------------------------------------------- reshaping and frequencies
 
-def unstack_keys(spark: SparkSession, base: str, fill_value: int | None = None, max_columns: int = 500) -> DataFrame:
+def unstack_keys(spark: SparkSession, base: str, fill_value: int | None = None) -> DataFrame:
     """Counts per reported year with one column per category (sorted, '-' written as '_')."""
     inc = read_distinct(spark, base, "incidents", ["reported_date", "offense_category_id"])
     c = inc.select(F.year("reported_date").alias("year"), _category().alias("category"))
-    cats = [r[0] for r in c.select("category").distinct().orderBy("category").limit(max_columns + 1).collect()]
-    if len(cats) > max_columns:
-        raise ValueError(f"more than {max_columns} categories; too wide to unstack")
+    cats = [r[0] for r in c.select("category").distinct().orderBy("category").collect()]
     aggs = []
     for cat in cats:
         n = F.count(F.when(F.col("category") == F.lit(cat), 1))

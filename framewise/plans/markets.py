@@ -16,7 +16,6 @@ from framewise.operators import stats
 from framewise.operators.asof import asof_join
 from framewise.operators.scan import blocked_ffill, blocked_running_sums
 from framewise.operators.windows import UNBOUNDED, ordered, rolling, with_ewm_mean, ewm_alpha
-from framewise.session import maybe_broadcast
 from framewise.sources.tables import read_distinct, read_table
 
 # ---------------------------------------------------------------- as-of matching
@@ -121,7 +120,7 @@ def semi_anti_filter(spark: SparkSession, base: str, mode: str = "semi") -> Data
                .where(F.col("ask").isNotNull() & (F.col("ask") < F.col("bid")))
                .select("ticker").distinct())
     how = {"semi": "left_semi", "anti": "left_anti"}[mode]
-    return trades.join(maybe_broadcast(crossed), "ticker", how).select("trade_id", "ticker", "price")
+    return trades.join(crossed, "ticker", how).select("trade_id", "ticker", "price")
 
 
 # ---------------------------------------------------------------- stacking and key sets
@@ -183,18 +182,15 @@ def head_tail_rows(spark: SparkSession, base: str, n: int = 5, end: str = "head"
     return d.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 
 
-def pivot_wide(spark: SparkSession, base: str, tickers: list[str] | None = None,
-               max_columns: int = 2000) -> DataFrame:
+def pivot_wide(spark: SparkSession, base: str, tickers: list[str] | None = None) -> DataFrame:
     """Daily closes long to wide: one row per date, one column per ticker; a duplicate cell fails.
 
-    The ticker list (sorted, capped) is either given or read from a small distinct pass. The
+    The sorted ticker list is either given or read from a small distinct pass. The
     pivot is one conditional aggregate per date; a cell with two rows raises an error.
     """
     d = read_table(spark, base, "daily_prices", ["ticker", "price_date", "close"])
     if tickers is None:
-        tickers = [r[0] for r in d.select("ticker").distinct().orderBy("ticker").limit(max_columns + 1).collect()]
-        if len(tickers) > max_columns:
-            raise ValueError(f"more than {max_columns} tickers; pass the list to pivot")
+        tickers = [r[0] for r in d.select("ticker").distinct().orderBy("ticker").collect()]
     aggs = []
     for t in tickers:
         hit = F.col("ticker") == F.lit(t)
@@ -266,7 +262,7 @@ def return_normality(spark: SparkSession, base: str) -> DataFrame:
         .where(F.col("ret").isNotNull())
     s = r.groupBy("ticker").agg(F.avg("ret").alias("_m"), F.stddev_samp("ret").alias("_sd"),
                                 F.count("ret").alias("n_returns")).where(F.col("n_returns") >= 2)
-    j = r.join(maybe_broadcast(s), "ticker")
+    j = r.join(s, "ticker")
     dev = F.abs(F.col("ret") - F.col("_m"))
     return j.groupBy("ticker", "n_returns").agg(
         *[F.avg(F.when(dev < k * F.col("_sd"), 1.0).otherwise(0.0)).alias(f"within_{k}") for k in (1, 2, 3)])
@@ -369,7 +365,7 @@ def rolling_correlation(spark: SparkSession, base: str, n: int = 60, reference:
     """
     r = _with_returns(read_table(spark, base, "daily_prices", ["ticker", "price_date", "close"]))
     ref = r.where(F.col("ticker") == reference).select("price_date", F.col("ret").alias("_rb"))
-    j = r.join(maybe_broadcast(ref), "price_date")
+    j = r.join(ref, "price_date")
     w = ordered("ticker", "price_date").rowsBetween(-(n - 1), 0)
     pairs = F.count(F.when(F.col("ret").isNotNull() & F.col("_rb").isNotNull(), 1)).over(w)
     ok = pairs >= n
@@ -467,18 +463,16 @@ def rolling_duration_stats(spark: SparkSession, base: str, window_seconds: int =
     """Per ticker, trade count, volume and mean price over the trailing window (t - w, t].
 
     Trades are partitioned by (ticker, hour block). Each block also receives, as halo rows,
-    the trades of the previous block that fall within one window of its start; the range
+    the trades of earlier blocks that fall within one window of its start; the range
     frame then sees every trade it needs, and only the block's own rows are kept.
     """
     t = read_table(spark, base, "trades", ["trade_id", "ticker", "trade_time", "price", "quantity"])
     w_us, b_us = window_seconds * 1_000_000, block_seconds * 1_000_000
-    if w_us > b_us:
-        raise ValueError("the window must not be longer than a block")
     us = to_micros("trade_time")
     home = F.floor(us / F.lit(b_us)).cast("long")
-    in_halo = us >= (home + 1) * F.lit(b_us) - F.lit(w_us) + 1
+    last = F.floor((us + F.lit(w_us - 1)) / F.lit(b_us)).cast("long")
     staged = t.withColumn("_us", us).withColumn("_home", home).withColumn(
-        "_blk", F.explode(F.when(in_halo, F.array(home, home + 1)).otherwise(F.array(home))))
+        "_blk", F.explode(F.sequence(home, last)))
     w = Window.partitionBy("ticker", "_blk").orderBy("_us").rangeBetween(-(w_us - 1), 0)
     out = staged.select("trade_id", "ticker", "trade_time", "_blk", "_home",
                         F.count(F.lit(1)).over(w).alias("n_trades"),
@@ -649,7 +643,7 @@ def trade_close_positions(spark: SparkSession, base: str) -> DataFrame:
     # instead of a second range pass.
     equal = closes.where(F.col("price").isNotNull()).groupBy("ticker", "price").agg(F.count(F.lit(1)).alias("_eq"))
     counts = closes.where(F.col("price").isNotNull()).groupBy("ticker").agg(F.count(F.lit(1)).alias("n_closes"))
-    j = left.join(equal, ["ticker", "price"], "left").join(maybe_broadcast(counts), "ticker", "left")
+    j = left.join(equal, ["ticker", "price"], "left").join(counts, "ticker", "left")
     return j.select("trade_id", "ticker", "price", "closes_below",
                     (F.col("closes_below") + F.coalesce(F.col("_eq"), F.lit(0))).alias("closes_at_or_below"),
                     F.coalesce(F.col("n_closes"), F.lit(0)).alias("n_closes"))

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from framewise.operators import stats
+from framewise.operators.frames import map_values, replace_values
 from framewise.operators.scan import global_positions
 from framewise.operators.windows import UNBOUNDED
-from framewise.session import maybe_broadcast, new_work_dir
+from framewise.session import new_work_dir
 from framewise.sources.tables import read_distinct, read_table
 
 DEDUPED = "(SELECT DISTINCT * FROM movies)"
@@ -43,7 +44,7 @@ def category_codes(spark: SparkSession, base: str, sort: bool = True) -> DataFra
         F.min("movie_id").alias("_first"))
     order = [F.col("content_rating").asc()] if sort else [F.col("_first").asc(), F.col("content_rating").asc()]
     coded = global_positions(values, order, "_code").select("content_rating", F.col("_code").cast("int").alias("code"))
-    j = m.join(maybe_broadcast(coded), "content_rating", "left")
+    j = m.join(coded, "content_rating", "left")
     return j.select("movie_id", "content_rating", F.coalesce("code", F.lit(-1)).alias("code"))
 
 
@@ -52,16 +53,14 @@ def _indicator_name(tag: str) -> str:
     return "genre_" + re.sub(r"[^0-9a-z]", "_", tag.lower())
 
 
-def indicator_columns(spark: SparkSession, base: str, max_columns: int = 1000) -> DataFrame:
+def indicator_columns(spark: SparkSession, base: str) -> DataFrame:
     """One 0/1 column per distinct genre tag (sorted), one row per film.
 
-    The tag list comes from a small distinct pass (capped); each column is an
+    The tag list comes from a small distinct pass; each column is an
     ``array_contains`` test on the film's own tag list, so no pivot shuffle is needed.
     """
     m = read_distinct(spark, base, "movies", ["movie_id", "genres"]).select("movie_id", _tags("genres").alias("_t"))
-    tags = [r[0] for r in m.select(F.explode("_t").alias("t")).distinct().orderBy("t").limit(max_columns + 1).collect()]
-    if len(tags) > max_columns:
-        raise ValueError(f"more than {max_columns} tags; too wide for indicator columns")
+    tags = [r[0] for r in m.select(F.explode("_t").alias("t")).distinct().orderBy("t").collect()]
     cols = [F.coalesce(F.array_contains("_t", t).cast("int"), F.lit(0)).alias(_indicator_name(t)) for t in tags]
     return m.select("movie_id", *cols)
 
@@ -379,7 +378,7 @@ def value_ranks(spark: SparkSession, base: str, method: str = "average", ascendi
         F.coalesce(F.sum("_k").over(running.rowsBetween(UNBOUNDED, -1)), F.lit(0)).alias("_before"),
         F.row_number().over(running).alias("_dense"),
         F.sum("_k").over(by_year).alias("_n"), F.count(F.lit(1)).over(by_year).alias("_nd"))
-    j = m.join(maybe_broadcast(counts), m.title_year.eqNullSafe(F.col("_y")) & (x == F.col("_s")), "left")
+    j = m.join(counts, m.title_year.eqNullSafe(F.col("_y")) & (x == F.col("_s")), "left")
     before, k = F.col("_before"), F.col("_k")
     if method == "min":
         r = before + 1
@@ -397,3 +396,37 @@ def value_ranks(spark: SparkSession, base: str, method: str = "average", ascendi
     if pct:
         r = r / (F.col("_nd") if method == "dense" else F.col("_n"))
     return j.select("movie_id", "title_year", "imdb_score", r.alias("rank"))
+
+
+CERTIFICATE_MIX_SQL = """
+WITH m AS (SELECT CAST(FLOOR(title_year / 10) * 10 AS INTEGER) AS decade, UPPER(TRIM(content_rating)) AS r
+           FROM (SELECT DISTINCT * FROM movies) WHERE title_year IS NOT NULL),
+f AS (SELECT decade, CASE r WHEN 'X' THEN 'NC-17' WHEN 'TV-14' THEN 'PG-13' ELSE r END AS certificate FROM m),
+s AS (SELECT * FROM (VALUES ('G', 1), ('PG', 2), ('PG-13', 3), ('R', 4), ('NC-17', 5)) t(certificate, level)),
+n AS (SELECT d.decade, s.certificate, s.level,
+             (SELECT COUNT(*) FROM f WHERE f.decade = d.decade AND f.certificate = s.certificate) AS n_films,
+             (SELECT COUNT(*) FROM f WHERE f.decade = d.decade AND COALESCE(f.certificate NOT IN (SELECT certificate FROM s), TRUE)) AS n_off_scale
+      FROM (SELECT DISTINCT decade FROM f) d CROSS JOIN s)
+SELECT decade, certificate, level, n_films, n_films / NULLIF(SUM(n_films) OVER (PARTITION BY decade), 0) AS share,
+       SUM(n_films) OVER (PARTITION BY decade ORDER BY level) / NULLIF(SUM(n_films) OVER (PARTITION BY decade), 0) AS share_up_to, n_off_scale
+FROM n
+"""
+
+#: Age certificates, mildest first, and old names of some.
+CERTIFICATES = ("G", "PG", "PG-13", "R", "NC-17")
+RENAMED_CERTIFICATES = {"X": "NC-17", "TV-14": "PG-13"}
+
+
+def certificate_mix(spark: SparkSession, base: str, renamed: dict[str, str] = RENAMED_CERTIFICATES) -> DataFrame:
+    """Per decade, films by age certificate on an ordered scale, with running shares and empty levels shown."""
+    m = read_distinct(spark, base, "movies", ["movie_id", "title_year", "content_rating"]).where(F.col("title_year").isNotNull())
+    rating = replace_values(F.upper(F.trim("content_rating")), {k.upper(): v for k, v in renamed.items()})
+    level = F.coalesce(map_values(rating, {c: i + 1 for i, c in enumerate(CERTIFICATES)}), F.lit(0))
+    decade = (F.floor(F.col("title_year") / 10) * 10).cast("int")
+    counts = m.groupBy(decade.alias("decade")).agg(*[F.count(F.when(level == i, 1)).alias(f"n{i}") for i in range(len(CERTIFICATES) + 1)])
+    n = [F.col(f"n{i}") for i in range(len(CERTIFICATES) + 1)]
+    total = F.nullif(sum(n[2:], n[1]), F.lit(0))
+    rows = [F.struct(F.lit(c).alias("certificate"), F.lit(i).alias("level"), n[i].alias("n_films"), (n[i] / total).alias("share"),
+                     (sum(n[2:i + 1], n[1]) / total).alias("share_up_to")) for i, c in enumerate(CERTIFICATES, 1)]
+    return counts.select("decade", n[0].alias("n_off_scale"), F.inline(F.array(*rows))).select(
+        "decade", "certificate", "level", "n_films", "share", "share_up_to", "n_off_scale")

@@ -14,7 +14,6 @@ from framewise.operators.windows import (UNBOUNDED, as_missing, fill_directional
                                          reversed_order,
                                          rolling_weighted_mean, weighted_window)
 from framewise.operators.windows import group_first_last as first_last_per_group
-from framewise.session import maybe_broadcast
 from framewise.sources.tables import read_distinct
 
 ORDER = ["reading_time", "reading_id"]
@@ -108,7 +107,7 @@ def sensor_outage_report(spark: SparkSession, base: str, factor: float = 3.0) ->
         F.count(F.lit(1)).alias("k"))
     modes = counts.groupBy("sensor_id").agg(
         F.max_by("gap", F.struct(F.col("k"), -F.col("gap"))).alias("modal_gap_seconds"))
-    j = gaps.join(maybe_broadcast(modes), "sensor_id")
+    j = gaps.join(modes, "sensor_id")
     return (j.where(F.col("length_seconds") > F.lit(factor) * F.col("modal_gap_seconds"))
              .select("sensor_id", "outage_start", "outage_end", "length_seconds", "modal_gap_seconds",
                      (F.round(F.col("length_seconds") / F.col("modal_gap_seconds")).cast("long") - 1)
@@ -270,7 +269,7 @@ def autocorrelation(spark: SparkSession, base: str, k: int = AUTOCORRELATION_K)
     """
     r = _readings(spark, base).where(F.col("reading_value").isNotNull())
     s = r.groupBy("sensor_id").agg(F.avg("reading_value").alias("_m"), F.count(F.lit(1)).alias("_n"))
-    c = r.join(maybe_broadcast(s), "sensor_id").withColumn("_d", F.col("reading_value") - F.col("_m"))
+    c = r.join(s, "sensor_id").withColumn("_d", F.col("reading_value") - F.col("_m"))
     w = ordered("sensor_id", ORDER)
     leads = [F.lead("_d", lag).over(w) for lag in range(1, k + 1)]
     prods = c.select("sensor_id", "_n", "_d", *[(F.col("_d") * ld).alias(f"_p{i + 1}") for i, ld in enumerate(leads)])
@@ -427,7 +426,7 @@ def resample_fixed_bins(spark: SparkSession, base: str, every: int = 1, unit: st
     r = _readings(spark, base, ("reading_id", "sensor_id", "reading_time", "reading_value"))
     us = to_micros("reading_time")
     first = r.groupBy("sensor_id").agg(F.min(us).alias("_first"))
-    r = r.join(maybe_broadcast(first), "sensor_id").withColumn(
+    r = r.join(first, "sensor_id").withColumn(
         "_origin", F.floor(F.col("_first") / F.lit(unit_us)).cast("long") * F.lit(unit_us))
     r = r.withColumn("_bin", F.floor((us - F.col("_origin")) / F.lit(step)).cast("long"))
     agg = r.groupBy("sensor_id", "_origin", "_bin").agg(

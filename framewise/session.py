@@ -1,4 +1,4 @@
-"""Session helpers: shared work folders and size-checked broadcasts."""
+"""Shared work folders of a session."""
 
 from __future__ import annotations
 
@@ -6,11 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest side, in rows, that a join may broadcast after counting it.
-BROADCAST_ROW_LIMIT = 2_000_000
+from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -38,12 +34,3 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
         base = os.path.abspath(base)
         os.makedirs(base, exist_ok=True)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it small; otherwise leave the join to a shuffle.
-
-    The count runs one cheap job over an aggregated or dimension side. Callers pass only
-    sides that are already reduced (a key set, a one-row statistic, a per-group table).
-    """
-    return F.broadcast(df) if df.count() <= limit else df

@@ -16,42 +16,52 @@ CELL_SCHEMA = "page_id long, table_no int, row_no int, col_no int, is_header boo
 
 
 class _CellParser(HTMLParser):
-    """Collect (table, row, column, header, text) for every th/td cell, tables numbered in document order."""
+    """Collect (table, row, column, header, text) for every th/td cell, tables numbered in document order.
+
+    A cell ends at its end tag or, without one, at the next cell, row or end of its table. A
+    table inside a cell has cells of its own; their text is not repeated in the outer cell.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.cells: list[tuple[int, int, int, bool, str]] = []
-        self._tables: list[list[int]] = []  # per open table: [table_no, row_no, col_no]
+        self._tables: list[dict] = []
         self._next_table = 0
-        self._cell: list[str] | None = None
-        self._cell_is_header = False
+
+    def _end_cell(self):
+        t = self._tables[-1]
+        if t["text"] is not None:
+            self.cells.append((t["no"], t["row"], t["col"], t["header"], " ".join("".join(t["text"]).split())))
+            t["text"] = None
 
     def handle_starttag(self, tag, attrs):
         if tag == "table":
-            self._tables.append([self._next_table, -1, -1])
+            self._tables.append({"no": self._next_table, "row": -1, "col": -1, "header": False, "text": None})
             self._next_table += 1
-        elif tag == "tr" and self._tables:
-            self._tables[-1][1] += 1
-            self._tables[-1][2] = -1
-        elif tag in ("td", "th") and self._tables:
-            if self._tables[-1][1] < 0:
-                self._tables[-1][1] = 0
-            self._tables[-1][2] += 1
-            self._cell = []
-            self._cell_is_header = tag == "th"
+        elif tag in ("tr", "td", "th") and self._tables:
+            self._end_cell()
+            t = self._tables[-1]
+            if tag == "tr":
+                t["row"], t["col"] = t["row"] + 1, -1
+            else:
+                t["row"], t["col"] = max(t["row"], 0), t["col"] + 1
+                t["header"], t["text"] = tag == "th", []
 
     def handle_endtag(self, tag):
-        if tag in ("td", "th") and self._cell is not None and self._tables:
-            t = self._tables[-1]
-            text = " ".join("".join(self._cell).split())
-            self.cells.append((t[0], t[1], t[2], self._cell_is_header, text))
-            self._cell = None
-        elif tag == "table" and self._tables:
-            self._tables.pop()
+        if tag in ("td", "th", "tr", "table") and self._tables:
+            self._end_cell()
+            if tag == "table":
+                self._tables.pop()
 
     def handle_data(self, data):
-        if self._cell is not None:
-            self._cell.append(data)
+        if self._tables and self._tables[-1]["text"] is not None:
+            self._tables[-1]["text"].append(data)
+
+    def close(self):
+        super().close()
+        while self._tables:
+            self._end_cell()
+            self._tables.pop()
 
 
 def page_cells(page_id: int, html: str | None) -> list[tuple]:
@@ -61,7 +71,7 @@ def page_cells(page_id: int, html: str | None) -> list[tuple]:
     p = _CellParser()
     p.feed(html)
     p.close()
-    return [(page_id, *c) for c in p.cells]
+    return [(page_id, *c) for c in sorted(p.cells)]
 
 
 def table_cells(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:

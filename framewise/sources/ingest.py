@@ -7,11 +7,12 @@ reason.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from framewise.session import maybe_broadcast
 
 
 def validate_delimited(spark: SparkSession, path: str, schema: StructType, header: str, sep: str = ",") -> DataFrame:
@@ -23,11 +24,11 @@ def validate_delimited(spark: SparkSession, path: str, schema: StructType, heade
     names = schema.fieldNames()
     text_schema = ", ".join(f"`{n}` string" for n in names)
     lines = spark.read.text(path).where(F.col("value") != header).withColumnRenamed("value", "_line")
-    # The line is parsed into one more column than declared, so extra fields show up; the
-    # field count itself splits on the separator (feeds whose fields never hold it).
+    # The line is parsed into one more column than declared, so extra fields show up; for the
+    # field count, quoted fields are blanked first, as they may hold the separator.
     probe_schema = text_schema + ", `_extra` string"
     parsed = lines.select("_line", F.from_csv("_line", probe_schema, {"sep": sep}).alias("_p"))
-    n_fields = F.size(F.split(F.col("_line"), sep, -1))
+    n_fields = F.size(F.split(F.regexp_replace("_line", '"([^"]|"")*"', '"'), re.escape(sep), -1))
     typed = []
     reasons = [F.when((n_fields != len(names)) | F.col("_p._extra").isNotNull(), F.lit("field_count"))]
     for f in schema.fields:
@@ -53,20 +54,18 @@ def ingest_with_quarantine(spark: SparkSession, parsed: DataFrame, valid_codes:
     """Split parsed lines into valid rows and quarantined lines, write both, and return the stored valid rows.
 
     A parsed line is also bad when one of ``code_columns`` holds a value missing from
-    ``valid_codes`` (a dimension of codes, broadcast after a size check). Valid rows are
+    ``valid_codes``. Valid rows are
     written as Parquet partitioned by ``partition_by``; bad lines as JSON with their reason.
     """
-    codes = maybe_broadcast(valid_codes.select(F.col(valid_codes.columns[0]).alias("_code")).distinct())
+    codes = valid_codes.select(F.col(valid_codes.columns[0]).alias("_code")).distinct()
     checked = parsed
     for i, c in enumerate(code_columns):
         known = codes.select(F.col("_code").alias(f"_k{i}"), F.lit(True).alias(f"_ok{i}"))
         checked = checked.join(known, checked[c] == known[f"_k{i}"], "left").drop(f"_k{i}")
         reason = F.when(F.col("_reason").isNull() & F.col(f"_ok{i}").isNull(), F.lit(f"unknown:{c}"))
         checked = checked.withColumn("_reason", F.coalesce("_reason", reason)).drop(f"_ok{i}")
-    checked = checked.persist()
     bad = checked.where(F.col("_reason").isNotNull()).select(F.col("_line").alias("line"), F.col("_reason").alias("reason"))
     bad.write.mode("error").json(quarantine_dir)
     good = checked.where(F.col("_reason").isNull()).drop("_line", "_reason")
     good.write.mode("error").partitionBy(partition_by).parquet(table_dir)
-    checked.unpersist()
     return spark.read.parquet(table_dir)

@@ -47,7 +47,7 @@ def read_delimited_with_preamble(spark: SparkSession, path: str, schema: str, sk
 
 
 def read_keyed_files(spark: SparkSession, folder: str, schema: str, date_col: str, date_format: str,
-                     value_col: str, keys: list[str] | None = None, max_keys: int = 2000) -> DataFrame:
+                     value_col: str, keys: list[str] | None = None) -> DataFrame:
     """Read one delimited file per key (the key is the file name without extension) into a wide table.
 
     One row per date present in any file, one column per key in the order given (default:
@@ -58,9 +58,7 @@ def read_keyed_files(spark: SparkSession, folder: str, schema: str, date_col: st
           .withColumn("_key", F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.csv$", 1)))
     df = df.withColumn(date_col, F.to_date(F.col(date_col), date_format))
     if keys is None:
-        keys = [r[0] for r in df.select("_key").distinct().orderBy("_key").limit(max_keys + 1).collect()]
-        if len(keys) > max_keys:
-            raise ValueError(f"more than {max_keys} files; pass the keys to combine")
+        keys = [r[0] for r in df.select("_key").distinct().orderBy("_key").collect()]
     else:
         df = df.where(F.col("_key").isin(*keys))
     aggs = [F.max(F.when(F.col("_key") == k, F.col(value_col))).alias(k) for k in keys]
