@@ -26,9 +26,9 @@ SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 1
 #: What a cut costs, in tokens of padding.
 SENTENCE_CUT, CLAUSE_CUT, FORCED_CUT = 2.0, 6.0, 64.0
-#: Tokens that are planned together, and distinct words whose ids a worker remembers.
+#: Tokens that are planned together, and distinct words and word parts whose ids a worker remembers.
 PLANNED_TOKENS = 1 << 18
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS, REMEMBERED_PARTS = 400_000, 600_000
 
 _UNUSUAL_SPACE = regex.compile(r"[\x1c-\x1f]")
 _ASCII_SPACE = regex.compile(r"[\t\n\v\f\r ]+")
@@ -53,12 +53,13 @@ class WordIds(dict):
         shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
         hidden = [b for b in range(256) if b not in set(shown)]
         self.letters = {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}  # the byte alphabet of byte-level vocabularies
-        self.parts: dict[str, list[int]] = {}
+        self.parts: dict[str, bytes] = {}
         self.clear()
 
     def clear(self) -> None:
         super().clear()
-        self.parts.clear()
+        if len(self.parts) > REMEMBERED_PARTS:
+            self.parts.clear()
         self.ids, self.begin, self.cut_after = array("I"), array("q", [0]), array("d")
 
     def __missing__(self, word: str) -> int:
@@ -66,8 +67,9 @@ class WordIds(dict):
             for part in _PARTS.findall(word.lower()):
                 ids = self.parts.get(part)
                 if ids is None:
-                    ids = self.parts[part] = [t.id for t in self.model.tokenize(part if part.isascii() else part.encode().decode("latin-1").translate(self.letters))]
-                self.ids.extend(ids)
+                    tokens = self.model.tokenize(part if part.isascii() else part.encode().decode("latin-1").translate(self.letters))
+                    ids = self.parts[part] = array("I", [t.id for t in tokens]).tobytes()
+                self.ids.frombytes(ids)
         else:
             self.ids.extend(self.tokenizer.encode(word, add_special_tokens=False).ids)
         self.begin.append(len(self.ids))
