@@ -64,7 +64,14 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> int:
         if _PLAIN.fullmatch(word) and "<|" not in word:
-            for part in _PARTS.findall(word.lower()):
+            lower = word.lower()
+            if lower.isalpha():
+                parts = (lower,)
+            elif lower[-1] in ",.:;!?" and lower[:-1].isalpha():
+                parts = (lower[:-1], lower[-1])
+            else:
+                parts = _PARTS.findall(lower)
+            for part in parts:
                 ids = self.parts.get(part)
                 if ids is None:
                     tokens = self.model.tokenize(part if part.isascii() else part.encode().decode("latin-1").translate(self.letters))
@@ -73,7 +80,7 @@ class WordIds(dict):
         else:
             self.ids.extend(self.tokenizer.encode(word, add_special_tokens=False).ids)
         self.begin.append(len(self.ids))
-        bare = word.rstrip("\"')]»”")
+        bare = word if word[-1].isalpha() else word.rstrip("\"')]»”")
         self.cut_after.append(SENTENCE_CUT if bare.endswith((".", "!", "?", "…", "。")) else CLAUSE_CUT if bare.endswith((",", ";", ":", "|", "–")) else 0)
         self[word] = n = len(self)
         return n
