@@ -71,8 +71,8 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return mix((total[ends] - total[starts]) * down[starts]), np.searchsorted(starts, bounds)
 
 
-def text_chunks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first row, end row, bytes, bounds) for runs of rows of about CHUNK_BYTES; null counts as empty."""
+def text_chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first row, end row, bytes, bounds) for runs of rows of about ``size`` bytes; null counts as empty."""
     column = column.cast(pa.large_string()).fill_null("")
     if not len(column):
         return
@@ -81,7 +81,7 @@ def text_chunks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
     data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
     first = 0
     while first < len(column):
-        end = max(first + 1, int(np.searchsorted(bounds, bounds[first] + CHUNK_BYTES, side="right")) - 1)
+        end = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, side="right")) - 1)
         yield first, end, data[bounds[first] : bounds[end]], bounds[first : end + 1] - bounds[first]
         first = end
 

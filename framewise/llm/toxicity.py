@@ -27,6 +27,8 @@ BUCKETS = 1 << 18
 TERMS = 4096
 FACTORS = 8
 TERM_BYTES = (5, 7, 9)
+#: Bytes of text whose terms are listed at a time; each byte takes about 200 bytes of memory.
+CHUNK_BYTES = 1 << 17
 #: Texts that must hold a term, and the chi-squared value its labels must reach (one in a thousand by chance).
 LEAST_TEXTS, LEAST_LIFT = 4, 10.83
 
@@ -76,7 +78,7 @@ def fit(labelled: DataFrame) -> Machine:
         seen = np.zeros((2, BUCKETS), dtype=np.int64)
         for batch in batches:
             labels = batch.column(1).to_numpy(zero_copy_only=False)
-            for first, _, data, bounds in text_chunks(batch.column(0)):
+            for first, _, data, bounds in text_chunks(batch.column(0), CHUNK_BYTES):
                 text, bucket = own_terms(data, bounds, np.arange(BUCKETS), BUCKETS)
                 for label in (0, 1):
                     seen[label] += np.bincount(bucket[labels[first + text] == label], minlength=BUCKETS)
@@ -99,7 +101,7 @@ def fit(labelled: DataFrame) -> Machine:
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, data, bounds in text_chunks(batch.column(0)):
+            for first, end, data, bounds in text_chunks(batch.column(0), CHUNK_BYTES):
                 text, term = own_terms(data, bounds, term_of, TERMS)
                 at = np.searchsorted(text, np.arange(end - first + 1))
                 yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(term, pa.int32())), batch.column(1)[first:end]], names=["terms", "label"])
@@ -144,7 +146,7 @@ def scored(docs: DataFrame, machine: Machine, text_col: str = "text", into: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = np.zeros(batch.num_rows)
-            for first, end, data, bounds in text_chunks(batch.column(at)):
+            for first, end, data, bounds in text_chunks(batch.column(at), CHUNK_BYTES):
                 out[first:end] = score(machine, *own_terms(data, bounds, machine.term_of, TERMS), end - first)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out)], names=[*batch.schema.names, into])
 
