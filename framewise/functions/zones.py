@@ -1,11 +1,10 @@
 """Time-zone attachment for zone-free wall times, with explicit handling of daylight-saving gaps and overlaps.
 
-Spark's zone conversions resolve a wall time in a gap or an overlap silently. Offsets only
-change at transitions, so they are worked out once per distinct (zone, local date) - a
-table bounded by zones times calendar days, never by rows - together with the instant of
-any transition near that date. Each row then needs only arithmetic: before the
-transition's wall-clock window it takes the old offset, after it the new one, and inside
-it it is ambiguous (fall back) or nonexistent (spring forward).
+Spark's zone conversions resolve a wall time in a gap or an overlap silently. Here each row
+looks up its zone's offset a day before and a day after its wall time. If they agree, that is the
+offset. If not, a transition is near: the wall time is read with both offsets, and each
+reading counts if the zone has that offset at the instant it gives. Two readings that count make the time
+ambiguous (fall back), none makes it nonexistent (spring forward). Rows are never shuffled.
 """
 
 from __future__ import annotations
@@ -15,12 +14,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framewise.functions.datetimes import US_PER_DAY, US_PER_MINUTE, from_micros, to_micros
+from framewise.functions.datetimes import US_PER_DAY, from_micros, to_micros
 
-# The transition search spans from one day before the date to two days after it, in minutes,
-# and halves that span until one minute is left.
-SEARCH_MINUTES = 3 * 24 * 60
-SEARCH_STEPS = math.ceil(math.log2(SEARCH_MINUTES))
+US_PER_SECOND = 1_000_000
+# A gap lasts at most a day; halving it finds its first second.
+SEARCH_STEPS = math.ceil(math.log2(US_PER_DAY // US_PER_SECOND + 1))
 
 
 def _offset_at(utc_us, tz):
@@ -28,6 +26,27 @@ def _offset_at(utc_us, tz):
     return to_micros(F.convert_timezone(F.lit("UTC"), tz, from_micros(utc_us))) - utc_us
 
 
+def _gap_end(low_us, high_us, tz, new_offset):
+    """The first instant at ``new_offset``, which the zone doesn't have at ``low_us`` and has at ``high_us``.
+
+    The search state carries the zone and the offset, so that the step function refers only
+    to its own arguments and never to columns of the row.
+    """
+    seconds = F.ceil((high_us - low_us) / F.lit(US_PER_SECOND)).cast("long")
+    init = F.struct(F.lit(0).cast("long").alias("lo"), seconds.alias("hi"), low_us.alias("s"), tz.alias("z"), new_offset.alias("o"))
+
+    def halve(acc, _):
+        mid = F.floor((acc["lo"] + acc["hi"] + 1) / 2).cast("long")
+        at_new = _offset_at(acc["s"] + mid * F.lit(US_PER_SECOND), acc["z"]) == acc["o"]
+        open_ = acc["hi"] - acc["lo"] > 1
+        return F.struct(F.when(open_ & ~at_new, mid).otherwise(acc["lo"]).alias("lo"),
+                        F.when(open_ & at_new, mid).otherwise(acc["hi"]).alias("hi"),
+                        acc["s"].alias("s"), acc["z"].alias("z"), acc["o"].alias("o"))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(SEARCH_STEPS + 1)), init, halve,
+                       lambda acc: acc["s"] + acc["hi"] * F.lit(US_PER_SECOND))
+
+
 def localize_to_utc(df: DataFrame, wall: str, tz: str, ambiguous: str = "earliest",
                     nonexistent: str = "shift_forward", out: str = "utc") -> DataFrame:
     """Add ``out`` (UTC wall time), ``is_ambiguous`` and ``is_nonexistent`` for local wall times in zone ``tz``.
@@ -35,44 +54,19 @@ def localize_to_utc(df: DataFrame, wall: str, tz: str, ambiguous: str = "earlies
     ambiguous: 'earliest', 'latest' or 'null'; nonexistent: 'shift_forward' (to the first
     valid instant after the gap) or 'null'.
     """
-    staged = df.withColumn("_d", F.to_date(wall)).withColumn("_w", to_micros(wall))
-    days = staged.select(F.col(tz).alias("_tz"), "_d").distinct()
-    day_us = to_micros("_d")
-    days = (days.withColumn("_o1", _offset_at(day_us - F.lit(US_PER_DAY), F.col("_tz")))
-                .withColumn("_o2", _offset_at(day_us + F.lit(2 * US_PER_DAY), F.col("_tz"))))
-    # The offset is o1 one day before the date and o2 two days after it, and changes at most
-    # once in between, at a whole minute. A binary search over those 3 * 1440 minutes keeps
-    # the last minute still at o1 (lo) and the first at o2 (hi): 13 zone look-ups per
-    # (zone, date) instead of one per minute.
-    # The search state carries the window start, the zone and the new offset, so that the
-    # step function refers only to its own arguments and never to columns of the row.
-    start = day_us - F.lit(US_PER_DAY)
-    init = F.struct(F.lit(0).alias("lo"), F.lit(SEARCH_MINUTES).alias("hi"), start.alias("s"),
-                    F.col("_tz").alias("z"), F.col("_o2").alias("o2"))
-
-    def halve(acc, _):
-        mid = F.floor((acc["lo"] + acc["hi"]) / 2).cast("int")
-        at_new = _offset_at(acc["s"] + mid.cast("long") * F.lit(US_PER_MINUTE), acc["z"]) == acc["o2"]
-        return F.struct(F.when(at_new, acc["lo"]).otherwise(mid).alias("lo"),
-                        F.when(at_new, mid).otherwise(acc["hi"]).alias("hi"),
-                        acc["s"].alias("s"), acc["z"].alias("z"), acc["o2"].alias("o2"))
-
-    found = F.aggregate(F.sequence(F.lit(1), F.lit(SEARCH_STEPS)), init, halve)
-    first_new = start + found["hi"].cast("long") * F.lit(US_PER_MINUTE)
-    days = days.withColumn("_T", F.when(F.col("_o1") != F.col("_o2"), first_new))
-    # The day table comes out of the distinct's shuffle, so adaptive execution knows its size
-    # at run time and broadcasts it when it is small; no separate counting job is needed.
-    j = staged.join(days, (staged[tz] == days["_tz"]) & (staged["_d"] == days["_d"]), "left") \
-        .drop(days["_d"]).drop("_tz")
-    w, o1, o2, t = F.col("_w"), F.col("_o1"), F.col("_o2"), F.col("_T")
-    u1, u2 = w - o1, w - o2
-    lo, hi = t + F.least(o1, o2), t + F.greatest(o1, o2)
-    inside = (o1 != o2) & (w >= lo) & (w < hi)
-    is_non = inside & (o2 > o1)
-    is_amb = inside & (o2 < o1)
-    before = (o1 == o2) | (w < lo)
-    amb = {"earliest": F.least(u1, u2), "latest": F.greatest(u1, u2)}.get(ambiguous, F.lit(None).cast("long"))
-    non = t if nonexistent == "shift_forward" else F.lit(None).cast("long")
-    chosen = F.when(is_non, non).when(is_amb, amb).when(before, u1).otherwise(u2)
+    zone, w, o1, o2 = F.col(tz), F.col("_w"), F.col("_o1"), F.col("_o2")
+    near = (df.withColumn("_w", to_micros(wall))
+              .withColumn("_o1", _offset_at(w - F.lit(US_PER_DAY), zone))
+              .withColumn("_o2", _offset_at(w + F.lit(US_PER_DAY), zone)))
+    old, new, changes = w - o1, w - o2, o1 != o2
+    j = (near.withColumn("_old", ~changes | (_offset_at(old, zone) == o1))
+             .withColumn("_new", changes & (_offset_at(new, zone) == o2)))
+    is_amb = changes & F.col("_old") & F.col("_new")
+    is_non = changes & ~F.col("_old") & ~F.col("_new")
+    amb = {"earliest": F.least(old, new), "latest": F.greatest(old, new)}.get(ambiguous, F.lit(None).cast("long"))
+    second = F.lit(US_PER_SECOND)
+    non = (_gap_end(F.floor(new / second).cast("long") * second, old, zone, o2) if nonexistent == "shift_forward"
+           else F.lit(None).cast("long"))
+    chosen = F.when(is_non, non).when(is_amb, amb).when(F.col("_old"), old).otherwise(new)
     return (j.withColumn(out, from_micros(chosen)).withColumn("is_ambiguous", is_amb)
-             .withColumn("is_nonexistent", is_non).drop("_d", "_w", "_o1", "_o2", "_T"))
+             .withColumn("is_nonexistent", is_non).drop("_w", "_o1", "_o2", "_old", "_new"))

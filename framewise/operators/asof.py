@@ -1,10 +1,10 @@
 """As-of joins: match each left row to the latest, next or nearest right row of its key.
 
-Spark has no as-of join, so both sides are unioned and scanned in time order. The scan is
-*blocked*: rows are partitioned by (key, time block) rather than by key alone, so one hot
-key is spread over many tasks. Within a block a running ``last`` (or ``first``) finds the
-match; a left row whose match lies in an earlier (later) block takes it from a small table
-holding the edge right row of every (key, block), filled across blocks. The right row
+Spark has no as-of join, so both sides are unioned and scanned in time order. The rows are
+range-partitioned on (key, time) into parts of similar row counts, so one hot key is spread
+over many tasks however its rows lie in time. Within a part a running ``last`` finds the
+match; a left row whose match lies in an earlier (later) part takes it from a small table
+holding the edge right row of every (key, part), filled across parts. The right row
 travels as one struct, so its own null fields are never filled from older rows.
 """
 
@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from framewise.functions.datetimes import to_micros
+from framewise.operators.scan import split_evenly
 from framewise.operators.windows import UNBOUNDED
 
-DEFAULT_BLOCK_SECONDS = 3600
-
 
 def _micros(c):
     return to_micros(c)
@@ -26,15 +25,16 @@ def _micros(c):
 def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_time: str, right_time: str,
               right_cols: list[str], direction: str = "backward", tolerance_us: int | None = None,
               allow_exact_matches: bool = True, right_order: str | None = None,
-              tie: str = "last", block_seconds: int = DEFAULT_BLOCK_SECONDS) -> DataFrame:
+              tie: str = "last", partitions: int | None = None) -> DataFrame:
     """Attach to every left row the matching right row's ``right_cols`` (null when none).
 
     direction 'backward' takes the latest right time at or before the left time, 'forward'
     the earliest at or after, 'nearest' the closer of the two, equal distances going
     backward. Among right rows sharing the chosen time, ``tie`` picks the 'last' or 'first'
     by the numeric column ``right_order``. ``tolerance_us`` caps the distance in
-    microseconds. Keys match exactly; every left row is kept once, in a single shuffle of
-    both sides by (key, block).
+    microseconds. Keys match exactly, nulls match nothing, and every left row is kept once.
+    Rows of one key at one instant stay in one part; ``partitions`` is the number of parts,
+    the session's shuffle partitions by default.
     """
     if direction not in ("backward", "forward", "nearest"):
         raise ValueError(f"unknown direction {direction!r}")
@@ -47,13 +47,13 @@ def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_time: str,
     lt = "_t"
     rstruct = F.struct(*[F.col(c) for c in rcols])
     lstruct = F.struct(*[F.col(c) for c in left.columns])
-    r = right.select(*by, F.col(right_time).alias(lt), rstruct.alias("_r"), ro.alias("_ro"))
+    r = right.dropna(subset=[*by, right_time]).select(*by, F.col(right_time).alias(lt), rstruct.alias("_r"), ro.alias("_ro"))
     l = left.select(*by, F.col(left_time).alias(lt), lstruct.alias("_l"))
     u = (l.select(*by, lt, F.lit(None).cast(r.schema["_r"].dataType).alias("_r"),
                   F.lit(None).cast(r.schema["_ro"].dataType).alias("_ro"), "_l", F.lit(True).alias("_is_left"))
           .unionByName(r.select(*by, lt, "_r", "_ro", F.lit(None).cast(l.schema["_l"].dataType).alias("_l"),
                                 F.lit(False).alias("_is_left"))))
-    u = u.withColumn("_blk", F.floor(_micros(F.col(lt)) / F.lit(block_seconds * 1_000_000)).cast("long"))
+    u = split_evenly(u, [*by, lt], "_blk", partitions)
 
     # On equal times the side order decides whether a left row sees right rows of its own time.
     left_key_b = F.when(F.col("_is_left"), F.lit(0 if not allow_exact_matches else 1)).otherwise(
@@ -74,16 +74,13 @@ def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_time: str,
         out_cols.append("_mf")
     scanned = u.where(F.col("_is_left")).select(*by, "_blk", lt, "_l", *out_cols)
 
-    # Edge right row of every (key, block), carried across blocks for rows without an in-block match.
+    # Edge right row of every (key, part), carried across parts for rows without a match in their own.
     aggs = []
-    rb = r.withColumn("_blk", F.floor(_micros(F.col(lt)) / F.lit(block_seconds * 1_000_000)).cast("long"))
     if want_back:
-        aggs.append(F.max_by("_r", F.struct(F.col(lt), F.col("_ro"))).alias("_eb"))
+        aggs.append(F.max_by("_r", F.when(~F.col("_is_left"), F.struct(F.col(lt), F.col("_ro")))).alias("_eb"))
     if want_fwd:
-        aggs.append(F.min_by("_r", F.struct(F.col(lt), -F.col("_ro"))).alias("_ef"))
-    per_block = rb.groupBy(*by, "_blk").agg(*aggs)
-    left_blocks = l.select(*by, F.floor(_micros(F.col(lt)) / F.lit(block_seconds * 1_000_000)).cast("long").alias("_blk")).distinct()
-    grid = left_blocks.join(per_block, [*by, "_blk"], "full")
+        aggs.append(F.min_by("_r", F.when(~F.col("_is_left"), F.struct(F.col(lt), -F.col("_ro")))).alias("_ef"))
+    grid = u.groupBy(*by, "_blk").agg(*aggs)
     wk = Window.partitionBy(*by).orderBy("_blk")
     carry_cols = []
     if want_back:
@@ -116,5 +113,5 @@ def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_time: str,
         dist = F.when(db <= df_, db).when(db.isNull(), df_).when(df_.isNull(), db).otherwise(df_)
     if tolerance_us is not None:
         match = F.when(dist <= F.lit(tolerance_us), match)
-    res = joined.select("_l.*", match.alias("_match"))
+    res = joined.select("_l.*", F.when(F.col(lt).isNotNull(), match).alias("_match"))
     return res.select(*left.columns, *[F.col("_match")[c].alias(c) for c in rcols if c not in left.columns])

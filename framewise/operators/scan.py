@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from framewise.operators.windows import UNBOUNDED
+from framewise.session import shared_dir
 
 
 def _cols(names):
@@ -23,6 +24,19 @@ def _cols(names):
     return list(names)
 
 
+def split_evenly(df: DataFrame, order_by, out: str = "_part", partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the number of a part of the rows; parts hold similar row counts and follow ``order_by``.
+
+    With a key first in ``order_by``, a hot key covers several parts, and ``out`` serves as
+    the block of a blocked scan. The rows are checkpointed to the session's shared folder,
+    so that every later pass sees the same parts.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *_cols(order_by)).withColumn(out, F.spark_partition_id()).checkpoint()
+
+
 def blocked_running_sum(df: DataFrame, by, order_by, block: Column, value: Column, out: str) -> DataFrame:
     """Add ``out`` = running sum of ``value`` per ``by`` in ``order_by`` order, up to and including the row.
 
@@ -102,8 +116,6 @@ def global_positions(df: DataFrame, order_by: list, out: str = "position", parti
     same partitions. Each row's position is its rank inside its partition plus the row counts
     of the partitions before it (one small row per partition).
     """
-    from framewise.session import shared_dir
-
     spark = df.sparkSession
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -158,8 +170,6 @@ def search_sorted(keys: DataFrame, probes: DataFrame, value: str, by=(), side: s
     group) gives every partition the count of its group's keys in earlier partitions. The
     union is checkpointed to the session's shared folder so both passes see the same rows.
     """
-    from framewise.session import shared_dir
-
     if side not in ("left", "right"):
         raise ValueError("side is left or right")
     spark = probes.sparkSession

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,13 +13,12 @@ def latest_change_per_key(changes: DataFrame, key: str, seq: str) -> DataFrame:
                    .select("_r.*"))
 
 
-def _versions(table_dir: str) -> list[int]:
-    if "://" in table_dir and not table_dir.startswith("file:"):
-        raise ValueError("versioned tables need a local or mounted path")
-    local = table_dir.replace("file:", "")
-    if not os.path.isdir(local):
-        return []
-    return sorted(int(d.split("=", 1)[1]) for d in os.listdir(local) if d.startswith("version="))
+def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Numbers of the completely written versions of a table, on any file system that Spark reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(table_dir)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    done = files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(folder, "version=*/_SUCCESS")) or []
+    return sorted(int(f.getPath().getParent().getName().split("=", 1)[1]) for f in done)
 
 
 def upsert(spark: SparkSession, table_dir: str, changes: DataFrame, key: str, seq: str) -> DataFrame:
@@ -32,7 +29,7 @@ def upsert(spark: SparkSession, table_dir: str, changes: DataFrame, key: str, se
     next version. Readers always see a complete version. The merge is idempotent: running
     the same batch again yields the same rows.
     """
-    versions = _versions(table_dir)
+    versions = _versions(spark, table_dir)
     current = spark.read.parquet(f"{table_dir}/version={versions[-1]}")
     latest = latest_change_per_key(changes, key, seq).select(*current.columns)
     kept = current.join(latest.select(key), key, "left_anti")
@@ -48,7 +45,7 @@ def create_versioned(df: DataFrame, table_dir: str) -> None:
 
 
 def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{table_dir}/version={_versions(table_dir)[-1]}")
+    return spark.read.parquet(f"{table_dir}/version={_versions(spark, table_dir)[-1]}")
 
 
 def compare_tables(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

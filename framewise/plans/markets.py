@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from framewise.functions.datetimes import US_PER_HOUR, US_PER_MINUTE, floor_micros, to_micros
 from framewise.operators import stats
 from framewise.operators.asof import asof_join
-from framewise.operators.scan import blocked_ffill, blocked_running_sums
+from framewise.operators.scan import blocked_ffill, blocked_row_number, split_evenly
 from framewise.operators.windows import UNBOUNDED, ordered, rolling, with_ewm_mean, ewm_alpha
 from framewise.sources.tables import read_distinct, read_table
 
@@ -81,12 +81,11 @@ FROM m WINDOW w AS (PARTITION BY ticker ORDER BY event_time, quote_id NULLS LAST
 """
 
 
-def ordered_merge_fill(spark: SparkSession, base: str, fill_method: str | None = "ffill",
-                       block_seconds: int = 3600) -> DataFrame:
+def ordered_merge_fill(spark: SparkSession, base: str, fill_method: str | None = "ffill") -> DataFrame:
     """Ordered outer merge of trades and quotes per ticker on time, quote fields carried forward.
 
     Rows at one (ticker, time) pair up in trade_id and quote_id order. The forward fill is
-    a blocked scan by (ticker, hour), so hot tickers are filled by many tasks.
+    a blocked scan over parts of similar row counts, so hot tickers are filled by many tasks.
     """
     trades = read_table(spark, base, "trades", ["trade_id", "trade_time", "ticker", "price"])
     quotes = read_distinct(spark, base, "quotes", ["quote_id", "quote_time", "ticker", "bid", "ask"])
@@ -102,8 +101,7 @@ def ordered_merge_fill(spark: SparkSession, base: str, fill_method: str | None =
     if fill_method == "ffill":
         last = F.lit(2**63 - 1)
         order = [F.col("event_time"), F.coalesce("quote_id", last), F.coalesce("trade_id", last)]
-        blk = F.floor(to_micros("event_time") / F.lit(block_seconds * 1_000_000)).cast("long")
-        m = blocked_ffill(m, ["ticker"], order, blk, ["bid", "ask"])
+        m = blocked_ffill(split_evenly(m, ["ticker", *order]), ["ticker"], order, F.col("_part"), ["bid", "ask"])
     return m.select("ticker", "event_time", "trade_id", "price", "quote_id", "bid", "ask")
 
 
@@ -459,15 +457,16 @@ FROM trades WINDOW w AS (PARTITION BY ticker ORDER BY trade_time
 
 
 def rolling_duration_stats(spark: SparkSession, base: str, window_seconds: int = 60,
-                           block_seconds: int = 3600) -> DataFrame:
+                           block_seconds: int | None = None) -> DataFrame:
     """Per ticker, trade count, volume and mean price over the trailing window (t - w, t].
 
-    Trades are partitioned by (ticker, hour block). Each block also receives, as halo rows,
+    Trades are partitioned by (ticker, time block); a block is four windows long unless
+    ``block_seconds`` says otherwise, so a task holds little more than the windows themselves. Each block also receives, as halo rows,
     the trades of earlier blocks that fall within one window of its start; the range
     frame then sees every trade it needs, and only the block's own rows are kept.
     """
     t = read_table(spark, base, "trades", ["trade_id", "ticker", "trade_time", "price", "quantity"])
-    w_us, b_us = window_seconds * 1_000_000, block_seconds * 1_000_000
+    w_us, b_us = window_seconds * 1_000_000, (block_seconds or 4 * window_seconds) * 1_000_000
     us = to_micros("trade_time")
     home = F.floor(us / F.lit(b_us)).cast("long")
     last = F.floor((us + F.lit(w_us - 1)) / F.lit(b_us)).cast("long")
@@ -488,27 +487,23 @@ FROM trades WINDOW w AS (PARTITION BY ticker ORDER BY trade_time, trade_id ROWS
 """
 
 
-def previous_vwap(spark: SparkSession, base: str, n: int = 10, block_seconds: int = 3600) -> DataFrame:
+def previous_vwap(spark: SparkSession, base: str, n: int = 10, span_rows: int = 100_000) -> DataFrame:
     """Per ticker, volume-weighted price of the ``n`` trades before each trade (excluding it).
 
-    Running sums of price × quantity and quantity, and the row number, come from a blocked
-    scan by (ticker, hour); each row then looks up the sums ``n`` rows back with an
-    equi-join on (ticker, row number), which spreads evenly even for hot tickers.
+    Trades are numbered per ticker and cut into spans of ``span_rows`` (at least ``n``). Each span also receives the
+    last ``n`` trades of the one before it, so every frame is summed from its own rows and a
+    hot ticker spreads over as many tasks as it has spans.
     """
     t = read_table(spark, base, "trades", ["trade_id", "ticker", "trade_time", "price", "quantity"])
-    blk = F.floor(to_micros("trade_time") / F.lit(block_seconds * 1_000_000)).cast("long")
-    s = blocked_running_sums(t, ["ticker"], ["trade_time", "trade_id"], blk, {
-        "_rn": F.lit(1).cast("long"),
-        "_spq": F.col("price") * F.col("quantity"),
-        "_sq": F.col("quantity").cast("double"),
-    })
-    back = s.select("ticker", (F.col("_rn") + n + 1).alias("_rn"), F.col("_spq").alias("_bpq"), F.col("_sq").alias("_bq"))
-    j = s.join(back, ["ticker", "_rn"], "left")
-    # Rows rn-n .. rn-1 hold the sums up to rn-1 minus the sums up to rn-n-1.
-    num = F.col("_spq") - F.col("price") * F.col("quantity") - F.coalesce("_bpq", F.lit(0.0))
-    den = F.col("_sq") - F.col("quantity") - F.coalesce("_bq", F.lit(0.0))
-    return j.select("trade_id", "ticker", "trade_time", "price",
-                    F.when(F.col("_rn") > 1, num / den).alias("prev_vwap"))
+    order = ["trade_time", "trade_id"]
+    t = blocked_row_number(split_evenly(t, ["ticker", *order]), ["ticker"], order, F.col("_part"), "_rn")
+    size = F.lit(max(n, span_rows))
+    home, last = F.floor(F.col("_rn") / size), F.floor((F.col("_rn") + n) / size)
+    t = t.withColumn("_home", home).withColumn("_span", F.explode(F.sequence(home, last)))
+    before = Window.partitionBy("ticker", "_span").orderBy("_rn").rowsBetween(-n, -1)
+    vwap = F.sum(F.col("price") * F.col("quantity")).over(before) / F.sum("quantity").over(before)
+    return (t.select("trade_id", "ticker", "trade_time", "price", vwap.alias("prev_vwap"), "_home", "_span")
+             .where(F.col("_home") == F.col("_span")).drop("_home", "_span"))
 
 
 # ---------------------------------------------------------------- quote spreads over time

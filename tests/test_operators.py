@@ -110,19 +110,19 @@ def test_asof_directions_ties_and_blocks(spark):
               (14, "X", _ts("2016-05-25 14:59:00.000")), (15, "X", _ts("2016-05-25 13:00:00.000"))]
     q = spark.createDataFrame(quotes, "quote_id long, ticker string, quote_time timestamp_ntz, bid double, ask double")
     t = spark.createDataFrame(trades, "trade_id long, ticker string, trade_time timestamp_ntz")
-    for block in (60, 3600):
+    for parts in (1, 2, 7):
         back = {r.trade_id: r for r in asof_join(t, q, ["ticker"], "trade_time", "quote_time", ["quote_id", "bid", "ask"],
                                                  "backward", right_order="quote_id", tie="last",
-                                                 block_seconds=block).collect()}
+                                                 partitions=parts).collect()}
         assert [back[i].quote_id for i in (10, 11, 12, 13, 14, 15)] == [2, 2, 4, None, 3, None]
         assert back[10].ask is None
         fwd = {r.trade_id: r.quote_id for r in asof_join(t, q, ["ticker"], "trade_time", "quote_time", ["quote_id"],
                                                          "forward", right_order="quote_id", tie="first",
-                                                         block_seconds=block).collect()}
+                                                         partitions=parts).collect()}
         assert [fwd[i] for i in (10, 11, 12, 13, 14, 15)] == [1, 3, None, None, 5, 1]
         near = {r.trade_id: r.quote_id for r in asof_join(t, q, ["ticker"], "trade_time", "quote_time", ["quote_id"],
                                                           "nearest", right_order="quote_id", tie="first",
-                                                          block_seconds=block).collect()}
+                                                          partitions=parts).collect()}
         assert [near[i] for i in (10, 11, 12, 13, 14, 15)] == [1, 3, 4, None, 5, 1]
     tol = {r.trade_id: r.quote_id for r in asof_join(t, q, ["ticker"], "trade_time", "quote_time", ["quote_id"],
                                                      "backward", tolerance_us=2000, right_order="quote_id").collect()}
@@ -133,6 +133,32 @@ def test_asof_directions_ties_and_blocks(spark):
     assert strict[10] is None
 
 
+@pytest.mark.parametrize("parts", [1, 6])
+def test_asof_of_one_hot_key_within_an_hour(spark, parts):
+    # Made-up trades and quotes of one ticker, some without a ticker or a time.
+    rng, start = random.Random(5), _ts("2016-05-25 13:00:00")
+    at = lambda: None if rng.random() < 0.02 else start + dt.timedelta(seconds=rng.randrange(3000))
+    name = lambda: None if rng.random() < 0.02 else "X"
+    quotes, trades = [(i, name(), at()) for i in range(300)], [(i, name(), at()) for i in range(300)]
+    q = spark.createDataFrame(quotes, "quote_id long, ticker string, quote_time timestamp_ntz")
+    t = spark.createDataFrame(trades, "trade_id long, ticker string, trade_time timestamp_ntz")
+    known = [x for x in quotes if x[1] and x[2]]
+    for direction in ("backward", "forward"):
+        got = {r.trade_id: r.quote_id for r in asof_join(t, q, ["ticker"], "trade_time", "quote_time", ["quote_id"], direction,
+                                                         right_order="quote_id", partitions=parts).collect()}
+        want = {}
+        for i, ticker, time in trades:
+            if direction == "backward":
+                near = [(x[2], x[0]) for x in known if ticker and time and x[2] <= time]
+                want[i] = max(near)[1] if near else None
+            else:
+                near = [(x[2], -x[0]) for x in known if ticker and time and x[2] >= time]
+                want[i] = -min(near)[1] if near else None
+        assert got == want
+    spread = scan.split_evenly(t, ["ticker", "trade_time"], partitions=parts).groupBy("_part").count().collect()
+    assert len(spread) == parts and max(r["count"] for r in spread) < 2 * 300 / parts + 1
+
+
 # ---------------------------------------------------------------- calendars
 
 def _dates(n=400, seed=5):
