@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from framewise.functions.strings import title as title_case
-from framewise.sources.tables import read_table
+from framewise.operators.labels import common_spellings, with_spellings
+from framewise.session import new_work_dir
+from framewise.sources.tables import read_distinct, read_table
 
 
 BOX_STATS_SQL = """
@@ -220,3 +224,54 @@ def database_roundtrip(spark: SparkSession, base: str, department: str = "Librar
     table = f"{CATALOG_DATABASE}.employees_{uuid.uuid4().hex[:12]}"
     e.write.mode("error").format("parquet").saveAsTable(table)
     return spark.table(table).where(F.col("department") == F.lit(department)).select(*cols)
+
+
+# ---------------------------------------------------------------- label repair
+
+def label_repair(spark: SparkSession, base: str, values: Mapping[str, str] | None = None) -> DataFrame:
+    """Repair departments and offense categories, store both tables, and report every label's new form.
+
+    ``values`` maps whole labels to their replacements.
+    """
+    values = {"HR": "Human Resources"} if values is None else values
+    tables = {"employees": (read_table(spark, base, "employees"), "department"),
+              "incidents": (read_distinct(spark, base, "incidents"), "offense_category_id")}
+    reports = []
+    for name, (rows, column) in tables.items():
+        spellings = common_spellings(rows, column, values, {"dept.": "Department"})
+        with_spellings(rows, column, spellings).write.parquet(new_work_dir(spark, f"repaired-{name}"))
+        reports.append(spellings.select(F.lit(name).alias("source"), "label", "new_label", "n_rows", (F.col("label") != F.col("new_label")).alias("changed")))
+    return reports[0].unionByName(reports[1])
+
+
+# ---------------------------------------------------------------- length of service
+
+SERVICE_ANNIVERSARIES_SQL = """
+WITH e AS (SELECT emp_id, CAST(hire_date AS DATE) AS h, CAST(job_date AS DATE) AS j, DATE '2016-12-01' AS d FROM employees),
+m AS (SELECT *, CASE WHEN h <= d THEN len(list_filter(range(1, 1500), lambda k: h + to_months(CAST(k AS INTEGER)) <= d)) END AS hm,
+             CASE WHEN j <= d THEN len(list_filter(range(1, 1500), lambda k: j + to_months(CAST(k AS INTEGER)) <= d)) END AS jm FROM e)
+SELECT emp_id, h AS hire_date, CAST(hm // 12 AS INT) AS years, CAST(hm % 12 AS INT) AS months,
+  CAST(date_diff('day', CAST(h + to_months(CAST(hm AS INTEGER)) AS DATE), d) AS INT) AS days,
+  CAST(h + to_months(CAST((hm // 12 + 1) * 12 AS INTEGER)) AS DATE) AS next_anniversary, CAST(jm AS INT) AS job_months
+FROM m
+"""
+
+
+def _whole_months(start, end):
+    """The most months that can be added to ``start`` without passing ``end``; null if it is later than ``end``."""
+    apart = (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
+    return F.when(start <= end, apart - F.when(F.add_months(start, apart) > end, 1).otherwise(0)).cast("int")
+
+
+def service_anniversaries(spark: SparkSession, base: str, as_of: str = "2016-12-01") -> DataFrame:
+    """Each employee's completed service on ``as_of``, next work anniversary, and whole months in the current job.
+
+    Months are always added to the original date, and end on a month's last day where the day doesn't exist.
+    """
+    hired, job, day = F.col("hire_date").cast("date"), F.col("job_date").cast("date"), F.lit(as_of).cast("date")
+    e = read_table(spark, base, "employees", ["emp_id", "hire_date", "job_date"])
+    e = e.select("emp_id", hired.alias("hire_date"), _whole_months(hired, day).alias("_m"), _whole_months(job, day).alias("job_months"))
+    years = F.floor(F.col("_m") / 12).cast("int")
+    return e.select("emp_id", "hire_date", years.alias("years"), (F.col("_m") % 12).alias("months"),
+                    F.date_diff(day, F.add_months("hire_date", F.col("_m"))).alias("days"),
+                    F.add_months("hire_date", (years + 1) * 12).alias("next_anniversary"), "job_months")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from framewise.functions.datetimes import between_clock, to_micros
 from framewise.operators import stats
-from framewise.operators.scan import blocked_running_sum
+from framewise.operators.scan import blocked_running_sum, split_evenly
 from framewise.session import new_work_dir
 from framewise.sources.tables import read_distinct, read_table, read_with_position
 
@@ -302,6 +302,35 @@ def on_time_streaks(spark: SparkSession, base: str, threshold: float = 15.0) ->
                           F.coalesce("max_streak", F.lit(0)).cast("long").alias("max_streak")))
 
 
+LONGEST_LATE_STREAKS_SQL = """
+WITH f AS (SELECT DISTINCT airline, org_air, flight_id, sched_dep, COALESCE(arr_delay < 15, FALSE) AS on_time FROM flights),
+r AS (SELECT *, SUM(CAST(on_time AS INT)) OVER (PARTITION BY airline, org_air ORDER BY sched_dep, flight_id ROWS UNBOUNDED PRECEDING) AS run FROM f),
+s AS (SELECT airline, org_air, run, COUNT(*) AS streak, FIRST(flight_id ORDER BY sched_dep, flight_id) AS first_flight_id, MIN(sched_dep) AS first_dep,
+             LAST(flight_id ORDER BY sched_dep, flight_id) AS last_flight_id, MAX(sched_dep) AS last_dep
+      FROM r WHERE NOT on_time GROUP BY airline, org_air, run)
+SELECT airline, org_air, streak, first_flight_id, first_dep, last_flight_id, last_dep FROM s
+QUALIFY ROW_NUMBER() OVER (PARTITION BY airline, org_air ORDER BY streak DESC, run) = 1
+"""
+
+
+def longest_late_streaks(spark: SparkSession, base: str, threshold: float = 15.0) -> DataFrame:
+    """Longest run of consecutive late flights per airline and origin, with the flights that begin and end it.
+
+    A flight without an arrival delay counts as late; of equally long runs the earliest is
+    taken. Late flights after the same number of on-time ones form a run.
+    """
+    keys, order = ["airline", "org_air"], ["sched_dep", "flight_id"]
+    f = read_distinct(spark, base, "flights", [*keys, *order, "arr_delay"])
+    f = f.select(*keys, *order, F.coalesce(F.col("arr_delay") < threshold, F.lit(False)).alias("_on"))
+    runs = blocked_running_sum(split_evenly(f, [*keys, *order]), keys, order, F.col("_part"), F.col("_on").cast("long"), "_run")
+    flight = F.struct(*order)
+    longest = (runs.where(~F.col("_on")).groupBy(*keys, "_run")
+                   .agg(F.count(F.lit(1)).alias("streak"), F.min(flight).alias("first"), F.max(flight).alias("last"))
+                   .groupBy(*keys).agg(F.max(F.struct("streak", -F.col("_run"), "first", "last")).alias("r")))
+    return longest.select(*keys, "r.streak", F.col("r.first.flight_id").alias("first_flight_id"), F.col("r.first.sched_dep").alias("first_dep"),
+                          F.col("r.last.flight_id").alias("last_flight_id"), F.col("r.last.sched_dep").alias("last_dep"))
+
+
 UNORDERED_ROUTE_COUNTS_SQL = """
 SELECT LEAST(org_air, dest_air) AS air_a, GREATEST(org_air, dest_air) AS air_b, COUNT(*) AS n_flights,
        SUM(CASE WHEN org_air < dest_air THEN 1 ELSE 0 END) AS n_a_to_b,

@@ -294,6 +294,18 @@ def last_time_lower(spark: SparkSession, base: str, share: float = 0.8) -> DataF
                     F.col("_b.month").alias("last_month"), F.col("_b.n").alias("last_total"))
 
 
+def _last_year_coverage(r: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One-row tables of the last year (_ly) and the usual share of a year that its days make up (_factor), from rows (year, doy)."""
+    per_year_day = r.groupBy("year", "doy").agg(F.count(F.lit(1)).alias("_c"))
+    last = per_year_day.agg(F.max("year").alias("_ly"))
+    d = per_year_day.join(F.broadcast(last), F.col("year") == F.col("_ly")).agg(F.max("doy").alias("_d"))
+    shares = (per_year_day.crossJoin(F.broadcast(last)).crossJoin(F.broadcast(d)).where(F.col("year") < F.col("_ly"))
+              .groupBy("year").agg((F.sum(F.when(F.col("doy") <= F.col("_d"), F.col("_c")).otherwise(0))
+                                    / F.sum("_c")).alias("_s")))
+    factor = shares.agg(F.round(F.median("_s"), 3).alias("_factor"))
+    return last, factor
+
+
 INCIDENT_YEAR_WEEKDAY_COUNTS_SQL = """
 WITH r AS (SELECT year(reported_date) AS year, dayname(reported_date) AS weekday, dayofyear(reported_date) AS doy
            FROM (SELECT DISTINCT * FROM incidents)),
@@ -319,13 +331,7 @@ def incident_year_weekday_counts(spark: SparkSession, base: str, category: str |
         inc = inc.where(_category() == F.lit(category))
     r = inc.select(F.year("reported_date").alias("year"), day_name("reported_date").alias("weekday"),
                    F.dayofyear("reported_date").alias("doy"))
-    per_year_day = r.groupBy("year", "doy").agg(F.count(F.lit(1)).alias("_c"))
-    last = per_year_day.agg(F.max("year").alias("_ly"))
-    d = per_year_day.join(F.broadcast(last), F.col("year") == F.col("_ly")).agg(F.max("doy").alias("_d"))
-    shares = (per_year_day.crossJoin(F.broadcast(last)).crossJoin(F.broadcast(d)).where(F.col("year") < F.col("_ly"))
-              .groupBy("year").agg((F.sum(F.when(F.col("doy") <= F.col("_d"), F.col("_c")).otherwise(0))
-                                    / F.sum("_c")).alias("_s")))
-    factor = shares.agg(F.round(F.median("_s"), 3).alias("_factor"))
+    last, factor = _last_year_coverage(r)
     counts = r.groupBy("year", "weekday").agg(F.count(F.lit(1)).alias("n"))
     j = counts.crossJoin(F.broadcast(last)).crossJoin(F.broadcast(factor))
     adj = F.when(F.col("year") == F.col("_ly"), F.floor(F.col("n") / F.col("_factor")).cast("long")).otherwise(F.col("n"))
@@ -598,3 +604,42 @@ def occurrence_interval_props(spark: SparkSession, base: str) -> DataFrame:
                     empty.alias("is_empty"),
                     contains(lo, hi, both, F.col("reported_date")).alias("reported_inside"),
                     (empty | (length >= F.lit(US_PER_DAY))).alias("spans_a_day"))
+
+
+# ---------------------------------------------------------------- rates by population
+
+#: People living in the city, by year.
+POPULATION = {2012: 634_000, 2013: 647_000, 2014: 662_000, 2015: 680_000, 2016: 693_000, 2017: 705_000}
+
+OFFENSE_RATES_PER_100K_SQL = """
+WITH r AS (SELECT lower(trim(offense_category_id)) AS category, CAST(year(reported_date) AS INT) AS year, dayname(reported_date) AS weekday,
+                  dayofyear(reported_date) AS doy FROM (SELECT DISTINCT * FROM incidents)),
+l AS (SELECT MAX(year) AS ly, MAX_BY(doy, year * 1000 + doy) AS d FROM r),
+c AS (SELECT COALESCE(ROUND(MEDIAN(s), 3), 1) AS coverage
+      FROM (SELECT AVG(CASE WHEN doy <= d THEN 1.0 ELSE 0.0 END) AS s FROM r, l WHERE year < ly GROUP BY year)),
+p AS (SELECT * FROM (VALUES (2012, 634000), (2013, 647000), (2014, 662000), (2015, 680000), (2016, 693000), (2017, 705000)) t(year, people)),
+n AS (SELECT category, year, weekday, COUNT(*) AS n FROM r GROUP BY ALL),
+x AS (SELECT n.*, n / people * 100000.0 / CASE WHEN n.year = ly THEN NULLIF(coverage, 0) ELSE 1 END AS rate
+      FROM n LEFT JOIN p ON n.year = p.year CROSS JOIN l CROSS JOIN c)
+SELECT x.category, x.year, x.weekday, x.n, x.rate, x.rate - b.rate AS rate_change
+FROM x LEFT JOIN x b ON x.category IS NOT DISTINCT FROM b.category AND x.weekday = b.weekday AND x.year = b.year + 1
+"""
+
+
+def offense_rates_per_100k(spark: SparkSession, base: str, population: dict[int, int] | None = None) -> DataFrame:
+    """Incidents per 100,000 people by category, year and weekday, and the change from the year before.
+
+    The last year's counts are divided by the share of a year that it usually covers by its
+    latest day. Years without a known population have no rate.
+    """
+    people = F.create_map(*[F.lit(x) for pair in (population or POPULATION).items() for x in pair])
+    r = read_distinct(spark, base, "incidents", ["reported_date", "offense_category_id"]).select(
+        _category().alias("category"), F.year("reported_date").alias("year"), day_name("reported_date").alias("weekday"),
+        F.dayofyear("reported_date").alias("doy"))
+    last, factor = _last_year_coverage(r)
+    counts = r.groupBy("category", "year", "weekday").agg(F.count(F.lit(1)).alias("n"))
+    coverage = F.when(F.col("year") == F.col("_ly"), F.nullif(F.coalesce("_factor", F.lit(1.0)), F.lit(0.0))).otherwise(1.0)
+    rated = counts.crossJoin(F.broadcast(last)).crossJoin(F.broadcast(factor)).withColumn(
+        "rate", F.col("n") / F.try_element_at(people, F.col("year")) * 100_000 / coverage)
+    year_before = Window.partitionBy("category", "weekday").orderBy("year").rangeBetween(-1, -1)
+    return rated.select("category", "year", "weekday", "n", "rate", (F.col("rate") - F.max("rate").over(year_before)).alias("rate_change"))

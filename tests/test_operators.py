@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from framewise.functions import offsets
 from framewise.functions.zones import localize_to_utc
-from framewise.operators import scan, tables, windows
+from framewise.operators import labels, scan, tables, windows
 from framewise.operators.asof import asof_join
 from framewise.functions.strings import title as title_case
 from framewise.sources.html_tables import page_cells
@@ -400,3 +400,19 @@ def test_search_sorted_matches_numpy(spark):
             sorted_keys = np.sort([x for gg, x in keys if gg == g and x is not None])
             want = None if v is None else int(np.searchsorted(sorted_keys, v, side=side))
             assert got[(side, i)] == want, (side, i, g, v)
+
+
+# ---------------------------------------------------------------- labels
+
+def test_labels_take_their_most_common_spelling(spark):
+    # Made-up labels: outer and wide white space, other case, known replacements, a tie and a null.
+    typed = ["HR", " HR\u00a0", "Human Resources", "human  resources", "Fire dept.", "Fire DEPT.", "fire Department", "b", "B", None, "Dept.", ""]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(typed)], "id int, label string")
+    known = {"HR": "Human Resources"}, {"dept.": "Department"}
+    found = labels.common_spellings(df, "label", *known)
+    assert {r.label: r.new_label for r in found.collect()} == {
+        "HR": "Human Resources", " HR\u00a0": "Human Resources", "Human Resources": "Human Resources", "human  resources": "Human Resources",
+        "Fire dept.": "Fire Department", "Fire DEPT.": "Fire Department", "fire Department": "Fire Department", "b": "B", "B": "B", "Dept.": "Department", "": ""}
+    repaired = labels.with_spellings(df, "label", found)
+    assert repaired.count() == len(typed)
+    assert all(r.label == r.new_label for r in labels.common_spellings(repaired, "label", *known).collect())
