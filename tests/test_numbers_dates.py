@@ -150,7 +150,12 @@ def test_delay_propagation_matches_pandas(spark, sf_small):
     utc = flights.zone_localize(spark, sf_small).toPandas().set_index("flight_id")["sched_dep_utc"]
     utc = utc[~utc.index.duplicated()]  # the feed's repeated rows are identical copies
     raw = pd.read_parquet(os.path.join(sf_small, "flights.parquet")).drop_duplicates()
-    raw = raw[raw["tail_number"].notna() & (raw["cancelled"] == 0)].set_index("flight_id")
+    raw = raw[raw["cancelled"] == 0].set_index("flight_id")
+    # Legs without a tail number keep their rows, with everything about the previous leg unknown.
+    unchained = got[got["tail_number"].isna()]
+    assert sorted(unchained.index) == sorted(raw.index[raw["tail_number"].isna()])
+    assert unchained[["leg_no", "prev_flight_id", "turn_minutes", "carried_delay"]].isna().all(axis=None)
+    got, raw = got[got["tail_number"].notna()], raw[raw["tail_number"].notna()].copy()
     raw["dep_utc"] = utc.reindex(raw.index)
     raw["arr_utc"] = raw["dep_utc"] + pd.to_timedelta((raw["dep_delay"] + raw["air_time"]) * 60, unit="s").round("us")
     raw["day"] = raw["sched_dep"].dt.date
