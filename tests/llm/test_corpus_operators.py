@@ -126,6 +126,16 @@ def test_quoted_messages_become_one_conversation(spark):
         (1, 0, first), (1, 1, second), (1, 2, "Fine."), (4, 0, "Other matter"), (5, 0, ""), (6, 0, "Late")]
 
 
+def test_replies_to_replies_and_partial_quotations_are_linked(spark):
+    rows = [(1, "Shall we meet?\n\nThe room is free.\n\nBring the plans."), (2, "Yes, at noon.\n\nOn Monday Kim <kim@a.example> wrote:\n> Shall we meet?\n>\n> The room is free.\n>\n> Bring the plans."),
+            (3, "Good.\n\nLee wrote:\n> Yes, at noon.\n>\n> On Monday Kim <kim@a.example> wrote:\n> > Shall we meet?\n> >\n> > The room is free.\n> >\n> > Bring the plans."),
+            (4, "> The room is free.\nWhich one?"), (5, "Bring the plans."), (6, "Shall we meet?"), (7, "> Shall we meet?\nNo.\n> Bring the plans.\nI have none."),
+            (8, "Yes, at noon."), (9, "Fine\n> Yes, at noon.\n>> The room is free."), (10, "Both.\nKim wrote:\n> Which one?\nLee wrote:\n> I have none.\n> never said"), (11, "So?\n> Bring the plans.")]
+    got = {r.message_id: r for r in quotations.conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert [got[i].reply_to for i in range(1, 12)] == [None, 1, 2, 1, None, None, 1, None, 2, 4, 5]
+    assert (got[3].conversation_id, got[3].position, got[3].text, got[7].text) == (1, 2, "Good.", "No.\nI have none.")
+
+
 def test_licences_by_line_paragraph_and_whole_text(spark):
     mit = next(t for name, t in licenses.TEMPLATES if len(t) > 200 and name == "MIT")
     rows = [(1, "Some words here.\nLicensed under CC BY-NC 4.0!", 0), (2, "intro\n\n" + mit.replace(" and ", "\nand ") + "\n\nmore words", 0), (3, "no licence at all", 0), (4, None, 0)]
