@@ -1,14 +1,18 @@
 """Licence texts and notices in documents, by Dice similarity of word bigrams to templates.
 
 Each line, each paragraph and the whole text of a document is compared, in lower case and
-without punctuation. A similarity of at least t needs sets whose sizes differ by a factor of
+without punctuation, and so is each run of words as long as a template that shares enough
+bigrams with it, wherever it begins and ends. Where places overlap, the one that has most in
+common with its template counts, so a licence isn't taken for another that is a part of it.
+
+A similarity of at least t needs sets whose sizes differ by a factor of
 at most (2 - t) / t, which leaves few templates to compare, and a part that shares too few
 bigrams with all templates together is not compared at all.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 
 import numpy as np
@@ -56,8 +60,8 @@ def bigrams(text: str) -> np.ndarray:
     return np.unique(joined(words, 2)) if len(words) > 1 else words
 
 
-def parts_of(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes, and (text, first word, end word) of all lines, paragraphs and whole texts with two words or more."""
+def parts_of(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes, where each text's words begin, and (text, first word, end word) of all lines, paragraphs and whole texts with two words or more."""
     breaks = np.flatnonzero(data == 10) + 1
     edges = np.unique(np.concatenate([bounds, breaks]))
     words, at = word_hashes(data, edges)
@@ -71,18 +75,45 @@ def parts_of(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
         np.stack([text, begin, end], axis=1), np.stack([text[first], begin[first], end[last]], axis=1),
         np.stack([np.arange(len(bounds) - 1), at[whole[:-1]], at[whole[1:]]], axis=1)]), axis=0)
     spans = spans[spans[:, 2] - spans[:, 1] > 1]
-    return words, *spans.T
+    return words, at[whole], *spans.T
+
+
+def likely_windows(places: np.ndarray, text_at: np.ndarray, length: int, least: float) -> Iterator[tuple[int, int]]:
+    """(first word, end word) of the fullest runs of ``length`` words with ``least`` or more of the bigrams that begin at ``places``."""
+    stop = text_at[np.searchsorted(text_at, places, side="right")] if len(places) else places
+    places, stop = places[places + 1 < stop], stop[places + 1 < stop]
+    end = np.minimum(places + length, stop)
+    count = np.searchsorted(places, end - 1) - np.arange(len(places))
+    full = np.flatnonzero(count >= least)
+    while len(full):
+        near = int(np.searchsorted(places[full], places[full[0]] + length))
+        best = full[np.argmax(count[full[:near]])]
+        yield int(places[best]), int(end[best])
+        full = full[near:]
+
+
+def apart(matches: list[tuple]) -> list[tuple]:
+    """Of matches (shared bigrams, similarity, -template, first word, end word), those that overlap no better one."""
+    kept: list[tuple[int, int]] = []
+    out = []
+    for match in sorted(matches, key=lambda m: (-m[0], -m[1], -m[2], m[3], m[4])):
+        i = bisect_left(kept, match[3:])
+        if (i == 0 or kept[i - 1][1] <= match[3]) and (i == len(kept) or kept[i][0] >= match[4]):
+            insort(kept, match[3:])
+            out.append(match)
+    return out
 
 
 def licensed(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, *, id_col: str = "doc_id", text_col: str = "text", least: float = 0.8) -> DataFrame:
     """(id, license, similarity, first_word, n_words): the best place of each licence in each document that has one.
 
-    Every part of the text is given its most similar template, the first of equals, if the
+    Every place in the text is given its most similar template, the first of equals, if the
     similarity is ``least`` or more. Null and empty texts have none; repeated rows each give
     their own result, other columns are ignored, and no rows give none.
     """
     known = sorted(((bigrams(text), i) for i, (_, text) in enumerate(templates)), key=lambda t: (len(t[0]), t[1]))
     sizes, every = [len(b) for b, _ in known], np.unique(np.concatenate([b for b, _ in known]))
+    lengths = [len(text.encode().translate(_PLAIN.tobytes()).split()) for _, text in templates]
     ratio = (2 - least) / least
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,26 +122,36 @@ def licensed(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES
         for batch in batches:
             best: dict[tuple[int, str], tuple[float, int, int]] = {}
             for first, _, data, bounds in text_chunks(batch.column(1)):
-                words, text, begin, end = parts_of(_PLAIN[data], bounds)
+                words, text_at, text, begin, end = parts_of(_PLAIN[data], bounds)
                 if not len(words) > 1:
                     continue
                 pairs = joined(words, 2)
                 at = np.flatnonzero(marked[pairs >> np.uint64(48)])
+                at = at[np.isin(pairs[at], every)]
                 hits = np.zeros(len(words) + 1, dtype=np.int64)
-                hits[at[np.isin(pairs[at], every)] + 1] = 1
+                hits[at + 1] = 1
                 hits = np.cumsum(hits)
-                text_begin = np.full(len(bounds), len(words))
-                np.minimum.at(text_begin, text, begin)
+                found: dict[int, list[tuple]] = {}
                 # the similarity needs at least as many common bigrams as the smallest template has, divided by the ratio
                 for i in np.flatnonzero(hits[end - 1] - hits[begin] >= (sizes[0] / ratio)).tolist():
                     own = np.unique(pairs[begin[i]:end[i] - 1])
-                    chosen = (0.0, 0, "")
+                    chosen = (0.0, 0, 0)
                     for other, k in known[bisect_left(sizes, len(own) / ratio):bisect_right(sizes, len(own) * ratio)]:
-                        value = 2 * len(np.intersect1d(own, other, assume_unique=True)) / (len(own) + len(other))
-                        chosen = max(chosen, (value, -k, templates[k][0]))
-                    key = (first + int(text[i]), chosen[2])
-                    if chosen[0] >= least and chosen[0] > best.get(key, (0.0,))[0]:
-                        best[key] = chosen[0], int(begin[i] - text_begin[text[i]]), int(end[i] - begin[i])
+                        shared = len(np.intersect1d(own, other, assume_unique=True))
+                        chosen = max(chosen, (2 * shared / (len(own) + len(other)), -k, shared))
+                    if chosen[0] >= least:
+                        found.setdefault(int(text[i]), []).append((chosen[2], chosen[0], chosen[1], int(begin[i]), int(end[i])))
+                for other, k in known:
+                    for start, stop in likely_windows(at[np.isin(pairs[at], other)], text_at, lengths[k], len(other) / ratio):
+                        own = np.unique(pairs[start:stop - 1])
+                        shared = len(np.intersect1d(own, other, assume_unique=True))
+                        if (value := 2 * shared / (len(own) + len(other))) >= least:
+                            found.setdefault(int(np.searchsorted(text_at, start, side="right")) - 1, []).append((shared, value, -k, start, stop))
+                for i, matches in found.items():
+                    for _, value, k, start, stop in sorted(apart(matches), key=lambda m: m[3]):
+                        key = (first + i, templates[-k][0])
+                        if value > best.get(key, (0.0,))[0]:
+                            best[key] = value, start - int(text_at[i]), stop - start
             rows = sorted(best)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array([r[0] for r in rows], pa.int64())), pa.array([r[1] for r in rows], pa.string()), pa.array([best[r][0] for r in rows], pa.float64()),
