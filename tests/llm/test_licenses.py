@@ -14,3 +14,16 @@ def test_notices_inside_lines_and_wrapped_before_code(spark):
     code = "\n".join(f"value_{i} = compute(value_{i - 1}, {i})" for i in range(1, 60))
     line = "Copyright 2020 Some Person and others. Licensed under the MIT License. See the project page for more about how to take part in it."
     assert found(spark, line, f"import os\n{wrapped}\n{code}", "see the licence of the project under the link", "Licensed under\n", "the MIT License") == [{"MIT"}, {"Apache-2.0"}, set(), set(), set()]
+
+
+def test_versions_and_variants_are_told_apart(spark):
+    gnu = ("{0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1}General Public License as published by the Free Software Foundation; "
+           "either version {2} of the License, or (at your option) any later version.")
+    kinds = {"GPL-2.0": ("", "2"), "GPL-3.0": ("", "3"), "LGPL-2.1": ("Lesser ", "2.1"), "LGPL-3.0": ("Lesser ", "3"), "AGPL-3.0": ("Affero ", "3")}
+    assert found(spark, *(gnu.format("This program", *k) for k in kinds.values())) == [{k} for k in kinds]
+    head = "Copyright (c) 2020, Some Person\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\n"
+    two = ("1. Redistributions of source code must retain the above copyright notice, this\n   list of conditions and the following disclaimer.\n\n2. Redistributions in binary form must reproduce the above copyright notice,\n"
+           "   this list of conditions and the following disclaimer in the documentation\n   and/or other materials provided with the distribution.\n\n")
+    three = ("3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products derived from\n   this software without specific prior written permission.\n\n")
+    end = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\"\nAND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."
+    assert found(spark, head + two + end, head + two + three + end) == [{"BSD-2-Clause"}, {"BSD-3-Clause"}]
