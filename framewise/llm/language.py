@@ -13,11 +13,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from framewise.llm.shingles import text_chunks
-from framewise.llm.storage import bounded_sample
 
 WINDOW = 256
 WIDTHS, FILTERS = (2, 3, 4), 16
@@ -130,11 +129,32 @@ class Reader:
         return softmax(x @ self.network.weights + self.network.bias)
 
 
+def shares(counts: dict[str, int], rows: int) -> dict[str, int]:
+    """``rows`` divided evenly among the languages; what a rare one can't fill goes to the others, and each gets one at least."""
+    out = {}
+    for i, name in enumerate(sorted(counts, key=lambda n: (counts[n], n))):
+        out[name] = min(counts[name], max(1, rows // (len(counts) - i)))
+        rows -= out[name]
+    return out
+
+
+def even_sample(texts: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` of the texts (doc_id, lang, text) at most, with every language among them: the same ones on every run."""
+    counts = {r["lang"]: r["count"] for r in texts.groupBy("lang").count().collect()}
+    # a hash lets through somewhat more rows of each language than are taken, so that few are ranked
+    taken = [(name, n, min(1.0, (n + 6 * n ** 0.5 + 30) / counts[name])) for name, n in shares(counts, rows).items()]
+    order = F.xxhash64("doc_id", "text")
+    near = (texts.join(F.broadcast(texts.sparkSession.createDataFrame(taken, "lang string, taken long, near double")), "lang")
+            .where(F.pmod(order, F.lit(1 << 30)) < F.col("near") * (1 << 30)))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(order))
+    return near.withColumn("rank", rank).where("rank <= taken").select(texts.columns)
+
+
 def fit(docs: DataFrame, usable: Column) -> Network | None:
-    """Train on one window of each of at most TRAINING_ROWS usable texts; None if no text has a language."""
+    """Train on one window of each of about TRAINING_ROWS usable texts at most, of every language; None if no text has one."""
     known = docs.where("lang is not null and text is not null and length(text) > 0").where(usable)
     begin = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - WINDOW + 1, F.lit(1))).cast("int") + 1
-    sample = bounded_sample(known.select("doc_id", "lang", F.substr("text", begin, F.lit(WINDOW)).alias("text")), TRAINING_ROWS, F.col("doc_id")).orderBy("doc_id", "text").toArrow()
+    sample = even_sample(known.select("doc_id", "lang", F.substr("text", begin, F.lit(WINDOW)).alias("text")), TRAINING_ROWS).orderBy("doc_id", "text").toArrow()
     if not len(sample):
         return None
     languages = sorted(set(sample["lang"].to_pylist()))
