@@ -18,6 +18,7 @@ import json
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 from html import unescape
 from zlib import crc32
 
@@ -38,18 +39,55 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 SIBLINGS = {t: s for s in (("li",), ("dt", "dd"), ("tr",), ("td", "th"), ("option",)) for t in s}
 LEFT_OUT_ELEMENTS = set("nav footer aside form dialog menu head".split())
 LEFT_OUT_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|notification|alert|newsletter|subscri\w+|signup|login|sidebar|side|aside|widget\w*|menu\w*|nav\w*|"
-    r"breadcrumbs?|pagination|pager|toolbar|footer|foot|masthead|site-header|page-header|topbar|header|comments?|commentlist|respond|repl(?:y|ies)|disqus\w*|share|sharing|social|related|recommend\w*|popup|modal|overlay|"
-    r"search\w*|form|skip-link|copyright|legal|navigation|contentinfo|complementary)(?:$|[\s_-])", re.I)
+    r"(?:^|[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|notification|alert|newsletter|subscri\w+|signup|login|aside|widget\w*|menu\w*|nav\w*|"
+    r"breadcrumbs?|pagination|pager|toolbar|footer|foot|masthead|topbar|commentlist|respond|repl(?:y|ies)|disqus\w*|share|sharing|social|related|recommend\w*|popup|modal|overlay|"
+    r"search\w*|form|skip-link|copyright|legal|navigation|contentinfo|complementary)(?:$|[_-])"
+    r"|^(?:(?:site|top|main|global|primary|secondary|left|right|post|user)[_-])?(?:side|sidebar|header|comments?)(?:[_-](?:area|list|section|wrap|wrapper|container|inner|left|right|primary|secondary|\d+))*$", re.I)
+#: Names that say how an element is laid out, not what it is.
+LAYOUT_NAMES = re.compile(r"(?:has|have|no|with|without|is|not|hide|show)[_-]", re.I)
+HEADINGS = {f"h{n}" for n in range(1, 7)}
 ARTICLE = re.compile(r"^(?:article|main)\b|\.(?:main|articlebody|article|article-body|post-content|entry-content|post-body|article-content|story-body)(?:\.|$)", re.I)
 
 #: Different pages of a host that must share a text before it counts as template, and the share of text an element must hold to be entered.
 TEMPLATE_PAGES, MOST = 5, 0.6
 
 
-def blocks(html: str) -> Iterator[tuple[str, str]]:
-    """(path, text) of each block outside left-out elements; the path names elements from the outside in."""
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
+@lru_cache(maxsize=10_000)
+def named_apart(label: str) -> bool:
+    """Whether one of an element's names says that it isn't part of the main text."""
+    return any(LEFT_OUT_NAMES.search(name) and not LAYOUT_NAMES.match(name) for name in label.split())
+
+
+def blocks(html: str) -> list[tuple[str, str]]:
+    """(path, text) of each block outside left-out elements; the path names elements from the outside in.
+
+    An element is not left out for its names if the page's main element or else its first
+    article is in it, or, on a page without these, more than half of the text.
+    """
+    found: list[tuple[str, str, tuple[int, ...]]] = []
+    main, article = None, None
+    for path, words, within, kind in all_blocks(html):
+        if kind == "main" and main is None:
+            main = within
+        elif kind == "article" and article is None:
+            article = within
+        elif not kind:
+            found.append((path, words, within))
+    kept = main if main is not None else article
+    if kept is None:
+        size: dict[int, int] = {}
+        for _, words, within in found:
+            for i in within:
+                size[i] = size.get(i, 0) + len(words)
+        whole = sum(len(words) for _, words, _ in found)
+        kept = [i for i, n in size.items() if 2 * n > whole]
+    return [(path, words) for path, words, within in found if set(within) <= set(kept)]
+
+
+def all_blocks(html: str) -> Iterator[tuple[str, str, tuple[int, ...], str]]:
+    """(path, text, numbers of the elements around it that are named apart, '') of each block, and the same with 'main' or 'article' where such an element begins."""
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]
+    number = 0
     parts: list[str] = []
     at = 0
 
@@ -66,7 +104,7 @@ def blocks(html: str) -> Iterator[tuple[str, str]]:
         if not tag or tag in INLINE:
             continue
         if words := text():
-            yield stack[-1][1], words
+            yield stack[-1][1], words, stack[-1][3], ""
         if m[2]:
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i][0] == tag:
@@ -85,14 +123,19 @@ def blocks(html: str) -> Iterator[tuple[str, str]]:
             label = " ".join(v for k, v in names.items() if k in ("class", "id", "role", "itemprop"))
             path = stack[-1][1]
             in_article = any(ARTICLE.search(e) for e in path.split(">"))
-            out = (stack[-1][2] or tag in LEFT_OUT_ELEMENTS or "hidden" in names or names.get("aria-hidden") == "true" or tag == "header" and not in_article
-                   or tag not in ("html", "body", "article", "main") and bool(label) and bool(LEFT_OUT_NAMES.search(label)))
+            out = stack[-1][2] or tag in LEFT_OUT_ELEMENTS or "hidden" in names or names.get("aria-hidden") == "true" or tag == "header" and not in_article
+            within = stack[-1][3]
+            if label and tag not in ("html", "body", "article", "main") and tag not in HEADINGS and named_apart(label):
+                number += 1
+                within = (*within, number)
             name = ".".join([tag, *sorted(set(re.sub(r"\d+", "", label).lower().split()))])
-            stack.append((tag, f"{path}>{name}" if path else name, out))
+            stack.append((tag, f"{path}>{name}" if path else name, out, within))
+            if not out and ARTICLE.search(name):
+                yield "", "", within, "main" if tag == "main" else "article"
     if not stack[-1][2]:
         parts.append(html[at:])
     if words := text():
-        yield stack[-1][1], words
+        yield stack[-1][1], words, stack[-1][3], ""
 
 
 def folded(parts: list[list]) -> list[list]:
@@ -159,7 +202,7 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
         found: dict[str, dict] = {}
         for batch in batches:
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                own = page_wrapper(list(blocks(html or "")))
+                own = page_wrapper(blocks(html or ""))
                 found[host] = merged(found[host], own) if host in found else own
             if len(found) > 10_000:
                 yield rows(found)
@@ -215,7 +258,7 @@ def extracted(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url"
             for html, rule in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
                 if rule not in known:
                     known = {**known, rule: json.loads(rule)} if len(known) < 1000 else {rule: json.loads(rule)}
-                texts.append(main_text(list(blocks(html or "")), known[rule]))
+                texts.append(main_text(blocks(html or ""), known[rule]))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=[id_col, url_col, "text"])
 
     kinds = ", ".join(f"`{c}` {pages.schema[c].dataType.simpleString()}" for c in (id_col, url_col))
