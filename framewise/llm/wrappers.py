@@ -10,12 +10,16 @@ and merged by the same alignment, so a host of any size is spread over many task
 The slots show where a host keeps its articles: under an element that says so, or else
 under the innermost element that holds most of the text. Menus, forms, notices, comments
 and the like are left out by their elements' names, template texts by being the same everywhere.
+
+Elements are told apart by the names that many pages of the host share. Names of single pages,
+such as the ids of headings, are left out of the paths, so a wrapper doesn't grow with the pages.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -50,6 +54,8 @@ ARTICLE = re.compile(r"^(?:article|main)\b|\.(?:main|articlebody|article|article
 
 #: Different pages of a host that must share a text before it counts as template, and the share of text an element must hold to be entered.
 TEMPLATE_PAGES, MOST = 5, 0.6
+#: The share of a host's pages that have a name in common, for it to be a part of paths.
+SHARED = 0.1
 
 
 @lru_cache(maxsize=10_000)
@@ -58,15 +64,20 @@ def named_apart(label: str) -> bool:
     return any(LEFT_OUT_NAMES.search(name) and not LAYOUT_NAMES.match(name) for name in label.split())
 
 
-def blocks(html: str) -> list[tuple[str, str]]:
-    """(path, text) of each block outside left-out elements; the path names elements from the outside in.
+def names_in(label: str) -> set[str]:
+    """An element's names without digits."""
+    return set(re.sub(r"\d+", "", label).lower().split())
+
+
+def blocks(html: str, shared: frozenset[str] | None = None) -> list[tuple[str, str]]:
+    """(path, text) of each block outside left-out elements; the path names elements from the outside in, by ``shared`` names only if given.
 
     An element is not left out for its names if the page's main element or else its first
     article is in it, or, on a page without these, more than half of the text.
     """
     found: list[tuple[str, str, tuple[int, ...]]] = []
     main, article = None, None
-    for path, words, within, kind in all_blocks(html):
+    for path, words, within, kind in all_blocks(html, shared):
         if kind == "main" and main is None:
             main = within
         elif kind == "article" and article is None:
@@ -84,7 +95,7 @@ def blocks(html: str) -> list[tuple[str, str]]:
     return [(path, words) for path, words, within in found if set(within) <= set(kept)]
 
 
-def all_blocks(html: str) -> Iterator[tuple[str, str, tuple[int, ...], str]]:
+def all_blocks(html: str, shared: frozenset[str] | None) -> Iterator[tuple[str, str, tuple[int, ...], str]]:
     """(path, text, numbers of the elements around it that are named apart, '') of each block, and the same with 'main' or 'article' where such an element begins."""
     stack: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]
     number = 0
@@ -128,7 +139,8 @@ def all_blocks(html: str) -> Iterator[tuple[str, str, tuple[int, ...], str]]:
             if label and tag not in ("html", "body", "article", "main") and tag not in HEADINGS and named_apart(label):
                 number += 1
                 within = (*within, number)
-            name = ".".join([tag, *sorted(set(re.sub(r"\d+", "", label).lower().split()))])
+            own = names_in(label) if label else ()
+            name = ".".join([tag, *sorted(own if shared is None else shared.intersection(own))])
             stack.append((tag, f"{path}>{name}" if path else name, out, within))
             if not out and ARTICLE.search(name):
                 yield "", "", within, "main" if tag == "main" else "article"
@@ -195,14 +207,42 @@ def main_text(page: list[tuple[str, str]], rules: dict) -> str:
     return " ".join(text for path, text in inside if (path, text) not in template)
 
 
+def shared_names(pages: DataFrame) -> DataFrame:
+    """(host, names): what at least SHARED of a host's pages (host, html) name elements, which is at most 1 / SHARED times the names of a usual page."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count: Counter[tuple[str, str]] = Counter()
+        for batch in batches:
+            for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                labels = {a[2] or a[3] or a[4] or "" for a in ATTRIBUTE.finditer(html or "")}
+                count.update((host, name) for name in {"", *names_in(" ".join(labels))})
+            if len(count) > 100_000:
+                yield rows(count)
+                count.clear()
+        yield rows(count)
+
+    def rows(count: Counter[tuple[str, str]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([h for h, _ in count], pa.string()), pa.array([n for _, n in count], pa.string()), pa.array(list(count.values()), pa.int64())], names=["host", "name", "pages"])
+
+    counts = stored(pages.mapInArrow(run, "host string, name string, pages long").groupBy("host", "name").agg(F.sum("pages").alias("pages")), "element-names")
+    whole = counts.where("name = ''").select("host", F.col("pages").alias("whole"))
+    # the name '' is on every page, so each host has a row
+    return counts.join(whole, "host").where(F.col("pages") >= F.col("whole") * SHARED).groupBy("host").agg(F.array_join(F.array_sort(F.collect_list("name")), " ").alias("names"))
+
+
+@lru_cache(maxsize=1000)
+def name_set(names: str) -> frozenset[str]:
+    return frozenset(names.split())
+
+
 def host_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, wrapper) from all pages (host, html)."""
+    """(host, wrapper) from all pages (host, html, names)."""
 
     def by_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, dict] = {}
         for batch in batches:
-            for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                own = page_wrapper(blocks(html or ""))
+            for host, html, names in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                own = page_wrapper(blocks(html or "", name_set(names)))
                 found[host] = merged(found[host], own) if host in found else own
             if len(found) > 10_000:
                 yield rows(found)
@@ -249,20 +289,21 @@ def extracted(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url"
     """
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     named = pages.select(F.col(id_col), F.col(url_col), host.alias("host"), F.col(html_col).alias("html"))
-    rules = stored(host_rules(host_wrappers(named.select("host", "html"))), "host-rules")
+    names = stored(shared_names(named.select("host", "html")), "shared-names")
+    rules = stored(host_rules(host_wrappers(named.join(names, "host").select("host", "html", "names"))).join(names, "host"), "host-rules")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, dict] = {}
         for batch in batches:
             texts = []
-            for html, rule in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
+            for html, rule, shared in zip(*(c.to_pylist() for c in batch.columns[2:]), strict=True):
                 if rule not in known:
                     known = {**known, rule: json.loads(rule)} if len(known) < 1000 else {rule: json.loads(rule)}
-                texts.append(main_text(blocks(html or ""), known[rule]))
+                texts.append(main_text(blocks(html or "", name_set(shared)), known[rule]))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=[id_col, url_col, "text"])
 
     kinds = ", ".join(f"`{c}` {pages.schema[c].dataType.simpleString()}" for c in (id_col, url_col))
-    return (named.join(rules, "host").select(id_col, url_col, "html", "rules").mapInArrow(run, f"{kinds}, text string")
+    return (named.join(rules, "host").select(id_col, url_col, "html", "rules", "names").mapInArrow(run, f"{kinds}, text string")
             .withColumn("n_chars", F.length("text").cast("long")))
 
 

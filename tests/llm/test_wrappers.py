@@ -1,5 +1,7 @@
 """Pages whose elements have misleading names. The pages are made up for the tests."""
 
+import json
+
 from framewise.llm import wrappers
 
 
@@ -14,3 +16,16 @@ def test_layout_names_and_headings_do_not_hide_the_article():
         assert texts(f"<body>{menu}<div class='{name}'><div class='story'>{story}</div></div>{end.replace('article', 'p')}") == ["Title", "A long story about a garden."]
     assert texts(f"<body>{menu}<div class='widget'><article>{story}</article>{end}</div>") == ["Title", "A long story about a garden."]
     assert texts(f"<body>{menu}<div class='search-page'>{story}</div>") == ["Title", "A long story about a garden."]
+
+
+def test_wrappers_do_not_grow_with_ids_of_single_pages(spark):
+    word = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    page = "<body><div id='top'>Site</div><div id='story'>{}</div>"
+    rows = [("a.example", page.format("".join(f"<h2 id='{word(i)}-{word(k)}'>Part {i} {k}</h2><p>Text {i} {k} goes on.</p>" for k in range(3)))) for i in range(100, 300)]
+    pages = spark.createDataFrame(rows, "host string, html string")
+    names = wrappers.shared_names(pages)
+    assert [tuple(r) for r in names.collect()] == [("a.example", " story top")]
+    wrapper = json.loads(wrappers.host_wrappers(pages.join(names, "host").select("host", "html", "names")).first().wrapper)
+    assert len(wrapper["parts"]) == 3
+    urls = pages.selectExpr("'http://a.example/' as url", "html", "1 as page_id")
+    assert all(r.text.startswith("Part ") and "Site" not in r.text for r in wrappers.extracted(urls).collect())
