@@ -91,7 +91,7 @@ class WordIds(dict):
             self.clear()
         entries = []
         for text in texts:
-            words = (_ASCII_SPACE.split(text) if _UNUSUAL_SPACE.search(text) else text.split()) if text else []
+            words = (list(filter(None, _ASCII_SPACE.split(text))) if _UNUSUAL_SPACE.search(text) else text.split()) if text else []
             entries.append(np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words)))
         begin, ids = np.array(self.begin), np.array(self.ids, dtype=np.uint32)
         penalty = np.array(self.cut_after)
