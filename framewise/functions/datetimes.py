@@ -7,6 +7,8 @@ numbers and clock fields rather than through zoned timestamps.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -174,6 +176,49 @@ def parse_timestamp(col, formats: list[str]) -> Column:
     return from_micros(F.unix_micros(F.coalesce(*tries)))
 
 
+#: Notations of a time in text: what it looks like, and its Spark datetime pattern; None stands for seconds since 1970-01-01.
+TIME_NOTATIONS = {
+    "iso": (r"\d{4}-\d{1,2}-\d{1,2}[ T]\d{1,2}:\d{2}:\d{2}", "y-M-d H:m:s"),
+    "day_first": (r"\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}", "d/M/y H:m"),
+    "month_name": (r"[A-Za-z]{3} \d{1,2}, \d{4} \d{1,2}:\d{2} ?[AaPp][Mm]", "MMM d, y h:m a"),
+    "epoch": (r"-?\d+", None),
+}
+
+
+def parse_mixed_timestamp(col, notations: Sequence[str] = tuple(TIME_NOTATIONS)) -> tuple[Column, Column]:
+    """(time, notation) of text in any of several notations; both are null if it is in none or names no real time.
+
+    The form of each row's text decides its notation, so only one parser runs per row.
+    """
+    c = F.trim(_c(col))
+    time = name = F.lit(None)
+    for notation in reversed(notations):
+        form, pattern = TIME_NOTATIONS[notation]
+        text = F.regexp_replace(F.regexp_replace(c, r"(\d)T(\d)", "$1 $2"), r" ?([AaPp][Mm])$", " $1") if pattern else c
+        value = parse_timestamp(text, [pattern]) if pattern else from_micros(c.try_cast("long") * F.lit(US_PER_SECOND))
+        fits = c.rlike(f"^{form}$")
+        time, name = F.when(fits, value).otherwise(time), F.when(fits, F.lit(notation)).otherwise(name)
+    return time, F.when(time.isNotNull(), name)
+
+
+def parse_signed_duration(col) -> Column:
+    """Whole seconds from '67:15:45' (hours may pass 24) or '2 days 19 hours 15 minutes 45 seconds', each with an optional leading minus.
+
+    Any of the four units may be left out, but not all; other text gives null.
+    """
+    c = F.trim(F.lower(_c(col)))
+    clock = r"^-?(\d+):([0-5]\d):([0-5]\d)$"
+    units = {"day": 86400, "hour": 3600, "minute": 60, "second": 1}
+    spelled = r"^-?(?=\d)" + r" ?".join(rf"(?:(\d+) {unit}s?)?" for unit in units) + "$"
+
+    def total(pattern: str, scales) -> Column:
+        parts = [F.coalesce(F.regexp_extract(c, pattern, i).try_cast("long"), F.lit(0)) * F.lit(scale) for i, scale in enumerate(scales, 1)]
+        return sum(parts[1:], parts[0])
+
+    size = F.when(c.rlike(clock), total(clock, (3600, 60, 1))).when(c.rlike(spelled), total(spelled, units.values()))
+    return F.when(c.startswith("-"), -size).otherwise(size)
+
+
 def timestamp_from_epoch(col, unit: str = "s") -> Column:
     """Zone-free timestamp from a number of s, ms or us since 1970-01-01."""
     scale = {"s": US_PER_SECOND, "ms": 1000, "us": 1}[unit]

@@ -252,3 +252,8 @@ def replace_values(column: Column, values: Mapping[object, object] | None = None
     for pattern, text in (patterns or {}).items():
         column = F.regexp_replace(column, pattern, text)
     return column
+
+
+def row_lookup(choice: Column, columns: Sequence[str]) -> Column:
+    """The row's own value in the one of ``columns`` that ``choice`` names; null for any other name."""
+    return F.coalesce(*[F.when(choice == c, F.col(f"`{c}`")) for c in columns])

@@ -485,3 +485,39 @@ def andrews_curves(spark: SparkSession, base: str, samples: int = 200, class_col
             curve = curve + F.col(SHARES[pair + 1]) * F.cos(t * k)
     return pts.select(class_column, F.col("sample").cast("int").alias("sample"), t.alias("t"),
                       curve.alias("mean_curve"), "n_colleges")
+
+
+# ---------------------------------------------------------------- a region's leading group
+
+LEADING_GROUP_GAP_SQL = (
+    "WITH l AS (SELECT stabbr, i, name, SUM(ugds * share) AS n, SUM(ugds) AS total FROM ("
+    + " UNION ALL ".join(f"SELECT stabbr, {i} AS i, '{s}' AS name, ugds, {s} AS share FROM colleges" for i, s in enumerate(SHARES))
+    + ") WHERE ugds IS NOT NULL AND NOT isnan(ugds) AND share IS NOT NULL AND NOT isnan(share) GROUP BY ALL), "
+    "g AS (SELECT stabbr, name, n / NULLIF(total, 0) AS region_share FROM l QUALIFY ROW_NUMBER() OVER (PARTITION BY stabbr ORDER BY ROUND(n, 6) DESC, i) = 1), "
+    "c AS (SELECT unitid, c.stabbr, name AS leading_group, region_share, CASE name "
+    + " ".join(f"WHEN '{s}' THEN CASE WHEN isnan({s}) THEN NULL ELSE {s} END" for s in SHARES)
+    + " END AS own_share FROM colleges c LEFT JOIN g ON c.stabbr IS NOT DISTINCT FROM g.stabbr) SELECT *, own_share - region_share AS gap FROM c"
+)
+
+
+def leading_group_gap(spark: SparkSession, base: str) -> DataFrame:
+    """Per college, its share of the student group that leads in its region, compared with the region's share.
+
+    A group's headcount sums enrolment times share over the region's colleges that state both, and
+    the region's share divides it by those colleges' enrolment. Equal headcounts (to a millionth
+    of a student) go to the first group in the table's order. The regional figures are one row per region.
+    """
+    from framewise.operators.frames import row_lookup
+    from framewise.operators.windows import as_missing
+
+    c = read_table(spark, base, "colleges", ["unitid", "stabbr", "ugds", *SHARES])
+    c = c.withColumns({x: as_missing(x) for x in ("ugds", *SHARES)})
+    stated = {s: F.when(F.col(s).isNotNull(), F.col("ugds")) for s in SHARES}
+    sums = c.groupBy("stabbr").agg(*[F.sum(F.col("ugds") * F.col(s)).alias(s) for s in SHARES], *[F.sum(stated[s]).alias(f"{s}_of") for s in SHARES])
+    rounded = sums.select("*", *[F.round(s, 6).alias(f"{s}_rounded") for s in SHARES])
+    leading = rounded.withColumn("leading_group", _first_largest([f"{s}_rounded" for s in SHARES], SHARES))
+    headcount, enrolled = row_lookup(F.col("leading_group"), SHARES), row_lookup(F.concat("leading_group", F.lit("_of")), [f"{s}_of" for s in SHARES])
+    regions = leading.select(F.col("stabbr").alias("_region"), "leading_group", F.when(enrolled != 0, headcount / enrolled).alias("region_share"))
+    own = row_lookup(F.col("leading_group"), SHARES)
+    return c.join(regions, F.col("stabbr").eqNullSafe(F.col("_region")), "left").select(
+        "unitid", "stabbr", "leading_group", "region_share", own.alias("own_share"), (own - F.col("region_share")).alias("gap"))

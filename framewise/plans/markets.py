@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from framewise.functions.datetimes import US_PER_HOUR, US_PER_MINUTE, floor_micros, to_micros
 from framewise.operators import stats
+from framewise.operators.align import reconcile
 from framewise.operators.asof import asof_join
 from framewise.operators.scan import blocked_ffill, blocked_row_number, split_evenly
-from framewise.operators.windows import UNBOUNDED, ordered, rolling, with_ewm_mean, ewm_alpha
+from framewise.operators.windows import UNBOUNDED, as_missing, ordered, rolling, with_ewm_mean, ewm_alpha
 from framewise.sources.tables import read_distinct, read_table
 
 # ---------------------------------------------------------------- as-of matching
@@ -643,3 +644,46 @@ def trade_close_positions(spark: SparkSession, base: str) -> DataFrame:
                     (F.col("closes_below") + F.coalesce(F.col("_eq"), F.lit(0))).alias("closes_at_or_below"),
                     F.coalesce(F.col("n_closes"), F.lit(0)).alias("n_closes"))
 
+
+# ---------------------------------------------------------------- published against traded prices
+
+PRICE_BAR_RECONCILE_SQL = """
+WITH t AS (SELECT *, CASE WHEN isnan(price) THEN NULL ELSE price END AS p FROM trades),
+b AS (SELECT ticker, CAST(trade_time AS DATE) AS price_date, arg_min(p, (trade_time, trade_id)) FILTER (p IS NOT NULL) AS open, MAX(p) AS high, MIN(p) AS low,
+        arg_max(p, (trade_time, trade_id)) FILTER (p IS NOT NULL) AS close, CAST(SUM(quantity) AS BIGINT) AS volume, TRUE AS here FROM t GROUP BY ALL),
+d AS (SELECT ticker, price_date, CASE WHEN isnan(open) THEN NULL ELSE open END AS open, CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+        CASE WHEN isnan(low) THEN NULL ELSE low END AS low, CASE WHEN isnan(close) THEN NULL ELSE close END AS close, volume, TRUE AS here FROM daily_prices)
+SELECT COALESCE(b.ticker, d.ticker) AS ticker, COALESCE(b.price_date, d.price_date) AS price_date,
+  CASE WHEN d.here IS NULL THEN 'trades' WHEN b.here IS NULL THEN 'published' ELSE 'both' END AS side,
+  GREATEST(b.high, d.high) AS high, LEAST(b.low, d.low) AS low, COALESCE(d.close, b.close) AS close,
+  COALESCE(d.volume, 0) - COALESCE(b.volume, 0) AS volume_gap,
+  CASE WHEN b.here AND d.here THEN list_filter([CASE WHEN b.open IS DISTINCT FROM d.open THEN 'open' END, CASE WHEN b.high IS DISTINCT FROM d.high THEN 'high' END,
+    CASE WHEN b.low IS DISTINCT FROM d.low THEN 'low' END, CASE WHEN b.close IS DISTINCT FROM d.close THEN 'close' END,
+    CASE WHEN b.volume IS DISTINCT FROM d.volume THEN 'volume' END], lambda x: x IS NOT NULL) END AS differing
+FROM b FULL JOIN d ON b.ticker IS NOT DISTINCT FROM d.ticker AND b.price_date = d.price_date
+"""
+
+
+def traded_bars(trades: DataFrame) -> DataFrame:
+    """Open, high, low, close and volume per ticker and day; a trade without a price counts for volume only.
+
+    First and last prices come from plain aggregates over (time, id), combined before the
+    shuffle, so a hot ticker's day is never sorted.
+    """
+    price = as_missing("price")
+    order = F.when(price.isNotNull(), F.struct("trade_time", "trade_id"))
+    return trades.groupBy("ticker", F.to_date("trade_time").alias("price_date")).agg(
+        F.min_by(price, order).alias("open"), F.max(price).alias("high"), F.min(price).alias("low"),
+        F.max_by(price, order).alias("close"), F.sum("quantity").alias("volume"))
+
+
+def price_bar_reconcile(spark: SparkSession, base: str) -> DataFrame:
+    """Published daily bars matched with bars built from the trades: one combined bar per day, and the fields that disagree."""
+    bars = traded_bars(read_table(spark, base, "trades", ["trade_id", "trade_time", "ticker", "price", "quantity"]))
+    published = read_table(spark, base, "daily_prices", ["ticker", "price_date", "open", "high", "low", "close", "volume"])
+    published = published.withColumns({c: as_missing(c) for c in ("open", "high", "low", "close")})
+    none = F.lit(0).cast("long")
+    merged = reconcile(bars, published, ["ticker", "price_date"], {
+        "open": None, "high": F.greatest, "low": F.least, "close": lambda traded, known: F.coalesce(known, traded),
+        "volume": lambda traded, known: F.coalesce(known, none) - F.coalesce(traded, none)}, names=("trades", "published"))
+    return merged.withColumnRenamed("volume", "volume_gap")

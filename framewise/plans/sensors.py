@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from framewise.functions.datetimes import US_PER_HOUR, US_PER_SECOND, floor_micros, from_micros, to_micros
+from framewise.operators.gaps import regular_grid
 from framewise.operators.windows import (UNBOUNDED, as_missing, fill_directional, ordered,
                                          reversed_order,
                                          rolling_weighted_mean, weighted_window)
@@ -241,6 +242,32 @@ def curve_interpolate(spark: SparkSession, base: str, method: str = "cubic", ord
                       F.coalesce(F.col("reading_value"), F.col("_fill")).alias("filled_value"))
 
 
+SENSOR_GRID_REPAIR_SQL = f"""
+WITH m AS (SELECT sensor_id, epoch_us(reading_time) // 600000000 AS b, AVG({VALUE}) AS v FROM {DEDUPED} GROUP BY ALL),
+s AS (SELECT sensor_id, UNNEST(range(MIN(b), MAX(b) + 1)) AS b FROM m GROUP BY sensor_id),
+n AS (SELECT s.sensor_id, s.b, v,
+  LAST_VALUE(CASE WHEN v IS NOT NULL THEN s.b END IGNORE NULLS) OVER before AS b0, LAST_VALUE(v IGNORE NULLS) OVER before AS v0,
+  FIRST_VALUE(CASE WHEN v IS NOT NULL THEN s.b END IGNORE NULLS) OVER after AS b1, FIRST_VALUE(v IGNORE NULLS) OVER after AS v1
+  FROM s LEFT JOIN m ON s.sensor_id = m.sensor_id AND s.b = m.b
+  WINDOW before AS (PARTITION BY s.sensor_id ORDER BY s.b ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         after AS (PARTITION BY s.sensor_id ORDER BY s.b ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)),
+f AS (SELECT *, CASE WHEN v IS NOT NULL THEN v WHEN b - b0 > 3 THEN NULL WHEN b1 IS NULL THEN v0 ELSE v0 + (v1 - v0) * (b - b0) / (b1 - b0) END AS value FROM n)
+SELECT sensor_id, CAST(make_timestamp(b * 600000000) AS TIMESTAMP) AS bin_start, value,
+  CASE WHEN v IS NOT NULL THEN 'read' WHEN value IS NOT NULL THEN 'filled' ELSE 'empty' END AS source FROM f
+"""
+
+
+def sensor_grid_repair(spark: SparkSession, base: str, step_minutes: int = 10, limit: int | None = 3,
+                       direction: str = "forward", area: str | None = None) -> DataFrame:
+    """Each sensor's readings as means on a regular time grid, with short outages interpolated.
+
+    At most ``limit`` bins after a read bin are filled (or before one, or either, by
+    ``direction``), and only between read bins or only beyond them if ``area`` says so.
+    """
+    return regular_grid(_readings(spark, base), "sensor_id", "reading_time", "reading_value",
+                        step_minutes * 60 * US_PER_SECOND, limit, direction, area)
+
+
 # ---------------------------------------------------------------- statistics
 
 AUTOCORRELATION_K = 24

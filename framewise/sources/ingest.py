@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-
+from framewise.functions.datetimes import parse_mixed_timestamp, parse_signed_duration
 
 def validate_delimited(spark: SparkSession, path: str, schema: StructType, header: str, sep: str = ",") -> DataFrame:
     """Parse delimited lines (header lines dropped) into typed columns plus a ``_reason`` for bad lines.
@@ -69,3 +69,20 @@ def ingest_with_quarantine(spark: SparkSession, parsed: DataFrame, valid_codes:
     good = checked.where(F.col("_reason").isNull()).drop("_line", "_reason")
     good.write.mode("error").partitionBy(partition_by).parquet(table_dir)
     return spark.read.parquet(table_dir)
+
+
+def ingest_mixed_times(spark: SparkSession, path: str, table_dir: str, quarantine_dir: str, id_name: str = "id", sep: str = "\t") -> DataFrame:
+    """Load a log of lines 'id, time, duration' whose times and durations are written in several notations.
+
+    Every line becomes a stored row (id, reported_at, took_seconds, readable), with null for
+    what can't be read. Lines whose time can't be read also go to ``quarantine_dir`` as JSON,
+    with their original text. Returns the stored rows.
+    """
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    fields = F.from_csv("line", f"`{id_name}` long, happened string, took string", {"sep": sep})
+    typed = lines.select("line", fields.alias("f")).select("line", f"f.`{id_name}`", "f.happened", "f.took")
+    reported_at, _ = parse_mixed_timestamp("happened")
+    rows = typed.select("line", id_name, reported_at.alias("reported_at"), parse_signed_duration("took").alias("took_seconds")).withColumn("readable", F.col("reported_at").isNotNull())
+    rows.where("not readable").select("line").write.mode("error").json(quarantine_dir)
+    rows.drop("line").write.mode("error").parquet(table_dir)
+    return spark.read.parquet(table_dir)
