@@ -27,9 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-#: Distinct words whose ids a worker remembers, and bytes of text encoded at a time.
-REMEMBERED_WORDS, REMEMBERED_PAIRS = 800_000, 800_000
-CHUNK_BYTES = 8 << 20
+#: Distinct words whose ids a worker remembers, pairs of tokens it knows to stay apart or not, and bytes of text encoded at a time.
+REMEMBERED_WORDS, REMEMBERED_PAIRS = 300_000, 300_000
+CHUNK_BYTES = 2 << 20
 
 END = "\n"  # the end of a word as a letter of its own; no byte-level letter is white space
 NEVER = 1 << 62
@@ -205,6 +205,33 @@ def chunks(column: pa.Array) -> Iterator[tuple[int, int]]:
     yield from zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)
 
 
+def token_batches(batches: Iterator[pa.RecordBatch], tokenizer_file: str) -> Iterator[pa.RecordBatch]:
+    """Batches of (id, text) as batches of (id, n_tokens, ids)."""
+    table = word_table(tokenizer_file)
+    for batch in batches:
+        for begin, end in chunks(batch.column(1)):
+            part = batch.slice(begin, end - begin)
+            gc.disable()  # a trie is many small objects without cycles, which the collector would visit again and again
+            try:
+                ids, counts = table.encode_texts(part.column(1).cast(pa.large_binary()).to_pylist())
+            finally:
+                gc.enable()
+            bounds = np.concatenate(([0], np.cumsum(counts))) * 4
+            own = pa.Array.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(ids)])
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts, pa.int64()), own.cast(pa.binary())], names=[batch.schema.names[0], "n_tokens", "ids"])
+
+
+def text_batches(batches: Iterator[pa.RecordBatch], tokenizer_file: str, ids_col: str, into: str) -> Iterator[pa.RecordBatch]:
+    """The same batches with the text of ``ids_col`` as a further column."""
+    text = token_texts(tokenizer_file)
+    for batch in batches:
+        ids = batch.column(batch.schema.get_field_index(ids_col))
+        for begin, end in chunks(ids):
+            part = ids.slice(begin, end - begin).to_pylist()
+            joined = [b" ".join(map(text.__getitem__, np.frombuffer(own or b"", "<u4").tolist())) for own in part]
+            yield pa.RecordBatch.from_arrays([*batch.slice(begin, end - begin).columns, pa.array(joined, pa.binary()).cast(pa.string())], names=[*batch.schema.names, into])
+
+
 def encoded(docs: DataFrame, tokenizer_file: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_tokens, ids) for each row: the text's token ids as little-endian 32-bit numbers.
 
@@ -212,23 +239,8 @@ def encoded(docs: DataFrame, tokenizer_file: str, *, id_col: str = "doc_id", tex
     text has no tokens. A null id or a repeated row is encoded as it is, other columns are
     ignored, and no rows give none.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = word_table(tokenizer_file)
-        for batch in batches:
-            for begin, end in chunks(batch.column(1)):
-                part = batch.slice(begin, end - begin)
-                gc.disable()  # a trie is many small objects without cycles, which the collector would visit again and again
-                try:
-                    ids, counts = table.encode_texts(part.column(1).cast(pa.large_binary()).to_pylist())
-                finally:
-                    gc.enable()
-                bounds = np.concatenate(([0], np.cumsum(counts))) * 4
-                own = pa.Array.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(ids)])
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts, pa.int64()), own.cast(pa.binary())], names=names)
-
-    names = [id_col, "n_tokens", "ids"]
-    return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, n_tokens long, ids binary")
+    schema = f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, n_tokens long, ids binary"
+    return docs.select(id_col, text_col).mapInArrow(lambda batches: token_batches(batches, tokenizer_file), schema)
 
 
 def decoded(tokens: DataFrame, tokenizer_file: str, *, ids_col: str = "ids", into: str = "decoded") -> DataFrame:
@@ -237,24 +249,17 @@ def decoded(tokens: DataFrame, tokenizer_file: str, *, ids_col: str = "ids", int
     The vocabulary has no rule for joining tokens, so each stands as in the vocabulary, with
     its end mark, and one space lies between two. Null or empty ids give an empty text.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text = token_texts(tokenizer_file)
-        for batch in batches:
-            ids = batch.column(batch.schema.get_field_index(ids_col))
-            for begin, end in chunks(ids):
-                part = ids.slice(begin, end - begin).to_pylist()
-                joined = [b" ".join(map(text.__getitem__, np.frombuffer(own or b"", "<u4").tolist())) for own in part]
-                yield pa.RecordBatch.from_arrays([*batch.slice(begin, end - begin).columns, pa.array(joined, pa.binary()).cast(pa.string())], names=[*batch.schema.names, into])
-
-    return tokens.mapInArrow(run, StructType([*tokens.schema, StructField(into, StringType())]))
+    schema = StructType([*tokens.schema, StructField(into, StringType())])
+    return tokens.mapInArrow(lambda batches: text_batches(batches, tokenizer_file, ids_col, into), schema)
 
 
 def encoded_documents(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
     """Token counts of all documents, and checksums of their ids and of the text decoded from them.
 
-    The vocabulary is word_bpe_49k.json in TOKENIZER_DIR unless another file is given.
+    Both steps run in one worker, which halves the memory of their tables. The vocabulary is
+    word_bpe_49k.json in TOKENIZER_DIR unless another file is given.
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    both = decoded(encoded(spark.read.parquet(f"{folder}/documents.parquet"), path), path)
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    both = docs.mapInArrow(lambda batches: text_batches(token_batches(batches, path), path, "ids", "decoded"), "doc_id long, n_tokens long, ids binary, decoded string")
     return both.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
