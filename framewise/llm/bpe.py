@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 #: Distinct words whose ids a worker remembers, pairs of tokens it knows to stay apart or not, and bytes of text encoded at a time.
-REMEMBERED_WORDS, REMEMBERED_PAIRS = 300_000, 300_000
-CHUNK_BYTES = 2 << 20
+REMEMBERED_WORDS, REMEMBERED_PAIRS = 400_000, 400_000
+CHUNK_BYTES = 4 << 20
 
 END = "\n"  # the end of a word as a letter of its own; no byte-level letter is white space
 NEVER = 1 << 62
@@ -57,8 +57,8 @@ class Merges:
         lengths: dict[str, set[int]] = {}
         for token in self.ids:
             lengths.setdefault(token[-3:], set()).add(len(token))
-        self.lengths = {ending: sorted(found, reverse=True) for ending, found in lengths.items()}  # of the tokens with these last letters
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.lengths = {ending: sorted(found) for ending, found in lengths.items()}  # of the tokens with these last letters
+        self.apart: dict[int, bool] = {}
         self.rank: dict[tuple[int, int], int] = {}
         # What stands at a token's left and right edge while it is built, each with the merge that uses it up.
         self.left = {i: ((i, NEVER),) for i in self.letters}
@@ -72,9 +72,10 @@ class Merges:
 
     def stay_apart(self, one: int, two: int) -> bool:
         """Whether no merge joins the two tokens, or parts at their common edge, before both are complete."""
-        known = self.apart.get((one, two))
+        pair = one << 32 | two
+        known = self.apart.get(pair)
         if known is None:
-            known = self.apart[one, two] = self.edges_stay_apart(one, two)
+            known = self.apart[pair] = self.edges_stay_apart(one, two)
         return known
 
     def edges_stay_apart(self, one: int, two: int) -> bool:
@@ -87,14 +88,13 @@ class Merges:
 
     def last_token(self, path: str, end: int, last: list[int]) -> int:
         """The last token of the first ``end`` letters, given that of every shorter beginning."""
-        likely = end - 1 - self.letters[last[end - 1]] if end > 1 else 0  # the letter before lengthens its token
-        begins = [likely]
         for letters in range(min(3, end), 0, -1):
-            begins += [end - length for length in self.lengths.get(path[end - letters:end], ()) if length <= end]
-        for begin in begins:
-            token = self.ids.get(path[begin:end])
-            if token is not None and (begin == 0 or self.stay_apart(last[begin], token)):
-                return token
+            for length in self.lengths.get(path[end - letters:end], ()):
+                begin = end - length
+                if begin >= 0:
+                    token = self.ids.get(path[begin:end])
+                    if token is not None and (begin == 0 or self.stay_apart(last[begin], token)):
+                        return token
         raise ValueError(f"no token for the letter {path[end - 1]!r}")
 
     def encode(self, words: Iterable[str]) -> dict[str, list[int]]:
@@ -111,7 +111,12 @@ class Merges:
             path = path[:depth] + letters
             del last[depth + 1:]
             for end in range(depth + 1, len(path) + 1):
-                last.append(self.last_token(path, end, last))
+                # Most often, the letter lengthens the token before it.
+                begin = end - 1 - self.letters[last[end - 1]] if end > 1 else 0
+                token = self.ids.get(path[begin:end])
+                if token is None or (begin and not self.stay_apart(last[begin], token)):
+                    token = self.last_token(path, end, last)
+                last.append(token)
             branches.extend((len(path), *branch) for branch in below.values())
             if not below:
                 ids, end = [], len(path)
@@ -157,13 +162,19 @@ class WordTable(dict):
     def add(self, words: list[bytes]) -> None:
         """Encode words that aren't known yet."""
         texts = [word.decode() for word in words]
-        plain = [text for text in texts if text.split() == [text] and not self.special_text.search(text)]
-        parts: dict[str, list] = dict(zip(plain, self.pieces(plain), strict=True))
+        parts: dict[str, list] = {}
+        plain = []
         for text in texts:
-            if text not in parts:  # has a special token or white space other than ASCII
+            bare = text.rstrip(".,;:!?") if text.isascii() else ""
+            if bare.isalpha():  # most words need no pattern: letters, then perhaps marks
+                parts[text] = [bare.lower(), text[len(bare):]] if len(bare) < len(text) else [bare.lower()]
+            elif text.split() == [text] and not self.special_text.search(text):
+                plain.append(text)
+            else:  # has a special token or white space other than ASCII
                 parts[text] = []
                 for part in self.special_text.split(text):
                     parts[text] += [self.special[part]] if part in self.special else [piece for piece, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(part))]
+        parts.update(zip(plain, self.pieces(plain), strict=True))
         known = self.merges.encode({part for own in parts.values() for part in own if isinstance(part, str)})
         for word, text in zip(words, texts, strict=True):
             for part in parts[text]:
