@@ -5,7 +5,7 @@ at a small angle agree in some table with high probability. The number of bits g
 the number of vectors, so buckets keep their size, and the number of tables with it, so the
 chance of missing a link keeps too. Equal vectors are one from the start. Two vectors are
 counted in the first table where they meet, so no pair is ever written down: a bucket gives
-each vector's count of new links and one link to the smallest vector it is connected with.
+each vector's count of new links and the first vector it is connected with there.
 """
 
 from __future__ import annotations
@@ -33,8 +33,22 @@ def table_plan(vectors: int, least: float) -> tuple[int, int]:
     return math.ceil(math.log(MISSED) / math.log(1 - meet)), bits
 
 
+def joined(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Groups of rows, each named by its first row, after row i[k] was linked with row j[k] for every k."""
+    while True:
+        one, two = root[i], root[j]
+        apart = one != two
+        if not apart.any():
+            return root
+        i, j, one, two = i[apart], j[apart], one[apart], two[apart]
+        root = root.copy()
+        np.minimum.at(root, np.maximum(one, two), np.minimum(one, two))
+        while (root != root[root]).any():
+            root = root[root]
+
+
 def bucket_links(x: np.ndarray, copies: np.ndarray, keys: np.ndarray, table: int, one: np.ndarray, two: np.ndarray, same: bool, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """For two sets of rows: links each row gains (copies counted), and the first row it links with (itself if none)."""
+    """For two sets of rows: links each row gains (copies counted), and the first row it is connected with (itself if none)."""
     gained, first = np.zeros(len(x), dtype=np.int64), np.arange(len(x))
     for a in range(0, len(one), 512):
         rows = one[a:a + 512]
@@ -43,7 +57,7 @@ def bucket_links(x: np.ndarray, copies: np.ndarray, keys: np.ndarray, table: int
         i, j = rows[r], two[c]
         new = (i < j) if same else np.ones(len(i), dtype=bool)
         i, j = i[new], j[new]
-        np.minimum.at(first, j, i)
+        first = joined(first, i, j)
         unseen = ~(keys[i, :table] == keys[j, :table]).any(axis=1)
         np.add.at(gained, i[unseen], copies[j[unseen]])
         np.add.at(gained, j[unseen], copies[i[unseen]])

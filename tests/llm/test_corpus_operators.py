@@ -65,6 +65,24 @@ def test_embedding_links_equal_brute_force(spark):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(900, 904))
 
 
+def test_chains_of_embeddings_stay_in_one_group(spark):
+    rng = np.random.default_rng(9)
+    rows = []
+    for chain in range(400):
+        a, b = np.linalg.qr(rng.normal(size=(12, 2)))[0].T
+        order = rng.permutation(5)  # the ends and the middle come in any order of ids
+        for step in range(5):
+            angle = np.radians(15 * step)  # cosine 0.966 to the next, 0.866 to the one after
+            rows.append((chain * 5 + int(order[step]), (a * np.cos(angle) + b * np.sin(angle)).tolist()))
+    got = embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    whole = {r.vec_id // 5 for r in got} - {r.vec_id // 5 for r in got if r.component_id != r.vec_id // 5 * 5}
+    assert sum(r.n_links for r in got) >= 0.99 * 400 * 8
+    linked = {}
+    for r in got:
+        linked[r.vec_id // 5] = linked.get(r.vec_id // 5, 0) + r.n_links
+    assert {chain for chain, n in linked.items() if n == 8} <= whole
+
+
 def test_secret_forms_random_strings_and_masking(spark):
     key = "q7Zp0Lx2VbN9tRk4WmY8sHc3JfD6gAe1"
     rows = [(1, f"é token = 'abc12345' {'0a' * 16} AKIA{'B7' * 8}", 0), (2, f"see {key} and some-long-words-with-2-numbers-in-them", 0),
