@@ -14,51 +14,63 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_PARAM = re.compile(r"@([A-Za-z_][A-Za-z0-9_]*)")
-_IN_PARAM = re.compile(r"\bin\s+@([A-Za-z_][A-Za-z0-9_]*)", re.IGNORECASE)
+_QUOTED = r"'(?:[^'\\]|\\.|'')*'|\"(?:[^\"\\]|\\.)*\"|`[^`]*`"
+_PARAM = re.compile(_QUOTED + r"|(?P<within>\bin\s+)?@(?P<name>[A-Za-z_][A-Za-z0-9_]*)", re.IGNORECASE)
+_TOKEN = re.compile(_QUOTED + r"|\w+|\s+|.", re.DOTALL)
 
 
 def bind_text(text: str, params: Mapping[str, object]) -> tuple[str, dict]:
     """Turn @name markers into Spark's :name markers; expand list parameters used with ``in``."""
     args: dict = {}
 
-    def expand_in(m):
-        name = m.group(1)
+    def bound(m: re.Match) -> str:
+        name = m["name"]
+        if name is None:  # quoted text
+            return m[0]
+        if m["within"] is None:
+            args[name] = params[name]
+            return f":{name}"
         values = params[name]
         if not isinstance(values, Sequence) or isinstance(values, str):
             values = [values]
-        marks = []
-        for i, v in enumerate(values):
-            args[f"{name}_{i}"] = v
-            marks.append(f":{name}_{i}")
-        return "IN (" + ", ".join(marks) + ")"
+        args.update({f"{name}_{i}": v for i, v in enumerate(values)})
+        return "IN (" + ", ".join(f":{name}_{i}" for i in range(len(values))) + ")"
 
-    text = _IN_PARAM.sub(expand_in, text)
-
-    def scalar(m):
-        name = m.group(1)
-        args[name] = params[name]
-        return f":{name}"
-
-    return _PARAM.sub(scalar, text), args
-
-
-_NEGATION = re.compile(r"\bnot\s*(?=\()", re.IGNORECASE)
+    return _PARAM.sub(bound, text), args
 
 
 def plain_negations(text: str) -> str:
-    """Wrap what each ``not (...)`` negates, so that a comparison with null inside it is false before it is negated."""
-    m = _NEGATION.search(text)
-    if not m:
-        return text
-    depth, end, quoted = 0, m.end(), False
-    while end < len(text):
-        quoted ^= text[end] == "'"
-        depth += 0 if quoted else {"(": 1, ")": -1}.get(text[end], 0)
-        end += 1
+    """Let ``not`` turn a comparison with null, which counts as false, into true.
+
+    What a ``not`` negates reaches to the next ``and`` or ``or`` outside brackets, or to the bracket that closes around it; quoted
+    text is left alone, and so are ``not in``, ``not like``, ``not between`` and ``is not``.
+    """
+    tokens = _TOKEN.findall(text)
+    out, at, before = [], 0, ""
+    while at < len(tokens):
+        token = tokens[at]
+        at += 1
+        if token.lower() == "not" and before in ("", "(", "and", "or", ",", "when", "then", "else"):
+            end = _operand_end(tokens, at)
+            out.append(f"NOT COALESCE(({plain_negations(''.join(tokens[at:end]))}), FALSE) ")
+            at, before = end, ")"
+        else:
+            out.append(token)
+            before = before if token.isspace() else token.lower()
+    return "".join(out)
+
+
+def _operand_end(tokens: list[str], at: int) -> int:
+    depth, between = 0, 0
+    while at < len(tokens):
+        token = tokens[at].lower()
+        if depth == 0 and (token in (")", ",", "or", "then", "when", "else", "end") or (token == "and" and not between)):
+            return at
+        depth += {"(": 1, ")": -1}.get(token, 0)
         if depth == 0:
-            break
-    return f"{text[:m.start()]}NOT COALESCE({plain_negations(text[m.end():end])}, FALSE){plain_negations(text[end:])}"
+            between += {"between": 1, "and": -1}.get(token, 0)
+        at += 1
+    return at
 
 
 def filter_text(spark: SparkSession, df: DataFrame, condition: str, params: Mapping[str, object]) -> DataFrame:

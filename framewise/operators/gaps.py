@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framewise.functions.datetimes import from_micros, to_micros
-from framewise.operators.scan import blocked_neighbour
+from framewise.operators.scan import blocked_neighbour, join_keys
 
 #: Known points in a block of the scan for the next one, as places on the grid, and places written out at a time.
 BLOCK_PLACES = 4096
@@ -68,13 +68,13 @@ def regular_grid(df: DataFrame, by: str, time: str, value: str, step_us: int, li
     point = F.struct(F.col("b").alias("b"), F.col("v").alias("v"))
     points = blocked_neighbour(bins.where("v is not null").select(by, point.alias("at")), by, ["at"], "at", F.floor(F.col("at.b") / BLOCK_PLACES), "next", "then")
     # Each known bin also writes out the gap after it; the last one up to the end of the series.
-    closed = points.join(spans.select(by, "last"), by)
+    closed = join_keys(points, spans.select(by, "last"), by)
     inner = places(F.col("at.b"), F.coalesce(F.col("then.b") - 1, F.col("last")), "b", closed)
     inner = inner.select(by, "b", F.col("at.v").alias("before"), F.col("then.v").alias("after"), (F.col("b") - F.col("at.b")).alias("since"), (F.col("then.b") - F.col("b")).alias("until"))
     opening = places(F.col("first"), F.coalesce(F.col("first_known") - 1, F.col("last")), "b", spans)
-    first_values = points.join(spans.select(by, F.col("first_known").alias("k")), by).where("at.b = k").select(by, F.col("at.v").alias("after"))
+    first_values = join_keys(points, spans.select(by, F.col("first_known").alias("k")), by).where("at.b = k").select(by, F.col("at.v").alias("after"))
     none = F.lit(None)
-    opening = opening.join(first_values, by, "left").select(by, "b", none.cast("double").alias("before"), "after", none.cast("long").alias("since"), (F.col("first_known") - F.col("b")).alias("until"))
+    opening = join_keys(opening, first_values, by, "left").select(by, "b", none.cast("double").alias("before"), "after", none.cast("long").alias("since"), (F.col("first_known") - F.col("b")).alias("until"))
     filled = gap_value(F.col("before"), F.col("after"), F.col("since"), F.col("until"), limit, direction, area)
     grid = inner.unionByName(opening).withColumn("read", F.coalesce(F.col("since") == 0, F.lit(False)))
     out = grid.select(by, from_micros(F.col("b") * F.lit(step_us)).alias("bin_start"), "read", F.when(F.col("read"), F.col("before")).otherwise(filled).alias("value"))

@@ -24,6 +24,13 @@ def _cols(names):
     return list(names)
 
 
+def join_keys(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
+    """Join on equal ``keys``, where a missing key equals a missing key; the key columns are those of ``left``."""
+    names = {c: f"_key_{c}" for c in _cols(keys)}
+    same = [left[c].eqNullSafe(F.col(name)) for c, name in names.items()]
+    return left.join(right.withColumnsRenamed(names), same, how).drop(*names.values())
+
+
 def split_evenly(df: DataFrame, order_by, out: str = "_part", partitions: int | None = None) -> DataFrame:
     """Add ``out``: the number of a part of the rows; parts hold similar row counts and follow ``order_by``.
 
@@ -51,7 +58,7 @@ def blocked_running_sum(df: DataFrame, by, order_by, block: Column, value: Colum
     totals = staged.groupBy(*keys, "_blk").agg(F.sum("_v").alias("_tot"))
     w_blk = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(UNBOUNDED, -1)
     offsets = totals.select(*keys, "_blk", F.coalesce(F.sum("_tot").over(w_blk), F.lit(0)).alias("_off"))
-    joined = local.join(offsets, [*keys, "_blk"], "left")
+    joined = join_keys(local, offsets, [*keys, "_blk"], "left")
     return joined.withColumn(out, F.col("_local") + F.col("_off")).drop("_blk", "_v", "_local", "_off")
 
 
@@ -75,7 +82,7 @@ def blocked_running_sums(df: DataFrame, by, order_by, block: Column, values: dic
     w_blk = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(UNBOUNDED, -1)
     offsets = totals.select(*keys, "_blk", *[F.coalesce(F.sum(f"_t{i}").over(w_blk), F.lit(0)).alias(f"_o{i}")
                                              for i in range(len(values))])
-    joined = local.join(offsets, [*keys, "_blk"], "left")
+    joined = join_keys(local, offsets, [*keys, "_blk"], "left")
     for i, out in enumerate(values):
         joined = joined.withColumn(out, F.col(f"_l{i}") + F.col(f"_o{i}"))
     drop = ["_blk"] + [f"_{p}{i}" for p in "vlo" for i in range(len(values))]
@@ -102,7 +109,7 @@ def blocked_ffill(df: DataFrame, by, order_by, block: Column, columns: list[str]
     w_blk = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(UNBOUNDED, -1)
     carry = lasts.select(*keys, "_blk", *[F.last(f"_e_{c}", ignorenulls=True).over(w_blk).alias(f"_c_{c}")
                                           for c in columns])
-    joined = local.join(carry, [*keys, "_blk"], "left")
+    joined = join_keys(local, carry, [*keys, "_blk"], "left")
     for c in columns:
         joined = joined.withColumn(c, F.coalesce(F.col(f"_f_{c}"), F.col(f"_c_{c}")))
     return joined.drop("_blk", *[f"_f_{c}" for c in columns], *[f"_c_{c}" for c in columns])
@@ -152,7 +159,7 @@ def blocked_neighbour(df: DataFrame, by, order_by, value: str, block: Column, di
         edge = ends.select(*keys, "_blk", F.lead("_first").over(w_blk).alias("_edge"))
     else:
         raise ValueError("direction is previous or next")
-    joined = local.join(edge, [*keys, "_blk"], "left")
+    joined = join_keys(local, edge, [*keys, "_blk"], "left")
     return joined.withColumn(out, F.coalesce("_nb", "_edge")).drop("_blk", "_nb", "_edge")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from framewise.functions.datetimes import between_clock, to_micros
 from framewise.operators import stats
-from framewise.operators.scan import blocked_running_sum, split_evenly
+from framewise.operators.scan import blocked_running_sum, join_keys, split_evenly
 from framewise.session import new_work_dir
 from framewise.sources.tables import read_distinct, read_table, read_with_position
 
@@ -277,7 +277,7 @@ SELECT g.airline, g.org_air, g.n_flights, g.on_time_share, COALESCE(m.max_streak
 FROM (SELECT airline, org_air, COUNT(*) AS n_flights, AVG(CASE WHEN on_time THEN 1.0 ELSE 0.0 END) AS on_time_share
       FROM t GROUP BY ALL) g
 LEFT JOIN (SELECT airline, org_air, MAX(len) AS max_streak FROM runs GROUP BY ALL) m
-  ON g.airline = m.airline AND g.org_air = m.org_air
+  ON g.airline IS NOT DISTINCT FROM m.airline AND g.org_air IS NOT DISTINCT FROM m.org_air
 """
 
 
@@ -297,7 +297,7 @@ def on_time_streaks(spark: SparkSession, base: str, threshold: float = 15.0) ->
                    .groupBy(*keys).agg(F.max("_len").alias("max_streak")))
     totals = f.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_flights"),
                                   F.avg(F.col("_on").cast("double")).alias("on_time_share"))
-    return (totals.join(runs, keys, "left")
+    return (join_keys(totals, runs, keys, "left")
                   .select(*keys, "n_flights", "on_time_share",
                           F.coalesce("max_streak", F.lit(0)).cast("long").alias("max_streak")))
 

@@ -356,7 +356,7 @@ def rolling_shape(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
 
 
 def rolling_correlation(spark: SparkSession, base: str, n: int = 60, reference: str = "QZX") -> DataFrame:
-    """Moving covariance and correlation of each ticker's daily returns with a reference ticker's.
+    """Moving covariance and correlation of every other ticker's daily returns with a reference ticker's.
 
     Series align on the dates both have; the frame is the last ``n`` aligned dates and
     needs ``n`` complete pairs. The reference series is one ticker's calendar-bounded
@@ -364,7 +364,7 @@ def rolling_correlation(spark: SparkSession, base: str, n: int = 60, reference:
     """
     r = _with_returns(read_table(spark, base, "daily_prices", ["ticker", "price_date", "close"]))
     ref = r.where(F.col("ticker") == reference).select("price_date", F.col("ret").alias("_rb"))
-    j = r.join(ref, "price_date")
+    j = r.where(F.col("ticker") != reference).join(ref, "price_date")
     w = ordered("ticker", "price_date").rowsBetween(-(n - 1), 0)
     pairs = F.count(F.when(F.col("ret").isNotNull() & F.col("_rb").isNotNull(), 1)).over(w)
     ok = pairs >= n
