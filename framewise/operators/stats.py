@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from framewise.operators.scan import blocked_running_sum, split_evenly
+
 
 def _cols(names):
     if names is None:
@@ -36,6 +38,31 @@ def exact_quantiles(df: DataFrame, by, value: str, probs: Sequence[float]) -> Da
                        F.element_at("_q", F.col("_i") + 1).alias("quantile"), "n_values"))
 
 
+def table_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """Exact, linearly interpolated quantiles of whole columns: one row (column_name, p, quantile) for each.
+
+    Distinct values and their counts are cut into ordered parts of similar size, and running
+    counts find the two values around each position, so no task sees a whole column. Columns
+    without a value have no rows.
+    """
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("v")) for c in columns]))
+    counts = df.select(cells.alias("x")).select("x.*").where("v is not null").groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+    parts = split_evenly(counts, ["column_name", "v"])
+    upto = blocked_running_sum(parts, "column_name", "v", F.col("_part"), F.col("n"), "upto")
+    at = F.col("p") * (F.col("n_values") - 1)
+    wanted = (parts.groupBy("column_name").agg(F.sum("n").alias("n_values"))
+                   .select("column_name", "n_values", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
+                   .select("column_name", "p", at.alias("at")))
+
+    def holds(position: Column) -> Column:
+        return (position < F.col("upto")) & (position >= F.col("upto") - F.col("n"))
+
+    low, high = F.floor("at"), F.ceil("at")
+    found = upto.join(F.broadcast(wanted), "column_name").where(holds(low) | holds(high))  # one row per column and probability
+    ends = found.groupBy("column_name", "p", "at").agg(F.max(F.when(holds(low), F.col("v"))).alias("lo"), F.max(F.when(holds(high), F.col("v"))).alias("hi"))
+    return ends.select("column_name", "p", (F.col("lo") + F.when(low == high, 0.0).otherwise((F.col("hi") - F.col("lo")) * (F.col("at") - low))).alias("quantile"))
+
+
 def approx_quantiles(df: DataFrame, by, value: str, probs: Sequence[float], accuracy: int = 10_000) -> DataFrame:
     """Quantiles within a rank error of 1/accuracy of the group size, in bounded memory per group."""
     probs = [float(p) for p in probs]

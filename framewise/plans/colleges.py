@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from framewise.operators import stats
 from framewise.operators.scan import global_positions
+from framewise.operators.user_functions import Steps, aggregate_groups, apply_rows
 from framewise.session import new_work_dir
 from framewise.sources.tables import read_table
 
@@ -206,11 +207,10 @@ def numeric_text_cast(spark: SparkSession, base: str) -> DataFrame:
 def quantile_bins(spark: SparkSession, base: str, q: int = 4) -> DataFrame:
     """Each college's quantile bin of undergraduate count (right-closed, equal edges merged).
 
-    The q + 1 exact edges are one aggregate, broadcast to every task as a small array.
+    The q + 1 exact edges come from running counts over parts of the values, and reach every task as a small array.
     """
     c = read_table(spark, base, "colleges", ["unitid", "ugds"])
-    probs = F.array(*[F.lit(i / q) for i in range(q + 1)])
-    edges = c.agg(F.array_distinct(F.percentile("ugds", probs)).alias("_e"))
+    edges = stats.table_quantiles(c, ["ugds"], [i / q for i in range(q + 1)]).agg(F.array_sort(F.collect_set("quantile")).alias("_e"))
     j = c.crossJoin(F.broadcast(edges))
     x = F.col("ugds")
     # Count the edges below x; x travels in the fold's state so the step reads only its arguments.
@@ -397,24 +397,44 @@ def group_apply_user(spark: SparkSession, base: str) -> DataFrame:
     return c.groupBy("stabbr").applyInPandas(means_of_group, schema)
 
 
-def share_between(low: float, high: float):
-    """A user aggregate: the share of values within [low, high] (nulls count as outside)."""
-    from pyspark.sql.functions import pandas_udf
-
-    @pandas_udf("double")
-    def share(v: pd.Series) -> float:
-        if len(v) == 0:
-            return None
-        return float(((v >= low) & (v <= high)).sum() / len(v))
-
-    return share
+def share_between(low: float, high: float) -> Steps:
+    """A user aggregate of one column: the share of values within [low, high] (nulls count as outside)."""
+    return Steps(state="inside long, total long", start=lambda: (0, 0),
+                 add=lambda state, rows: (state[0] + int(rows.iloc[:, 0].between(low, high).sum()), state[1] + len(rows)),
+                 merge=lambda one, two: (one[0] + two[0], one[1] + two[1]), finish=lambda state: state[0] / state[1])
 
 
 def user_aggregate(spark: SparkSession, base: str, low: float = 1000, high: float = 10000) -> DataFrame:
     """Per region and religious affiliation, a parameterised user aggregate: the share of colleges with enrollment in a range."""
     c = read_table(spark, base, "colleges", ["stabbr", "relaffil", "ugds"])
-    agg = share_between(float(low), float(high))
-    return c.groupBy("stabbr", "relaffil").agg(agg(F.col("ugds")).alias("share_between"))
+    return aggregate_groups(c, ["stabbr", "relaffil"], ["ugds"], share_between(float(low), float(high)), "share_between double")
+
+
+def name_keys(names: pd.Series) -> pd.Series:
+    """A key that stays the same if a name is written with other accents, case, marks or order of words."""
+    import unicodedata
+
+    def key(name: str | None) -> str | None:
+        if name is None:
+            return None
+        letters = "".join(c for c in unicodedata.normalize("NFKD", name) if not unicodedata.combining(c)).casefold()
+        return " ".join(sorted("".join(c if c.isalnum() else " " for c in letters).split()))
+
+    return names.map(key, na_action=None)
+
+
+def college_name_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Each college with a matching key for its name and city, for joins with lists that write names differently.
+
+    Decomposing letters and sorting words needs Python's Unicode tables, so whole rows go
+    through a user function in batches.
+    """
+    c = read_table(spark, base, "colleges", ["unitid", "instnm", "city"])
+
+    def keyed(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"unitid": rows["unitid"], "instnm": rows["instnm"], "match_key": name_keys(rows["instnm"]) + " | " + name_keys(rows["city"])})
+
+    return apply_rows(c, keyed, "unitid long, instnm string, match_key string")
 
 
 # ---------------------------------------------------------------- row-wise statistics and types

@@ -74,7 +74,7 @@ NUMERIC = ["movie_id", "title_year", "actor_1_facebook_likes", "actor_2_facebook
 def column_profile(spark: SparkSession, base: str) -> DataFrame:
     """Describe every column: count, mean, spread and quartiles for numbers; distinct count, top value and frequency for text.
 
-    Numbers are one aggregate (exact quartiles included). Text columns are unpivoted into
+    Numbers are one aggregate, with exact quartiles from running counts over parts of their values. Text columns are unpivoted into
     (column, value) pairs and counted in a single shuffle; the top value per column comes
     from ``max_by`` over those counts.
     """
@@ -86,11 +86,12 @@ def column_profile(spark: SparkSession, base: str) -> DataFrame:
         x = F.col(c).cast("double")
         aggs.append(F.struct(F.lit(c).alias("column_name"), F.count(x).alias("count"), F.avg(x).alias("mean"),
                              F.stddev_samp(x).alias("std"), F.min(x).alias("min"),
-                             F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
                              F.max(x).alias("max")).alias(c))
     num = m.agg(*aggs).select(F.explode(F.array(*[F.col(c) for c in numeric])).alias("s")).select(
-        "s.column_name", "s.count", "s.mean", "s.std", "s.min", F.col("s._q")[0].alias("p25"),
-        F.col("s._q")[1].alias("p50"), F.col("s._q")[2].alias("p75"), "s.max")
+        "s.column_name", "s.count", "s.mean", "s.std", "s.min", "s.max")
+    quartiles = stats.table_quantiles(m, numeric, (0.25, 0.5, 0.75)).groupBy("column_name").agg(
+        *[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(f"p{round(100 * p)}") for p in (0.25, 0.5, 0.75)])
+    num = num.join(quartiles, "column_name", "left")
     long = m.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
                                         for c in text])).alias("p")).select("p.*")
     counts = long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("k"))

@@ -1,7 +1,6 @@
 """Readers for text inputs: fixed-width records, delimited files with preambles and comments, per-key files.
 
-All of them are Spark scans; parsing runs per line (or per file for preambles) on the
-executors, with declared types rather than inference.
+All of them are Spark scans; parsing runs per line on the executors, with declared types rather than inference.
 """
 
 from __future__ import annotations
@@ -32,14 +31,18 @@ def read_delimited_with_preamble(spark: SparkSession, path: str, schema: str, sk
                                  comment: str | None = "#", sep: str = ",") -> DataFrame:
     """Read delimited text whose files start with preamble lines and a header, with blank and comment lines between rows.
 
-    Line positions are per file, so each file is read whole (one task per file) and split
-    into numbered lines; the first ``skip_rows`` lines and the header after them are dropped,
-    as are blank lines and lines starting with ``comment``. Each remaining line is parsed
-    with the declared schema (quoted fields may hold the separator).
+    The first ``skip_rows`` lines of each file and the header after them are dropped, as are
+    blank lines and lines starting with ``comment``. Each remaining line is parsed with the
+    declared schema (quoted fields may hold the separator, but no line break).
+
+    Large files are read by several tasks. The scan numbers the lines of a file's first part
+    without gaps, so the smallest number in it tells which are the head lines; they must begin
+    within that part (``spark.sql.files.maxPartitionBytes``).
     """
-    files = spark.read.text(path, wholetext=True)
-    lines = files.select(F.posexplode(F.split("value", "\r?\n")).alias("pos", "line"))
-    body = lines.where(F.col("pos") > skip_rows).where(F.trim("line") != "")
+    lines = spark.read.text(path).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"),
+                                         F.col("_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("number"))
+    heads = lines.where("part = 0").groupBy("file").agg(F.min("number").alias("first"))
+    body = lines.join(heads, "file").where((F.col("part") > 0) | (F.col("number") > F.col("first") + skip_rows)).where(F.trim("line") != "")
     if comment:
         body = body.where(~F.col("line").startswith(comment))
     parsed = body.select(F.from_csv("line", schema, {"sep": sep}).alias("r"))
