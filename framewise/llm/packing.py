@@ -28,7 +28,7 @@ END_OF_TEXT = 1
 SENTENCE_CUT, CLAUSE_CUT, FORCED_CUT = 2.0, 6.0, 64.0
 #: Tokens that are planned together, and distinct words and word parts whose ids a worker remembers.
 PLANNED_TOKENS = 1 << 18
-REMEMBERED_WORDS, REMEMBERED_PARTS = 400_000, 600_000
+REMEMBERED_WORDS, REMEMBERED_PARTS = 200_000, 250_000
 
 _UNUSUAL_SPACE = regex.compile(r"[\x1c-\x1f]")
 _ASCII_SPACE = regex.compile(r"[\t\n\v\f\r ]+")
