@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from framewise.operators import stats
+from framewise.operators.features import scaled_features, usable_features
 from framewise.operators.scan import global_positions
 from framewise.operators.user_functions import Steps, aggregate_groups, apply_rows
 from framewise.session import new_work_dir
@@ -541,3 +542,27 @@ def leading_group_gap(spark: SparkSession, base: str) -> DataFrame:
     own = row_lookup(F.col("leading_group"), SHARES)
     return c.join(regions, F.col("stabbr").eqNullSafe(F.col("_region")), "left").select(
         "unitid", "stabbr", "leading_group", "region_share", own.alias("own_share"), (own - F.col("region_share")).alias("gap"))
+
+
+# ---------------------------------------------------------------- features for models
+
+_NUMBERS = ["hbcu", "menonly", "womenonly", "distanceonly", "satvrmid", "satmtmid", "ugds", *SHARES, "pptug_ef", "curroper", "pctpell", "pctfloan", "ug25abv"]
+
+COLLEGE_FEATURES_SQL = (
+    "WITH l AS (" + " UNION ALL ".join(f"SELECT unitid, stabbr, '{c}' AS feature, CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END AS x FROM colleges" for c in _NUMBERS)
+    + "), k AS (SELECT feature, MEDIAN(x) AS overall FROM l GROUP BY feature HAVING COUNT(*) - COUNT(x) <= 0.5 * COUNT(*) AND MIN(x) < MAX(x)), "
+    "m AS (SELECT stabbr, feature, MEDIAN(x) AS local FROM l GROUP BY ALL), "
+    "f AS (SELECT unitid, l.feature, COALESCE(x, local, overall) AS value, x IS NULL AS was_filled FROM l JOIN k ON l.feature = k.feature "
+    "JOIN m ON l.feature = m.feature AND l.stabbr IS NOT DISTINCT FROM m.stabbr) "
+    "SELECT *, (value - AVG(value) OVER w) / STDDEV_SAMP(value) OVER w AS scaled FROM f WINDOW w AS (PARTITION BY feature)"
+)
+
+
+def college_features(spark: SparkSession, base: str, max_missing: float = 0.5) -> DataFrame:
+    """Each college's numbers as complete, scaled features: gaps take the region's median, sparse or constant columns are dropped.
+
+    :func:`framewise.operators.features.usable_features` tells which columns were dropped and why.
+    """
+    c = read_table(spark, base, "colleges")
+    kept, _ = usable_features(c, exclude=["unitid", "relaffil"], max_missing=max_missing)
+    return scaled_features(c, "unitid", "stabbr", kept)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from framewise.functions.datetimes import between_clock, to_micros
 from framewise.operators import stats
-from framewise.operators.scan import blocked_running_sum, join_keys, split_evenly
+from framewise.operators.scan import blocked_running_sum, global_positions, join_keys, split_evenly
 from framewise.session import new_work_dir
 from framewise.sources.tables import read_distinct, read_table, read_with_position
 
@@ -843,3 +843,26 @@ def feed_restatement(spark: SparkSession, base: str, grace_days: int = 2) -> Dat
         F.count(F.when(early, 1)).alias("n_first"), F.count(F.lit(1)).alias("n_final"),
         F.avg(F.when(early, cancelled)).alias("cancelled_first"), F.avg(cancelled).alias("cancelled_final"),
         F.avg(F.when(early, delay)).alias("delay_first"), F.avg(delay).alias("delay_final"), F.max("loaded_at").alias("complete_at"))
+
+
+# ---------------------------------------------------------------- rows by position
+
+POSITION_SLICE_SQL = """
+SELECT position, flight_id, sched_dep FROM (
+  SELECT ROW_NUMBER() OVER (ORDER BY sched_dep, flight_id) - 1 AS position, flight_id, sched_dep FROM (SELECT DISTINCT * FROM flights))
+WHERE position >= 4 AND (position - 4) % 10 = 0
+"""
+
+
+def position_slice(spark: SparkSession, base: str, start: int | None = 4, stop: int | None = None, step: int = 10) -> DataFrame:
+    """Every ``step``-th flight in schedule order from ``start`` to before ``stop``, both also countable from the end.
+
+    The bounds mean what they mean in a Python slice. Positions come from parts of the order and their
+    row counts, so the table is never sorted in one task.
+    """
+    f = global_positions(read_distinct(spark, base, "flights", ["flight_id", "sched_dep"]), ["sched_dep", "flight_id"])
+    taken = range(*slice(start, stop, step).indices(f.count()))
+    if not taken:
+        return f.where("false").select("position", "flight_id", "sched_dep")
+    within = F.col("position").between(min(taken[0], taken[-1]), max(taken[0], taken[-1]))
+    return f.where(within & ((F.col("position") - taken[0]) % abs(step) == 0)).select("position", "flight_id", "sched_dep")

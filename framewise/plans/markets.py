@@ -8,7 +8,7 @@ carry state across blocks through small per-block tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from framewise.functions.datetimes import US_PER_HOUR, US_PER_MINUTE, floor_micros, to_micros
@@ -687,3 +687,71 @@ def price_bar_reconcile(spark: SparkSession, base: str) -> DataFrame:
         "open": None, "high": F.greatest, "low": F.least, "close": lambda traded, known: F.coalesce(known, traded),
         "volume": lambda traded, known: F.coalesce(known, none) - F.coalesce(traded, none)}, names=("trades", "published"))
     return merged.withColumnRenamed("volume", "volume_gap")
+
+
+# ---------------------------------------------------------------- falls below a peak, and execution against quotes
+
+DRAWDOWN_EPISODES_SQL = """
+WITH c AS (SELECT ticker, price_date, close, MAX(close) OVER (PARTITION BY ticker ORDER BY price_date) AS peak FROM daily_prices WHERE close IS NOT NULL AND NOT isnan(close)),
+r AS (SELECT *, SUM(CASE WHEN close < peak THEN 0 ELSE 1 END) OVER (PARTITION BY ticker ORDER BY price_date) AS run FROM c),
+g AS (SELECT ticker, run, MIN(price_date) AS peak_date, MAX(peak) AS peak_close, arg_min(price_date, (close, price_date)) FILTER (close < peak) AS trough_date,
+        MIN(close) FILTER (close < peak) AS trough_close, COUNT(*) FILTER (close < peak) AS n_sessions FROM r GROUP BY ALL),
+e AS (SELECT *, LEAD(peak_date) OVER (PARTITION BY ticker ORDER BY run) AS recovery_date FROM g)
+SELECT ticker, peak_date, peak_close, trough_date, trough_close, trough_close / NULLIF(peak_close, 0) - 1 AS depth, n_sessions, recovery_date FROM e WHERE n_sessions > 0
+"""
+
+
+def drawdown_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """Every fall of a ticker's close below its earlier peak: its depth, lowest point, length and recovery.
+
+    The closes at the peak so far number the runs: each starts a run that holds the lower
+    closes after it, and the next one is the day of recovery.
+    """
+    d = read_table(spark, base, "daily_prices", ["ticker", "price_date", "close"]).withColumn("close", as_missing("close")).where("close is not null")
+    so_far = ordered("ticker", "price_date").rowsBetween(UNBOUNDED, 0)
+    d = d.withColumn("below", F.col("close") < F.max("close").over(so_far))
+    runs = d.withColumn("run", F.sum(F.when(F.col("below"), 0).otherwise(1)).over(so_far))
+    g = runs.groupBy("ticker", "run").agg(
+        F.min("price_date").alias("peak_date"), F.min_by("close", "price_date").alias("peak_close"),
+        F.min(F.when(F.col("below"), F.struct("close", "price_date"))).alias("trough"), F.count(F.when(F.col("below"), 1)).alias("n_sessions"))
+    g = g.withColumn("recovery_date", F.lead("peak_date").over(ordered("ticker", "run"))).where("n_sessions > 0")
+    depth = F.when(F.col("peak_close") != 0, F.col("trough.close") / F.col("peak_close") - 1)
+    return g.select("ticker", "peak_date", "peak_close", F.col("trough.price_date").alias("trough_date"), F.col("trough.close").alias("trough_close"),
+                    depth.alias("depth"), "n_sessions", "recovery_date")
+
+
+EXECUTION_QUALITY_SQL = """
+WITH q AS (SELECT DISTINCT quote_id, quote_time, ticker, bid, ask FROM quotes WHERE bid > 0 AND ask >= bid AND NOT isnan(bid) AND NOT isnan(ask)),
+qt AS (SELECT ticker, quote_time, MAX(quote_id) AS quote_id FROM q GROUP BY ALL),
+m AS (SELECT t.*, CASE WHEN CAST(qt.quote_time AS DATE) = CAST(trade_time AS DATE) AND NOT isnan(price) THEN qt.quote_id END AS quoted
+      FROM trades t ASOF LEFT JOIN qt ON t.ticker = qt.ticker AND t.trade_time >= qt.quote_time),
+p AS (SELECT m.ticker, venue, price, CASE WHEN quoted IS NOT NULL THEN quantity END AS n, bid, ask, (bid + ask) / 2 AS mid, quoted FROM m LEFT JOIN q ON q.quote_id = quoted)
+SELECT ticker, venue, COUNT(*) AS n_trades, COUNT(quoted) AS n_quoted, SUM(n * 2 * ABS(price - mid) / mid * 10000) / NULLIF(SUM(n), 0) AS spread_bps,
+  SUM(CASE WHEN price - mid > 0.000001 THEN n ELSE 0 END) / NULLIF(SUM(n), 0) AS buy_share, SUM(CASE WHEN price BETWEEN bid AND ask THEN n ELSE 0 END) / NULLIF(SUM(n), 0) AS inside_share
+FROM p GROUP BY ticker, venue
+"""
+
+
+def execution_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Per ticker and venue, how trades executed against the standing quote: effective spread, share bought, share inside the quote.
+
+    A quote stands for the rest of its day. Quotes with a missing side, no positive bid or an ask
+    below the bid are left out. Figures are weighted by quantity.
+    """
+    trades = read_table(spark, base, "trades", ["trade_id", "trade_time", "ticker", "venue", "price", "quantity"])
+    quotes = read_distinct(spark, base, "quotes", ["quote_id", "quote_time", "ticker", "bid", "ask"])
+    quotes = quotes.withColumns({"bid": as_missing("bid"), "ask": as_missing("ask")}).where("bid > 0 and ask >= bid")
+    m = asof_join(trades, quotes, ["ticker"], "trade_time", "quote_time", ["quote_id", "quote_time", "bid", "ask"], "backward", right_order="quote_id", tie="last")
+    price, mid = as_missing("price"), (F.col("bid") + F.col("ask")) / 2
+    quoted = (F.to_date("quote_time") == F.to_date("trade_time")) & price.isNotNull()
+    m = m.select("ticker", "venue", F.when(quoted, F.col("quantity")).alias("n"), quoted.alias("quoted"), price.alias("price"), mid.alias("mid"), "bid", "ask")
+    total, n = F.sum("n"), F.col("n")
+
+    def weighted(x) -> Column:
+        return F.when(total != 0, F.sum(n * x) / total)
+
+    return m.groupBy("ticker", "venue").agg(
+        F.count(F.lit(1)).alias("n_trades"), F.count(F.when(F.col("quoted"), 1)).alias("n_quoted"),
+        weighted(2 * F.abs(F.col("price") - F.col("mid")) / F.col("mid") * 10000).alias("spread_bps"),
+        weighted((F.col("price") - F.col("mid") > 0.000001).cast("int")).alias("buy_share"),
+        weighted(F.col("price").between(F.col("bid"), F.col("ask")).cast("int")).alias("inside_share"))
