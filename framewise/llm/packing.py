@@ -28,7 +28,7 @@ END_OF_TEXT = 1
 SENTENCE_CUT, CLAUSE_CUT, FORCED_CUT = 2.0, 6.0, 64.0
 #: Tokens that are planned together, and distinct words and word parts whose ids a worker remembers.
 PLANNED_TOKENS = 1 << 18
-REMEMBERED_WORDS, REMEMBERED_PARTS = 200_000, 250_000
+REMEMBERED = 400_000, 600_000
 
 _UNUSUAL_SPACE = regex.compile(r"[\x1c-\x1f]")
 _ASCII_SPACE = regex.compile(r"[\t\n\v\f\r ]+")
@@ -44,8 +44,9 @@ class WordIds(dict):
     the tokenizer's merge table; any other goes through the whole tokenizer.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: tuple[int, int] = REMEMBERED):
         super().__init__()
+        self.most_words, self.most_parts = remembered
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -58,7 +59,7 @@ class WordIds(dict):
 
     def clear(self) -> None:
         super().clear()
-        if len(self.parts) > REMEMBERED_PARTS:
+        if len(self.parts) > self.most_parts:
             self.parts.clear()
         self.ids, self.begin, self.cut_after = array("I"), array("q", [0]), array("d")
 
@@ -87,7 +88,7 @@ class WordIds(dict):
 
     def encode_batch(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each text's ids, and rows (ids before it, penalty) for its possible cuts."""
-        if len(self) > REMEMBERED_WORDS:
+        if len(self) > self.most_words:
             self.clear()
         entries = []
         for text in texts:
@@ -104,9 +105,9 @@ class WordIds(dict):
 
 
 @lru_cache(maxsize=1)
-def word_ids(path: str) -> WordIds:
+def word_ids(path: str, remembered: tuple[int, int]) -> WordIds:
     """One store per worker process and tokenizer file."""
-    return WordIds(path)
+    return WordIds(path, remembered)
 
 
 def best_cuts(cuts: np.ndarray, penalties: np.ndarray, size: int) -> list[int]:
@@ -187,19 +188,21 @@ class Packer:
         self.waiting, self.tokens = rest, int(ends[-1]) - begin
 
 
-def packed(docs: DataFrame, tokenizer_file: str, *, id_col: str = "doc_id", text_col: str = "text", size: int = SEQUENCE_TOKENS) -> DataFrame:
+def packed(docs: DataFrame, tokenizer_file: str, *, id_col: str = "doc_id", text_col: str = "text", size: int = SEQUENCE_TOKENS,
+           remembered: tuple[int, int] = REMEMBERED) -> DataFrame:
     """One row per piece of a document in a sequence of at most ``size`` tokens.
 
     A document's tokens are its text's ids and END_OF_TEXT; a null or empty text has that one
     alone. Each token lies in one piece, pieces fill a sequence without gaps, and ids_crc32 is
     the checksum of a piece's ids as little-endian 32-bit numbers. Each task packs its own
-    documents and numbers its sequences from its own range, so nothing is shuffled; a null id
+    documents and numbers its sequences from its own range, so nothing is shuffled. ``remembered`` bounds the
+    words and word parts whose ids a worker keeps; fewer take less memory and more time. A null id
     or a repeated row is packed as it is, other columns are ignored, and no rows give none.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words = word_ids(tokenizer_file)
+        words = word_ids(tokenizer_file, remembered)
         packer = Packer(size, TaskContext.get().partitionId() << 33)
 
         def flush(last: bool) -> pa.RecordBatch:
