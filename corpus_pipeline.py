@@ -11,6 +11,8 @@ from framewise.llm import decontamination, jaccard_join, packing, secrets, toxic
 from framewise.llm.storage import stored
 
 TOXIC_FROM = 0.7
+#: Words and word parts that packing keeps in a worker, which also holds what earlier stages left.
+PACKING_REMEMBERS = (200_000, 250_000)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,7 +52,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The pieces of documents that make up each training sequence."""
-    return packing.packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packing.packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), remembered=PACKING_REMEMBERS)
 
 
 STAGES = [
