@@ -13,6 +13,8 @@ candidates of a text limits the share of ordinary strings among those reported.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,38 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 EXCESS, RUNS_OFF, CORRELATION = 1.0, 0.7, 0.7
 FALSE_DISCOVERIES = 0.05
 REPLACEMENT = "[SECRET]"
+#: Values in a block of a scan, and code points of a text cut out at a time.
+BLOCK, PAGE = 64, 4096
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def scanned(values: Column, carry: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """What ``step`` gives for each value, as an array of the SQL type ``kind``.
+
+    A step takes what the one before carried on and a value, and returns what it carries on
+    and its result. Spark copies the whole state of an aggregate at each step, so a state
+    holds only the results of one block; what is carried into each block is found first.
+    """
+    none = F.expr(f"cast(array() as array<{kind}>)")
+
+    def results(block: Column, carried: Column) -> Column:
+        def add(state: Column, value: Column) -> Column:
+            after, result = step(state["carry"], value)
+            return F.struct(after.alias("carry"), F.concat(state["results"], F.array(result)).alias("results"))
+
+        return F.aggregate(block, F.struct(carried.alias("carry"), none.alias("results")), add, lambda state: state["results"])
+
+    def carry_on(state: Column, block: Column) -> Column:
+        last = F.aggregate(block, F.element_at(state, -1), lambda carried, value: step(carried, value)[0])
+        return F.concat(state, F.array(last))
+
+    blocks = bound(values, lambda all_: F.transform(F.sequence(F.lit(0), F.floor(F.size(all_) / BLOCK).cast("int")), lambda i: F.slice(all_, i * BLOCK + 1, BLOCK)))
+    carries = bound(blocks, lambda all_: F.struct(all_.alias("blocks"), F.aggregate(all_, F.array(carry), carry_on).alias("carries")))
+    return bound(carries, lambda all_: F.flatten(F.transform(all_["blocks"], lambda block, i: results(block, F.get(all_["carries"], i)))))
 
 
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
@@ -35,15 +69,16 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
     whole = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length)
     pieces = F.arrays_zip(F.transform(F.split(text, pattern, -1), F.length).alias("gap"), whole.alias("size"),
                           F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("found"))
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,end:int,found:string>>)").alias("spans"))
 
-    def step(state: Column, piece: Column) -> Column:
-        begin = state["at"] + piece["gap"]
+    def step(at: Column, piece: Column) -> tuple[Column, Column]:
+        begin = at + piece["gap"]
         end = begin + F.coalesce(piece["size"], F.lit(0))
-        span = F.struct(begin.alias("start"), end.alias("end"), piece["found"].alias("found"))
-        return F.struct(end.alias("at"), F.when(piece["size"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], F.array(span))).alias("spans"))
+        return end, F.struct(begin.alias("start"), end.alias("end"), piece["found"].alias("found"))
 
-    return F.when(text.rlike(pattern), F.aggregate(pieces, start, step, lambda state: state["spans"])).otherwise(start["spans"])
+    kind = "struct<start:int,end:int,found:string>"
+    # the last piece is the text after the last match
+    found = F.filter(scanned(pieces, F.lit(0), step, kind), lambda m: m["found"].isNotNull())
+    return F.when(text.rlike(pattern), found).otherwise(F.expr(f"cast(array() as array<{kind}>)"))
 
 
 def normal_cdf(z: Column) -> Column:
@@ -58,23 +93,33 @@ def ordinary_p(token: Column) -> Column:
     alphabet = F.when(hexadecimal, "0123456789abcdef").when(base32, "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567").otherwise(
         "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")
     plain = F.when(hexadecimal, F.lower(token)).when(base32, token).otherwise(F.translate(token, "-_", "+/"))
-    n, k = F.length(token).cast("double"), F.length(alphabet).cast("double")
-    symbols = F.regexp_extract_all(plain, F.lit("."), F.lit(0))
+    inferred = F.struct(plain.alias("plain"), alphabet.alias("alphabet"), F.length(token).cast("double").alias("n"), F.length(alphabet).cast("double").alias("k"))
+    return bound(bound(inferred, departure), normal_cdf)
 
-    squares = F.aggregate(F.array_distinct(symbols), F.lit(0.0), lambda total, c: total + F.pow(n - F.length(F.replace(plain, c, F.lit(""))), F.lit(2.0)))
+
+def departure(token: Column) -> Column:
+    """The largest departure from random symbols by any of the three tests, in standard deviations."""
+    n, k = token["n"], token["k"]
+    symbols = F.regexp_extract_all(token["plain"], F.lit("."), F.lit(0))
+
+    squares = F.aggregate(F.array_distinct(symbols), F.lit(0.0), lambda total, c: total + F.pow(n - F.length(F.replace(token["plain"], c, F.lit(""))), F.lit(2.0)))
     freedom, shift = k - 1, n * EXCESS * k / 32
     uniform = (squares * k / n - n - freedom - shift) / F.sqrt(2 * (freedom + 2 * shift))
 
-    values = F.transform(symbols, lambda c: F.position(c, alphabet) - (k + 1) / 2)
+    values = F.transform(symbols, lambda c: F.position(c, token["alphabet"]) - (k + 1) / 2)
     zero = F.lit(0.0)
     first = F.struct(zero.alias("last"), zero.alias("runs"), zero.alias("sum"), zero.alias("squares"), zero.alias("products"))
     sums = F.aggregate(values, first, lambda s, x: F.struct(
         x.alias("last"), (s["runs"] + F.when(x * s["last"] > 0, 0.0).otherwise(1.0)).alias("runs"), (s["sum"] + x).alias("sum"),
-        (s["squares"] + x * x).alias("squares"), (s["products"] + x * s["last"]).alias("products")),
-        lambda s: F.struct(s["runs"].alias("runs"), F.coalesce((s["products"] - s["sum"] * s["sum"] / n) / F.nullif(s["squares"] - s["sum"] * s["sum"] / n, F.lit(0.0)), F.lit(1.0)).alias("correlation")))
-    expected = n / 2 + 1
-    runs = (F.abs(sums["runs"] - expected) - RUNS_OFF * expected) / (F.sqrt(n - 1) / 2)
-    return normal_cdf(F.greatest(uniform, runs, (F.abs(sums["correlation"]) - CORRELATION) * F.sqrt(n)))
+        (s["squares"] + x * x).alias("squares"), (s["products"] + x * s["last"]).alias("products")))
+
+    def largest(s: Column) -> Column:
+        correlation = F.coalesce((s["products"] - s["sum"] * s["sum"] / n) / F.nullif(s["squares"] - s["sum"] * s["sum"] / n, F.lit(0.0)), F.lit(1.0))
+        expected = n / 2 + 1
+        runs = (F.abs(s["runs"] - expected) - RUNS_OFF * expected) / (F.sqrt(n - 1) / 2)
+        return F.greatest(uniform, runs, (F.abs(correlation) - CORRELATION) * F.sqrt(n))
+
+    return bound(sums, largest)
 
 
 def random_strings(text: Column) -> Column:
@@ -107,10 +152,19 @@ def secret_spans(text: Column) -> Column:
     """
     text = F.coalesce(text, F.lit(""))
     forms = [of_kind(long_enough(matches(text, pattern, group), least), kind, rank) for rank, (kind, pattern, group, least) in enumerate(FORMS)]
-    random = of_kind(random_strings(text), RANDOM, len(FORMS))
-    both = F.array(F.struct(F.concat(*forms).alias("known"), random.alias("random")))
-    return F.element_at(F.transform(both, lambda b: F.sort_array(F.concat(b["known"], F.filter(
-        b["random"], lambda r: ~F.exists(b["known"], lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))))), 1)
+    return bound(F.sort_array(F.concat(*forms, of_kind(random_strings(text), RANDOM, len(FORMS)))), without_overlaps)
+
+
+def without_overlaps(spans: Column) -> Column:
+    """Spans in order, less the random-looking strings on which another kind lies."""
+
+    def furthest(end: Column, span: Column) -> tuple[Column, Column]:
+        return F.when(span["kind"] != RANDOM, F.greatest(end, span["end"])).otherwise(end), end
+
+    # random-looking strings don't overlap one another, so only the next span can begin within one
+    clear = bound(F.struct(spans.alias("spans"), scanned(spans, F.lit(0), furthest, "int").alias("before")), lambda all_: F.filter(
+        all_["spans"], lambda s, i: (s["kind"] != RANDOM) | (s["start"] >= F.get(all_["before"], i)) & (F.coalesce(F.get(all_["spans"], i + 1)["start"], s["end"]) >= s["end"])))
+    return F.when(F.exists(spans, lambda s: s["kind"] == RANDOM), clear).otherwise(spans)
 
 
 def listed(spans: Column) -> Column:
@@ -120,15 +174,21 @@ def listed(spans: Column) -> Column:
 
 def redacted(text: Column, spans: Column) -> Column:
     """The text with each stretch covered by spans replaced by REPLACEMENT."""
-    start = F.struct(text.alias("text"), F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
+    pages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE}}}"), F.lit(0))
+
+    def replaced(all_: Column) -> Column:
+        def between(begin: Column, end: Column) -> Column:
+            first = F.floor(begin / PAGE).cast("int")
+            near = F.slice(all_["pages"], first + 1, F.floor(end / PAGE).cast("int") - first + 1)
+            return F.substr(F.array_join(near, ""), begin - first * PAGE + 1, end - begin)
+
+        def step(at: Column, span: Column) -> tuple[Column, Column]:
+            return F.greatest(at, span["end"]), F.when(span["start"] >= at, F.concat(between(at, span["start"]), F.lit(REPLACEMENT))).otherwise("")
 
-    def step(state: Column, span: Column) -> Column:
-        part = F.concat(F.substr(state["text"], state["at"] + 1, span["start"] - state["at"]), F.lit(REPLACEMENT))
-        parts = F.when(span["start"] >= state["at"], F.concat(state["parts"], F.array(part))).otherwise(state["parts"])
-        return F.struct(state["text"].alias("text"), F.greatest(state["at"], span["end"]).alias("at"), parts.alias("parts"))
+        last = F.array_max(F.transform(all_["spans"], lambda s: s["end"]))
+        return F.concat(F.array_join(scanned(all_["spans"], F.lit(0), step, "string"), ""), between(last, all_["length"]))
 
-    joined = F.aggregate(spans, start, step, lambda s: F.concat(F.array_join(s["parts"], ""), F.substr(s["text"], s["at"] + 1, F.length(s["text"]))))
-    return F.when(F.size(spans) > 0, joined).otherwise(text)
+    return F.when(F.size(spans) > 0, bound(F.struct(pages.alias("pages"), spans.alias("spans"), F.length(text).alias("length")), replaced)).otherwise(text)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
