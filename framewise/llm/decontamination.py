@@ -2,10 +2,15 @@
 
 Every run of words as long as an item gets a 64-bit fingerprint whose bits are the majority
 bits of its words' hashes. Items are fingerprinted over their first and their last words, so a
-change near one end leaves the other intact. The fingerprints are split into blocks: any
+change near one end leaves the other intact, and over both halves, as a changed word in the
+middle leaves one of them as it was. The fingerprints are split into blocks: any
 two within RADIUS bits agree in some block up to RADIUS // BLOCKS bits, and each block has
 an index of all values that near to an item's, so looking up the blocks finds every
 fingerprint within the radius. What is found is then compared exactly, by word shingles.
+
+Words are runs of letters and digits, so punctuation makes no difference. In items of at least
+two shingles' length, shingles are the same if all their words but one are: one changed word
+alters every shingle around it, which in a short item would be most of them.
 """
 
 from __future__ import annotations
@@ -21,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewise.llm.shingles import joined, text_chunks, word_hashes
+from framewise.llm.shingles import PLAIN, joined, mix, text_chunks, word_hashes
 
 RADIUS, BLOCKS, BLOCK_BITS = 7, 4, 16
 #: Longest window; each of its 64 bit counts must fit a byte.
@@ -68,7 +73,8 @@ def fingerprints(counts: np.ndarray, length: int) -> np.ndarray:
 class Item(NamedTuple):
     id: int
     words: np.ndarray
-    shingles: Counter
+    forms: np.ndarray
+    weight: np.ndarray
 
 
 class Index(NamedTuple):
@@ -97,8 +103,20 @@ class Index(NamedTuple):
         return tuple(np.unique(np.concatenate(found, axis=1), axis=1))
 
 
-def shingle_counts(words: np.ndarray, k: int) -> Counter:
-    return Counter(joined(words, min(k, len(words))).tolist()) if len(words) else Counter()
+def shingles(words: np.ndarray, k: int) -> np.ndarray:
+    return joined(words, min(k, len(words)))
+
+
+def shingle_forms(words: np.ndarray, k: int, open_word: bool) -> np.ndarray:
+    """A row of hashes for each shingle: one with each of its words left out in turn, or just its own."""
+    if not open_word or len(words) < k:
+        return shingles(words, k)[:, None]
+    n = len(words) - k + 1
+    forms = np.zeros((n, k), dtype=np.uint64)
+    for i in range(k):
+        forms = mix(forms)
+        forms[:, np.arange(k) != i] += words[i:n + i, None]
+    return forms
 
 
 def build_indexes(items: list[Item]) -> list[Index]:
@@ -107,8 +125,13 @@ def build_indexes(items: list[Item]) -> list[Index]:
         length = window_length(len(item.words))
         counts = bit_counts(item.words)
         prints = fingerprints(counts, length)
-        for offset in {0, len(item.words) - length}:
-            by_length.setdefault(length, []).append((int(prints[offset]), i, offset))
+        windows = [(length, prints)]
+        if item.forms.shape[1] > 1:
+            half = window_length(len(item.words) // 2)
+            windows.append((half, fingerprints(counts, half)))
+        for size, found in windows:
+            for offset in {0, len(item.words) - size}:
+                by_length.setdefault(size, []).append((int(found[offset]), i, offset))
     out = []
     for length, rows in sorted(by_length.items()):
         prints = np.array([r[0] for r in rows], dtype=np.uint64)
@@ -120,11 +143,14 @@ def build_indexes(items: list[Item]) -> list[Index]:
     return out
 
 
-def similarity(item: Counter, other: Counter, weight: dict[int, float]) -> float:
-    """Weighted Jaccard similarity of two shingle multisets; a shingle that few items have weighs more."""
-    both = sum(min(n, other[s]) * weight[s] for s, n in item.items())
-    either = sum(n * weight[s] for s, n in item.items()) + sum(n * weight.get(s, 1.0) for s, n in other.items()) - both
-    return both / either if either else 0.0
+def similarity(item: Item, words: np.ndarray, weight: dict[int, float], k: int) -> float:
+    """The weight of the item's shingles that are among the words, as a share of all of both; a shingle that few items have weighs more."""
+    forms = shingle_forms(words, k, item.forms.shape[1] > 1)
+    if forms.shape[1] != item.forms.shape[1]:
+        return 0.0
+    both = item.weight[np.isin(item.forms, forms).any(axis=1)].sum()
+    other = shingles(words, k)[~np.isin(forms, item.forms).any(axis=1)]
+    return float(both / (item.weight.sum() + sum(weight.get(s, 1.0) for s in other.tolist())))
 
 
 def find_items(docs: DataFrame, items: list[Item], weight: dict[int, float], id_col: str, text_col: str, words: int, least: float) -> DataFrame:
@@ -134,7 +160,7 @@ def find_items(docs: DataFrame, items: list[Item], weight: dict[int, float], id_
         for batch in batches:
             best: dict[tuple[int, int], tuple[float, int, int]] = {}
             for first, _, data, bounds in text_chunks(batch.column(1)):
-                hashes, at = word_hashes(data, bounds)
+                hashes, at = word_hashes(PLAIN[data], bounds)
                 counts, seen = bit_counts(hashes), set()
                 for index in indexes:
                     position, entry = index.find(fingerprints(counts, index.length))
@@ -147,7 +173,7 @@ def find_items(docs: DataFrame, items: list[Item], weight: dict[int, float], id_
                         if (item.id, begin) in seen:
                             continue
                         seen.add((item.id, begin))
-                        value = similarity(item.shingles, shingle_counts(hashes[begin:end], words), weight)
+                        value = similarity(item, hashes[begin:end], weight, words)
                         key = (first + d, item.id)
                         if value >= least and value > best.get(key, (0.0,))[0]:
                             best[key] = value, begin - int(at[d]), end - begin
@@ -165,8 +191,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id
     """(id, item_id, similarity, first_word, n_words): the best place of each benchmark item that a document holds.
 
     An item is found where as many words of the document have a weighted similarity of
-    ``least`` or more to it, by shingles of ``words`` words. Items without text or id and
-    null or empty documents match nothing; repeated rows each give their own result, and
+    ``least`` or more to it, by shingles of ``words`` words. Items without words or id and
+    null or empty documents match nothing; no rows on either side give none; repeated rows each give their own result, and
     columns other than the id and text are ignored. The benchmark is searched for in passes
     of about ITEMS_PER_PASS items, so its size bounds no task's memory.
     """
@@ -175,13 +201,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id
     found = []
     for i in range(passes):
         table = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == i).orderBy("item_id", "text").toArrow()
-        own = []
-        texts = table["text"].combine_chunks()
-        for first, end, data, bounds in text_chunks(texts):
-            hashes, at = word_hashes(data, bounds)
-            own += [Item(table["item_id"][r].as_py(), w := hashes[at[r - first]:at[r - first + 1]], shingle_counts(w, words)) for r in range(first, end) if at[r - first + 1] > at[r - first]]
-        holders = Counter(s for item in own for s in item.shingles)
-        weight = {s: 1.0 + float(np.log(len(own) / n)) / max(1.0, float(np.log(len(own)))) for s, n in holders.items()}
+        known: list[tuple[int, np.ndarray]] = []
+        for first, end, data, bounds in text_chunks(table["text"].combine_chunks()):
+            hashes, at = word_hashes(PLAIN[data], bounds)
+            known += [(table["item_id"][r].as_py(), hashes[at[r - first]:at[r - first + 1]]) for r in range(first, end) if at[r - first + 1] > at[r - first]]
+        holders = Counter(s for _, w in known for s in set(shingles(w, words).tolist()))
+        weight = {s: 1.0 + float(np.log(len(known) / n)) / max(1.0, float(np.log(len(known)))) for s, n in holders.items()}
+        own = [Item(i, w, shingle_forms(w, words, len(w) >= 2 * words), np.array([weight[s] for s in shingles(w, words).tolist()])) for i, w in known]
         found.append(find_items(docs, own, weight, id_col, text_col, words, least))
     if not found:
         found = [find_items(docs.limit(0), [], {}, id_col, text_col, words, least)]

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from framewise.llm.shingles import joined, text_chunks, word_hashes
+from framewise.llm.shingles import PLAIN, joined, text_chunks, word_hashes
 
 _BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
         "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
@@ -28,6 +28,15 @@ _BSD = ("Redistribution and use in source and binary forms, with or without modi
 _NO_ENDORSEMENT = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software "
                    "without specific prior written permission.")
 
+
+def creative_commons() -> Iterator[tuple[str, str]]:
+    """The short and the long notice of each Creative Commons licence, so that none is taken for one with other terms or of another version."""
+    for version, scope, no_changes in (("4.0", "International", "NoDerivatives"), ("3.0", "Unported", "NoDerivs"), ("2.5", "Generic", "NoDerivs"), ("2.0", "Generic", "NoDerivs")):
+        for terms, names in (("BY", ""), ("BY-SA", "-ShareAlike"), ("BY-ND", f"-{no_changes}"), ("BY-NC", "-NonCommercial"), ("BY-NC-SA", "-NonCommercial-ShareAlike"), ("BY-NC-ND", f"-NonCommercial-{no_changes}")):
+            yield f"CC-{terms}-{version}", f"Licensed under CC {terms} {version}."
+            yield f"CC-{terms}-{version}", f"This work is licensed under a Creative Commons Attribution{names} {version} {scope} License."
+
+
 #: Usual notices and texts of common licences, as (SPDX identifier, text).
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -61,21 +70,13 @@ TEMPLATES = (
     ("BSD-3-Clause", _NO_ENDORSEMENT),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission "
             "notice appear in all copies."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    *creative_commons(),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
 )
 
-_PLAIN = np.arange(256, dtype=np.uint8)
-_PLAIN[[b for b in range(128) if not chr(b).isalnum() and b != 10]] = 32
-
 
 def bigrams(text: str) -> np.ndarray:
-    data = _PLAIN[np.frombuffer(text.encode(), dtype=np.uint8)]
+    data = PLAIN[np.frombuffer(text.encode(), dtype=np.uint8)]
     words, _ = word_hashes(data, np.array([0, len(data)]))
     return np.unique(joined(words, 2)) if len(words) > 1 else words
 
@@ -133,7 +134,7 @@ def licensed(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES
     """
     known = sorted(((bigrams(text), i) for i, (_, text) in enumerate(templates)), key=lambda t: (len(t[0]), t[1]))
     sizes, every = [len(b) for b, _ in known], np.unique(np.concatenate([b for b, _ in known]))
-    lengths = [len(text.encode().translate(_PLAIN.tobytes()).split()) for _, text in templates]
+    lengths = [len(text.encode().translate(PLAIN.tobytes()).split()) for _, text in templates]
     ratio = (2 - least) / least
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +143,7 @@ def licensed(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES
         for batch in batches:
             best: dict[tuple[int, str], tuple[float, int, int]] = {}
             for first, _, data, bounds in text_chunks(batch.column(1)):
-                words, text_at, text, begin, end = parts_of(_PLAIN[data], bounds)
+                words, text_at, text, begin, end = parts_of(PLAIN[data], bounds)
                 if not len(words) > 1:
                     continue
                 pairs = joined(words, 2)

@@ -34,6 +34,9 @@ def mix(x: np.ndarray, salt: int = 0) -> np.ndarray:
 
 
 _BYTE_VALUES = _byte_values()
+#: For each byte, itself if it is of a letter, a digit or a line's end, and else a space.
+PLAIN = np.arange(256, dtype=np.uint8)
+PLAIN[[b for b in range(128) if not chr(b).isalnum() and b != 10]] = 32
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 

@@ -27,3 +27,11 @@ def test_versions_and_variants_are_told_apart(spark):
     three = ("3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products derived from\n   this software without specific prior written permission.\n\n")
     end = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\"\nAND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."
     assert found(spark, head + two + end, head + two + three + end) == [{"BSD-2-Clause"}, {"BSD-3-Clause"}]
+
+
+def test_creative_commons_terms_and_versions_are_told_apart(spark):
+    long = "Photo by Some Person. This work is licensed under a Creative Commons {} License. More photos follow."
+    texts = {"Attribution-NoDerivatives 4.0 International": "CC-BY-ND-4.0", "Attribution 3.0 Unported": "CC-BY-3.0", "Attribution 3.0": "CC-BY-3.0", "Attribution 4.0 International": "CC-BY-4.0",
+             "Attribution-NonCommercial-ShareAlike 4.0 International": "CC-BY-NC-SA-4.0", "Attribution-NonCommercial-NoDerivs 2.5 Generic": "CC-BY-NC-ND-2.5", "Attribution-ShareAlike 4.0 International": "CC-BY-SA-4.0"}
+    assert found(spark, *map(long.format, texts)) == [{name} for name in texts.values()]
+    assert found(spark, "Licensed under CC BY-NC-ND 4.0.", "licensed under CC-BY-SA 3.0, see below") == [{"CC-BY-NC-ND-4.0"}, {"CC-BY-SA-3.0"}]
