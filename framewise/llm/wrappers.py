@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from framewise.llm.storage import stored
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|select|svg|iframe|object|title|button)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<(script|style|template|noscript|textarea|select|svg|iframe|object|title|button)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>|<[a-z/!?][^>]*+>", re.I | re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|itemprop|hidden|aria-hidden)\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
 
@@ -44,7 +44,7 @@ SIBLINGS = {t: s for s in (("li",), ("dt", "dd"), ("tr",), ("td", "th"), ("optio
 LEFT_OUT_ELEMENTS = set("nav footer aside form dialog menu head".split())
 LEFT_OUT_NAMES = re.compile(
     r"(?:^|[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|notification|alert|newsletter|subscri\w+|signup|login|aside|widget\w*|menu\w*|nav\w*|"
-    r"breadcrumbs?|pagination|pager|toolbar|footer|foot|masthead|topbar|commentlist|respond|repl(?:y|ies)|disqus\w*|share|sharing|social|related|recommend\w*|popup|modal|overlay|"
+    r"breadcrumbs?|pagination|pager|toolbar|footer|foot|masthead|topbar|commentlist|respond|repl(?:y|ies)|disqus\w*|share(?=$|[_-](?:buttons?|bar|box|icons?|links?|list|menu|this|tools?|widget|wrap\w*|container))|sharing|social|related|recommend\w*|popup|modal|overlay|"
     r"search\w*|form|skip-link|copyright|legal|navigation|contentinfo|complementary)(?:$|[_-])"
     r"|^(?:(?:site|top|main|global|primary|secondary|left|right|post|user)[_-])?(?:side|sidebar|header|comments?)(?:[_-](?:area|list|section|wrap|wrapper|container|inner|left|right|primary|secondary|\d+))*$", re.I)
 #: Names that say how an element is laid out, not what it is.
@@ -274,8 +274,11 @@ def host_rules(wrappers: DataFrame) -> DataFrame:
         for batch in batches:
             rules = []
             for w in map(json.loads, batch.column(1).to_pylist()):
-                same = [[p[0], p[3]] for p in w["parts"] if p[3] is not None and not p[1]] if len(w["pages"]) >= TEMPLATE_PAGES else []
-                rules.append(json.dumps({"region": article_region(w["parts"]), "template": same}))
+                region = article_region(w["parts"])
+                # in an element that is said to be the article, a text on every page is a usual heading
+                apart = len(w["pages"]) >= TEMPLATE_PAGES and not ARTICLE.search(region.split(">")[-1])
+                same = [[p[0], p[3]] for p in w["parts"] if apart and p[3] is not None and not p[1]]
+                rules.append(json.dumps({"region": region, "template": same}))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rules, pa.string())], names=["host", "rules"])
 
     return wrappers.mapInArrow(run, "host string, rules string")

@@ -29,3 +29,11 @@ def test_wrappers_do_not_grow_with_ids_of_single_pages(spark):
     assert len(wrapper["parts"]) == 3
     urls = pages.selectExpr("'http://a.example/' as url", "html", "1 as page_id")
     assert all(r.text.startswith("Part ") and "Site" not in r.text for r in wrappers.extracted(urls).collect())
+
+
+def test_small_drawings_prices_and_usual_headings_stay_in_the_article(spark):
+    assert texts("<p>One</p><svg class='icon'/><p>Two</p><svg><text>drawn</text></svg><p>Three</p>") == ["One", "Two", "Three"]
+    assert texts("<article><p>One</p><p class='share-price'>12.50</p><div class='share-buttons'>Send</div></article>") == ["One", "12.50"]
+    page = "<body><div>Site</div><article><h1>Title {0}</h1><p>Text {0} goes on.</p><h2>Sources</h2><p>Book {0}</p></article>"
+    pages = spark.createDataFrame([(i, "http://a.example/", page.format(i)) for i in range(20)], "page_id long, url string, html string")
+    assert {r.text for r in wrappers.extracted(pages).collect()} == {f"Title {i} Text {i} goes on. Sources Book {i}" for i in range(20)}
