@@ -8,6 +8,9 @@ shingles occur in one text only, so most texts have no partner left at this poin
 fall into groups that share an offered shingle, and only texts of one group meet. There a pair
 must also share early shingles under each further order before the exact sets are compared.
 
+Groups are formed within bands of set sizes, as linked sets are of similar size. Otherwise
+passages that many texts quote would chain most of a large corpus into one group.
+
 Equal sets are one class throughout, so copies never multiply. A large group is cut into
 blocks and each pair of blocks is its own task; texts already known to be connected are not
 compared again, so tightly connected groups take few comparisons.
@@ -15,6 +18,7 @@ compared again, so tightly connected groups take few comparisons.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,12 +28,15 @@ from pyspark.sql import functions as F
 
 from framewise.llm.components import connected_components
 from framewise.llm.shingles import mix, shingle_sets
-from framewise.llm.storage import stored
+from framewise.llm.storage import discard, stored
 
 #: Shingles and texts that one block of a large group holds at most, about.
 BLOCK_SHINGLES = 4_000_000
 BLOCK_TEXTS = 8192
 
+#: Width of a band of set sizes, in steps of the largest ratio that linked sets can have.
+BAND_STEPS = 2
+
 #: Salts of the further orders that candidates must agree on before verification.
 ORDERS = (1, 2)
 
@@ -80,8 +87,19 @@ def set_key(hashes: np.ndarray) -> int:
     return int(mix(np.array([total]), 8).view(np.int64)[0])
 
 
+def in_bands(sets: DataFrame, percent: int) -> DataFrame:
+    """Give each set the bands of sizes it is compared in, one or two, and its key ``member`` there.
+
+    Two sets that can reach the similarity have at least one band in common.
+    """
+    step = 1.001 * math.log(100 / min(percent, 99))  # a little wide, so that rounding parts no pair
+    size = F.log("n_shingles") / step
+    bands = F.array_distinct(F.array(*[F.floor((size + more) / BAND_STEPS) for more in (0, 1)]))
+    return sets.withColumn("band", F.explode(bands)).withColumn("member", F.xxhash64("set", "band"))
+
+
 def sharing_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """(set, group) for sets that share one of their rarest offered shingles with another set."""
+    """(member, group) for sets that share one of their rarest offered shingles with another set of their band."""
     offers = sets.select("set", "n_shingles", F.explode("offers").alias("shingle"))
     shared = offers.groupBy("shingle").agg(F.count("*").alias("sharers")).where("sharers > 1")
     ranked = (offers.join(shared, "shingle").groupBy("set", "n_shingles")
@@ -93,10 +111,13 @@ def sharing_groups(sets: DataFrame, percent: int) -> DataFrame:
     count = F.least(n, first(n) - 1 + common(n))
     keep = F.least(count, count - common(F.ceil(n * percent / 100)) + 1)
     left = keep - (count - F.size("common"))  # what no other set offers comes first in the order
-    rarest = stored(ranked.where(left > 0).select("set", F.explode(F.slice("common", F.lit(1), left.cast("int"))).alias("s"))
-                    .select("set", "s.shingle"), "rarest-shingles")
-    heads = rarest.groupBy("shingle").agg(F.min("set").alias("head"), F.max("set").alias("tail")).where("head < tail").select("shingle", "head")
-    return connected_components(rarest.join(heads, "shingle").select("set", "head")).toDF("set", "group")
+    kept = ranked.where(left > 0).withColumn("common", F.slice("common", F.lit(1), left.cast("int")))
+    rarest = stored(in_bands(kept, percent).select("member", "band", F.explode("common.shingle").alias("shingle")), "rarest-shingles")
+    heads = (rarest.groupBy("shingle", "band").agg(F.min("member").alias("head"), F.max("member").alias("tail"))
+             .where("head < tail").drop("tail"))
+    groups = connected_components(rarest.join(heads, ["shingle", "band"]).select("member", "head")).toDF("member", "group")
+    discard(rarest)
+    return groups
 
 
 def in_blocks(members: DataFrame) -> DataFrame:
@@ -167,7 +188,8 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     rows = stored(shingled(docs, id_col, text_col, words, percent), "shingle-sets")
     filled = rows.where("n_shingles > 0")
     groups = sharing_groups(filled, percent)
-    chosen = filled.groupBy("set", "n_shingles").agg(F.min(id_col).alias(id_col)).join(groups, "set")
+    chosen = filled.groupBy("set", "n_shingles").agg(F.min(id_col).alias(id_col))
+    chosen = in_bands(chosen, percent).join(groups, "member").drop("member", "band")
     texts = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text")).join(in_blocks(chosen), id_col)
 
     def run(table: pa.Table) -> pa.Table:
