@@ -56,6 +56,8 @@ def ingest_with_quarantine(spark: SparkSession, parsed: DataFrame, valid_codes:
     A parsed line is also bad when one of ``code_columns`` holds a value missing from
     ``valid_codes``. Valid rows are
     written as Parquet partitioned by ``partition_by``; bad lines as JSON with their reason.
+    A compressed file is read by one task whatever its size, so its valid rows are
+    first divided among several tasks, each of which sorts and writes only its share.
     """
     codes = valid_codes.select(F.col(valid_codes.columns[0]).alias("_code")).distinct()
     checked = parsed
@@ -66,7 +68,7 @@ def ingest_with_quarantine(spark: SparkSession, parsed: DataFrame, valid_codes:
         checked = checked.withColumn("_reason", F.coalesce("_reason", reason)).drop(f"_ok{i}")
     bad = checked.where(F.col("_reason").isNotNull()).select(F.col("_line").alias("line"), F.col("_reason").alias("reason"))
     bad.write.mode("error").json(quarantine_dir)
-    good = checked.where(F.col("_reason").isNull()).drop("_line", "_reason")
+    good = checked.where(F.col("_reason").isNull()).drop("_line", "_reason").hint("rebalance", partition_by)
     good.write.mode("error").partitionBy(partition_by).parquet(table_dir)
     return spark.read.parquet(table_dir)
 
