@@ -184,19 +184,19 @@ def head_tail_rows(spark: SparkSession, base: str, n: int = 5, end: str = "head"
 def pivot_wide(spark: SparkSession, base: str, tickers: list[str] | None = None) -> DataFrame:
     """Daily closes long to wide: one row per date, one column per ticker; a duplicate cell fails.
 
-    The sorted ticker list is either given or read from a small distinct pass. The
-    pivot is one conditional aggregate per date; a cell with two rows raises an error.
+    The sorted ticker list is either given or read from a small distinct pass. All rows of a
+    date are brought together first, so only long rows are shuffled and each is visited once,
+    however many tickers there are. A cell with two rows raises an error.
     """
     d = read_table(spark, base, "daily_prices", ["ticker", "price_date", "close"])
     if tickers is None:
         tickers = [r[0] for r in d.select("ticker").distinct().orderBy("ticker").collect()]
-    aggs = []
-    for t in tickers:
-        hit = F.col("ticker") == F.lit(t)
-        n = F.count(F.when(hit, 1))
-        aggs.append(F.when(n > 1, F.raise_error(F.lit(f"two rows for one date and ticker {t}")).cast("double"))
-                    .otherwise(F.max(F.when(hit, F.col("close")))).alias(t))
-    return d.groupBy("price_date").agg(*aggs)
+    elif not tickers:
+        return d.select("price_date").distinct()
+    cells = d.repartition("price_date").groupBy("price_date", "ticker").agg(F.count("*").alias("n"), F.max("close").alias("close"))
+    twice = F.raise_error(F.concat(F.lit("two rows for one date and ticker "), "ticker")).cast("double")
+    close = F.when((F.col("n") > 1) & F.col("ticker").isin(tickers), twice).otherwise(F.col("close"))
+    return cells.select("price_date", "ticker", close.alias("close")).groupBy("price_date").pivot("ticker", tickers).agg(F.first("close"))
 
 
 PIVOT_WIDE_SQL = "PIVOT (SELECT price_date, ticker, close FROM daily_prices) ON ticker USING first(close) GROUP BY price_date"
