@@ -42,13 +42,15 @@ def test_rows_of_one_large_file_are_stored_by_several_tasks(spark, tmp_path):
         F.col("id").cast("string").alias("_line"), "id", F.when(F.col("id") % 100 == 0, "XX").otherwise("AA").alias("code"),
         (F.col("id") % 12 + 1).alias("month"), F.lit(None).cast("string").alias("_reason"))
     codes = spark.createDataFrame([("AA",)], "code string")
-    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    before = spark.conf.get(size)
-    spark.conf.set(size, "32k")
+    sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    before = [spark.conf.get(k) for k in sizes]
+    for k in sizes:
+        spark.conf.set(k, "16k")
     try:
         stored = ingest.ingest_with_quarantine(spark, parsed, codes, ["code"], f"{tmp_path}/table", f"{tmp_path}/bad", "month")
     finally:
-        spark.conf.set(size, before)
+        for k, v in zip(sizes, before, strict=True):
+            spark.conf.set(k, v)
     assert stored.count() == 39_600
     assert len({re.search(r"/part-(\d+)", file)[1] for file in stored.inputFiles()}) > 1
     assert spark.read.json(f"{tmp_path}/bad").count() == 400
