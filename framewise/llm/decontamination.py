@@ -6,7 +6,8 @@ change near one end leaves the other intact, and over both halves, as a changed
 middle leaves one of them as it was. The fingerprints are split into blocks: any
 two within RADIUS bits agree in some block up to RADIUS // BLOCKS bits, and each block has
 an index of all values that near to an item's, so looking up the blocks finds every
-fingerprint within the radius. What is found is then compared exactly, by word shingles.
+fingerprint within the radius. What is found is then compared exactly, by word shingles, unless
+it lacks so many of the item's words that it can't be similar enough.
 
 Words are runs of letters and digits, so punctuation makes no difference. In items of at least
 two shingles' length, shingles are the same if all their words but one are: one changed word
@@ -143,6 +144,18 @@ def build_indexes(items: list[Item]) -> list[Index]:
     return out
 
 
+def may_reach(item: Item, words: np.ndarray, k: int, least: float) -> bool:
+    """Whether the words can have a similarity of ``least`` to the item, as far as their order doesn't matter.
+
+    A shingle can only be the same if all its words, or all but the open one, are there.
+    """
+    own = np.sort(words)
+    missing = own.take(np.searchsorted(own, item.words), mode="clip") != item.words
+    upto = np.concatenate(([0], np.cumsum(missing)))
+    possible = upto[min(k, len(missing)):] - upto[:len(item.weight)] <= (item.forms.shape[1] > 1)
+    return bool(item.weight[possible].sum() / item.weight.sum() >= least)
+
+
 def similarity(item: Item, words: np.ndarray, weight: dict[int, float], k: int) -> float:
     """The weight of the item's shingles that are among the words, as a share of all of both; a shingle that few items have weighs more."""
     forms = shingle_forms(words, k, item.forms.shape[1] > 1)
@@ -173,6 +186,8 @@ def find_items(docs: DataFrame, items: list[Item], weight: dict[int, float], id_
                         if (item.id, begin) in seen:
                             continue
                         seen.add((item.id, begin))
+                        if not may_reach(item, hashes[begin:end], words, least):
+                            continue
                         value = similarity(item, hashes[begin:end], weight, words)
                         key = (first + d, item.id)
                         if value >= least and value > best.get(key, (0.0,))[0]:

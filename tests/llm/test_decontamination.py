@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from framewise.llm import decontamination
 
 
@@ -34,3 +36,21 @@ def test_short_items_must_be_the_same(spark):
     docs = spark.createDataFrame([(1, "Name the capital of France!"), (2, "Name the capital of Spain!"), (3, "..."), (4, None)], "doc_id long, text string")
     assert [(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, benchmark).collect()] == [(1, 1)]
     assert decontamination.contaminated(docs.limit(0), benchmark).count() == decontamination.contaminated(docs, benchmark.limit(0)).count() == 0
+
+
+def test_only_places_with_enough_of_an_items_words_are_compared():
+    rng = np.random.default_rng(4)
+    skipped = 0
+    for n in (3, 5, 9, 10, 30, 120):
+        for changes in (0, 1, 2, n // 5, n // 2, n):
+            words = rng.integers(1, 1 << 60, n).astype(np.uint64)
+            item = decontamination.Item(1, words, decontamination.shingle_forms(words, 5, n >= 10), 1 + rng.random(max(1, n - 4)))
+            other = words.copy()
+            other[rng.permutation(n)[:changes]] = 7
+            value = decontamination.similarity(item, other, {}, 5)
+            for least in (0.3, 0.8, value or 1.0):
+                possible = decontamination.may_reach(item, other, 5, least)
+                assert possible or value < least
+                skipped += not possible
+            assert changes < n or not decontamination.may_reach(item, other, 5, 0.3)
+    assert skipped > 30
