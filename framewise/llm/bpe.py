@@ -19,6 +19,7 @@ from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +28,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-#: Distinct words whose ids a worker remembers, pairs of tokens it knows to stay apart or not, and bytes of text encoded at a time.
+#: Distinct words, and parts of words, whose ids a worker remembers, pairs of tokens it knows to stay apart or not, and bytes of text encoded at a time.
 REMEMBERED_WORDS, REMEMBERED_PAIRS = 400_000, 400_000
 CHUNK_BYTES = 4 << 20
 
 END = "\n"  # the end of a word as a letter of its own; no byte-level letter is white space
 NEVER = 1 << 62
+#: The greatest UTF-8 byte of texts whose characters are all below 256.
+LATIN = 0xC3
+#: The letters that stand for bytes without a visible character of their own.
+BYTE_LETTERS = {b: chr(256 + i) for i, b in enumerate([*range(33), *range(127, 161), 173])}
 
 
 def insert(trie: dict, word: str) -> None:
@@ -40,7 +45,9 @@ def insert(trie: dict, word: str) -> None:
     while branch := trie.get(word[0]):
         letters = branch[0]
         if not word.startswith(letters):
-            shared = len(os.path.commonprefix((letters, word)))
+            shared = 1
+            while letters[shared] == word[shared]:
+                shared += 1
             branch[:] = letters[:shared], {letters[shared]: [letters[shared:], branch[1]]}
         trie, word = branch[1], word[len(branch[0]):]
         if not word:
@@ -88,16 +95,16 @@ class Merges:
 
     def last_token(self, path: str, end: int, last: list[int]) -> int:
         """The last token of the first ``end`` letters, given that of every shorter beginning."""
-        for letters in range(min(3, end), 0, -1):
+        ids, apart = self.ids, self.apart
+        for letters in range(1, min(3, end) + 1):  # most often, the new token is short
             for length in self.lengths.get(path[end - letters:end], ()):
                 begin = end - length
-                if begin >= 0:
-                    token = self.ids.get(path[begin:end])
-                    if token is not None and (begin == 0 or self.stay_apart(last[begin], token)):
+                if begin >= 0 and (token := ids.get(path[begin:end])) is not None:
+                    if begin == 0 or (known := apart.get(last[begin] << 32 | token)) or (known is None and self.stay_apart(last[begin], token)):
                         return token
         raise ValueError(f"no token for the letter {path[end - 1]!r}")
 
-    def encode(self, words: Iterable[str]) -> dict[str, list[int]]:
+    def encode(self, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
         """Each distinct word's token ids."""
         if len(self.apart) > REMEMBERED_PAIRS:
             self.apart.clear()
@@ -105,25 +112,27 @@ class Merges:
         for word in words:
             insert(trie, word + END)
         found, last, path = {}, [0], ""
+        ids_of, apart, lengths = self.ids.get, self.apart.get, self.letters
         branches = [(0, letters, below) for letters, below in trie.values()]
         while branches:
             depth, letters, below = branches.pop()
             path = path[:depth] + letters
             del last[depth + 1:]
+            begin = depth - lengths[last[depth]] if depth else 0
             for end in range(depth + 1, len(path) + 1):
                 # Most often, the letter lengthens the token before it.
-                begin = end - 1 - self.letters[last[end - 1]] if end > 1 else 0
-                token = self.ids.get(path[begin:end])
-                if token is None or (begin and not self.stay_apart(last[begin], token)):
+                token = ids_of(path[begin:end])
+                if token is None or (begin and not apart(last[begin] << 32 | token) and not self.stay_apart(last[begin], token)):
                     token = self.last_token(path, end, last)
+                    begin = end - lengths[token]
                 last.append(token)
             branches.extend((len(path), *branch) for branch in below.values())
             if not below:
                 ids, end = [], len(path)
                 while end:
                     ids.append(last[end])
-                    end -= self.letters[last[end]]
-                found[path[:-1]] = ids[::-1]
+                    end -= lengths[last[end]]
+                found[path[:-1]] = tuple(reversed(ids))
         return found
 
 
@@ -147,6 +156,8 @@ class WordTable(dict):
     def clear(self) -> None:
         super().clear()
         self.ids, self.begin = array("I"), array("q", [0])
+        # Ids of what words are made of, as many differ in case or punctuation alone. No other part spells a special token, as those are split off first.
+        self.parts: dict[str, tuple[int, ...]] = {token: (i,) for token, i in self.special.items()}
 
     def pieces(self, words: list[str]) -> list[list[str]]:
         """What the pre-tokenizer makes of each word, all words at once; none may hold white space."""
@@ -161,31 +172,36 @@ class WordTable(dict):
 
     def add(self, words: list[bytes]) -> None:
         """Encode words that aren't known yet."""
-        texts = [word.decode() for word in words]
-        parts: dict[str, list] = {}
-        plain = []
-        for text in texts:
-            bare = text.rstrip(".,;:!?") if text.isascii() else ""
-            if bare.isalpha():  # most words need no pattern: letters, then perhaps marks
-                parts[text] = [bare.lower(), text[len(bare):]] if len(bare) < len(text) else [bare.lower()]
+        parts: list[Iterable[str]] = []
+        plain: dict[int, str] = {}
+        for word in words:
+            text = word.decode()
+            bare = text.rstrip(punctuation)
+            if bare.isalpha() and (text.isascii() or max(word) <= LATIN):  # most words need no pattern: letters, then perhaps marks
+                letters = bare.lower()
+                if not letters.isascii():
+                    letters = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
+                parts.append((letters, text[len(bare):]) if len(bare) < len(text) else (letters,))
             elif text.split() == [text] and not self.special_text.search(text):
-                plain.append(text)
+                plain[len(parts)] = text
+                parts.append(())
             else:  # has a special token or white space other than ASCII
-                parts[text] = []
-                for part in self.special_text.split(text):
-                    parts[text] += [self.special[part]] if part in self.special else [piece for piece, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(part))]
-        parts.update(zip(plain, self.pieces(plain), strict=True))
-        known = self.merges.encode({part for own in parts.values() for part in own if isinstance(part, str)})
-        for word, text in zip(words, texts, strict=True):
-            for part in parts[text]:
-                self.ids.extend(known[part] if isinstance(part, str) else (part,))
+                parts.append([piece for part in self.special_text.split(text) for piece in (
+                    [part] if part in self.special else [piece for piece, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(part))])])
+        for i, own in zip(plain, self.pieces([*plain.values()]), strict=True):
+            parts[i] = own
+        known = self.parts
+        known.update(self.merges.encode(set(chain.from_iterable(parts)).difference(known)))
+        for word, own in zip(words, parts, strict=True):
+            for part in own:
+                self.ids.extend(known[part])
             self[word] = len(self)
             self.begin.append(len(self.ids))
 
     def encode_texts(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after another, and how many each has."""
         words = [text.split() if text else [] for text in texts]  # bytes split at ASCII white space alone
-        if len(self) > REMEMBERED_WORDS:
+        if max(len(self), len(self.parts)) > REMEMBERED_WORDS:
             self.clear()
         self.add(sorted(set().union(*words).difference(self)))
         entries = np.fromiter(map(self.__getitem__, chain.from_iterable(words)), np.int64)

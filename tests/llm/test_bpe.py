@@ -46,6 +46,17 @@ def test_words_share_their_beginnings(path):
     assert table.merges.encode([]) == {}
 
 
+def test_words_that_differ_in_case_or_marks_are_encoded_once(path, monkeypatch):
+    table, asked = bpe.WordTable(path), []
+    encode = table.merges.encode
+    monkeypatch.setattr(table.merges, "encode", lambda words: asked.append(set(words)) or encode(asked[-1]))
+    texts = [b"zonal gr\xc3\xbcnlich, <|endoftext|>", "Zonal, GRÜNLICH*** ZONAL".encode()]
+    for text in texts:
+        ids, _ = table.encode_texts([text])
+        assert ids.tolist() == Tokenizer.from_file(path).encode(text.decode(), add_special_tokens=False).ids
+    assert len(asked[0]) == 3 and asked[1] == {"***"}
+
+
 def test_texts_are_encoded_and_decoded_whole(spark, path, monkeypatch):
     monkeypatch.setattr(bpe, "CHUNK_BYTES", 1000)
     texts = [None, "", " \t\n", "It's a DOG's life; naïve café… 世界", "a\x1cb ", "ﬁn Ångström <|endoftext|>!", "word " * 9000, "z" * 30_000, "a", "a"]
